@@ -1,0 +1,588 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant is a complete statement over the tables registered as views
+under their own names (``invoice_lines``, ``customer_master``,
+``landed_files``, ``file_manifest``).  They are independent, declarative
+restatements used by the test suite to check the Spark jobs; they are never
+executed by the jobs themselves.
+"""
+
+from __future__ import annotations
+
+# Clean lines: NaN read as null, one row per distinct combination of the seven
+# business columns (nulls equal), the earliest copy kept.
+CLEAN_LINES_CTE = """
+raw AS (
+    SELECT line_id, source_file, source_row, loaded_at, customer_id, ym, brand, segment,
+           CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+           CASE WHEN isnan(net_revenue) THEN NULL ELSE net_revenue END AS net_revenue,
+           CASE WHEN isnan(discount) THEN NULL ELSE discount END AS discount
+    FROM invoice_lines
+),
+ranked AS (
+    SELECT *,
+           row_number() OVER (
+               PARTITION BY customer_id, ym, brand, segment, volume, net_revenue, discount
+               ORDER BY loaded_at, source_file, source_row, line_id) AS rn,
+           count(*) OVER (
+               PARTITION BY customer_id, ym, brand, segment, volume, net_revenue, discount) AS copies
+    FROM raw
+),
+clean AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1),
+cust AS (SELECT DISTINCT customer_id, customer_name, territory, channel, city, registered_on FROM customer_master),
+enriched AS (
+    SELECT l.*, c.customer_id IS NOT NULL AS matched,
+           c.customer_name, c.territory, c.channel, c.city, c.registered_on
+    FROM clean l LEFT JOIN cust c ON l.customer_id = c.customer_id
+),
+valid AS (
+    SELECT *, CASE WHEN ym BETWEEN 200001 AND 209912 AND ym % 100 BETWEEN 1 AND 12
+                   THEN make_date(ym // 100, ym % 100, 1) END AS month
+    FROM enriched
+),
+dated AS (
+    SELECT *, CASE WHEN ym BETWEEN 200001 AND 209912 AND ym % 100 BETWEEN 1 AND 12
+                   THEN make_date(ym // 100, ym % 100, 1) END AS month
+    FROM clean
+    WHERE customer_id IS NOT NULL AND ym BETWEEN 200001 AND 209912 AND ym % 100 BETWEEN 1 AND 12
+)
+"""
+
+
+def _with(body: str) -> str:
+    return "WITH " + CLEAN_LINES_CTE.strip() + "\n" + body.strip()
+
+
+DEDUPE_SALES_LINES = _with(
+    """
+SELECT line_id, source_file, source_row, loaded_at, customer_id, ym, brand, segment,
+       volume, net_revenue, discount, copies
+FROM clean
+"""
+)
+
+DEDUPE_CUSTOMERS = _with("SELECT * FROM cust")
+
+DISTINCT_SHAPE = _with(
+    """
+SELECT 'invoice_lines' AS table_name, (SELECT count(*) FROM invoice_lines) AS rows,
+       (SELECT count(*) FROM clean) AS distinct_rows, 7 AS columns
+UNION ALL
+SELECT 'customer_master', (SELECT count(*) FROM customer_master), (SELECT count(*) FROM cust), 6
+"""
+)
+
+# Discount ratio and bands per clean line.
+LINE_DISCOUNT_BANDS = _with(
+    """
+, r AS (
+    SELECT line_id, volume, net_revenue,
+           CASE WHEN abs(discount) + net_revenue = 0 THEN NULL
+                ELSE abs(discount) / (abs(discount) + net_revenue) END AS ratio
+    FROM clean
+)
+SELECT line_id, ratio,
+       CASE WHEN ratio = 0 THEN NULL ELSE ratio END AS ratio_nonzero,
+       CASE WHEN volume > 1 AND volume <= 1.5 THEN '(1-1.5]'
+            WHEN volume > 1.5 AND volume <= 2.5 THEN '(1.5-2.5]'
+            WHEN volume > 2.5 AND volume <= 9.5 THEN '(2.5-9.5]'
+            ELSE '>9.5' END AS volume_band,
+       CASE WHEN net_revenue = 0 THEN '0'
+            WHEN net_revenue > 0 AND net_revenue <= 2600000 THEN '(0-2.6M]'
+            WHEN net_revenue > 2600000 AND net_revenue <= 3500000 THEN '(2.6M-3.5M]'
+            WHEN net_revenue > 3500000 AND net_revenue <= 34000000 THEN '(3.5M-34M]'
+            ELSE '>34M' END AS revenue_band,
+       CASE WHEN ratio = 0 THEN '0%'
+            WHEN ratio > 0 AND ratio <= 0.2 THEN '(0%-20%]'
+            WHEN ratio > 0.2 AND ratio <= 0.4 THEN '(20%-40%]'
+            WHEN ratio > 0.4 AND ratio <= 0.6 THEN '(40%-60%]'
+            WHEN ratio > 0.6 AND ratio <= 0.8 THEN '(60%-80%]'
+            WHEN ratio > 0.8 AND ratio <= 1.0 THEN '(80%-100%]'
+            ELSE 'No_Aplica' END AS discount_band
+FROM r
+"""
+)
+
+ENRICH_SALES = _with(
+    """
+SELECT line_id, customer_id, matched, customer_name, territory, channel, city, registered_on
+FROM enriched
+"""
+)
+
+CUSTOMER_KEY_CONFLICTS = _with(
+    """
+, c AS (
+    SELECT customer_id, count(*) AS distinct_rows, count(DISTINCT territory) AS territories,
+           count(DISTINCT channel) AS channels
+    FROM cust GROUP BY customer_id HAVING count(*) >= 2
+)
+SELECT c.customer_id, c.distinct_rows, c.territories, c.channels,
+       (SELECT count(*) FROM clean l WHERE l.customer_id = c.customer_id) AS lines
+FROM c
+"""
+)
+
+UNMATCHED_SALES_LINES = _with(
+    """
+, tagged AS (
+    SELECT l.customer_id, l.net_revenue,
+           CASE WHEN l.customer_id IS NULL THEN 'null_customer_id'
+                WHEN l.customer_id NOT IN (SELECT customer_id FROM customer_master) THEN 'unknown_customer_id'
+           END AS reason
+    FROM clean l
+),
+reasons AS (SELECT 'null_customer_id' AS reason UNION ALL SELECT 'unknown_customer_id')
+SELECT r.reason, count(t.reason) AS lines, count(DISTINCT t.customer_id) AS customers,
+       coalesce(sum(t.net_revenue), 0) AS net_revenue_sum
+FROM reasons r LEFT JOIN tagged t ON t.reason = r.reason
+GROUP BY r.reason
+"""
+)
+
+CUSTOMER_MONTH_LINES = _with(
+    """
+SELECT customer_id, ym, count(brand) AS brand_lines
+FROM enriched WHERE customer_id IS NOT NULL AND ym IS NOT NULL
+GROUP BY customer_id, ym
+"""
+)
+
+TERRITORY_CHANNEL_KPIS = _with(
+    """
+, k AS (
+    SELECT *, CASE WHEN abs(discount) + net_revenue = 0 THEN NULL
+                   ELSE abs(discount) / (abs(discount) + net_revenue) END AS ratio
+    FROM enriched WHERE matched AND territory IS NOT NULL AND channel IS NOT NULL
+)
+SELECT territory, channel, count(DISTINCT customer_id) AS customers,
+       min(ratio) AS ratio_min, max(ratio) AS ratio_max, avg(ratio) AS ratio_mean,
+       min(net_revenue) AS revenue_min, max(net_revenue) AS revenue_max, avg(net_revenue) AS revenue_mean,
+       coalesce(sum(net_revenue), 0) AS revenue_sum,
+       min(volume) AS volume_min, max(volume) AS volume_max, avg(volume) AS volume_mean,
+       coalesce(sum(volume), 0) AS volume_sum
+FROM k GROUP BY territory, channel
+"""
+)
+
+BRAND_UNIT_REVENUE = _with(
+    """
+SELECT brand, coalesce(sum(net_revenue), 0) AS revenue_sum, coalesce(sum(volume), 0) AS volume_sum,
+       CASE WHEN coalesce(sum(volume), 0) = 0 THEN NULL
+            ELSE coalesce(sum(net_revenue), 0) / sum(volume) END AS unit_revenue
+FROM enriched WHERE brand IS NOT NULL GROUP BY brand
+"""
+)
+
+BRAND_SHARE = _with(
+    """
+, g AS (
+    SELECT brand, count(customer_id) AS line_count,
+           100.0 * count(customer_id) / (SELECT count(*) FROM enriched) AS share_pct,
+           CASE WHEN coalesce(sum(volume), 0) = 0 THEN NULL
+                ELSE coalesce(sum(net_revenue), 0) / sum(volume) END AS unit_revenue
+    FROM enriched WHERE brand IS NOT NULL GROUP BY brand
+)
+SELECT brand, share_pct, line_count, unit_revenue,
+       CAST(row_number() OVER (ORDER BY share_pct, brand) AS INTEGER) AS position
+FROM g
+"""
+)
+
+SEGMENT_SHARE = _with(
+    """
+, g AS (
+    SELECT segment, count(customer_id) AS line_count,
+           100.0 * count(customer_id) / (SELECT count(*) FROM enriched) AS share_pct
+    FROM enriched WHERE segment IS NOT NULL GROUP BY segment
+)
+SELECT segment, line_count, share_pct,
+       CAST(row_number() OVER (ORDER BY share_pct, segment) AS INTEGER) AS position
+FROM g
+"""
+)
+
+REVENUE_VOLUME_POINTS = _with(
+    """
+, r AS (
+    SELECT line_id, volume, net_revenue,
+           CASE WHEN abs(discount) + net_revenue = 0 THEN NULL
+                ELSE abs(discount) / (abs(discount) + net_revenue) END AS ratio
+    FROM enriched
+)
+SELECT line_id, volume, net_revenue,
+       CASE WHEN ratio = 0 THEN '0%'
+            WHEN ratio > 0 AND ratio <= 0.2 THEN '(0%-20%]'
+            WHEN ratio > 0.2 AND ratio <= 0.4 THEN '(20%-40%]'
+            WHEN ratio > 0.4 AND ratio <= 0.6 THEN '(40%-60%]'
+            WHEN ratio > 0.6 AND ratio <= 0.8 THEN '(60%-80%]'
+            WHEN ratio > 0.8 AND ratio <= 1.0 THEN '(80%-100%]'
+            ELSE 'No_Aplica' END AS discount_band
+FROM r
+"""
+)
+
+# Same-month history in its original, row-multiplying form: each target line
+# sees the running sums of earlier target lines of its customer.
+PRIOR_VOLUME = _with(
+    """
+, t AS (SELECT * FROM dated WHERE brand = 'Alta Pils')
+SELECT line_id, customer_id, month,
+       CASE WHEN volume IS NULL THEN 0.0 ELSE coalesce(sum(volume) OVER (
+           PARTITION BY customer_id ORDER BY month, loaded_at, source_file, source_row, line_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) END AS prior_volume
+FROM t
+"""
+)
+
+PRIOR_DISCOUNT = _with(
+    """
+, t AS (SELECT *, coalesce(abs(discount), 0.0) AS a,
+               count(*) OVER (PARTITION BY customer_id, month) AS k
+        FROM dated WHERE brand = 'Alta Pils')
+SELECT line_id, customer_id, month,
+       CASE WHEN discount IS NULL THEN 0.0 ELSE sum(k * a) OVER (
+           PARTITION BY customer_id ORDER BY month, loaded_at, source_file, source_row, line_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - a END AS prior_discount
+FROM t
+"""
+)
+
+HISTORY_JOIN_FANOUT = _with(
+    """
+, g AS (SELECT customer_id, month, count(*) AS n, count(*) FILTER (WHERE brand = 'Alta Pils') AS k
+        FROM dated GROUP BY customer_id, month)
+SELECT customer_id, month, n, k,
+       CASE WHEN k = 0 THEN n ELSE n * k END AS first_join_rows,
+       CASE WHEN k = 0 THEN n ELSE n * k * k * k END AS second_join_rows
+FROM g
+"""
+)
+
+_MODEL_ROWS = """
+, dims AS (SELECT DISTINCT customer_id, territory, channel FROM cust
+           WHERE territory IS NOT NULL AND channel IS NOT NULL),
+months AS (
+    SELECT customer_id, month, max(CASE WHEN brand = 'Alta Pils' THEN 1 ELSE 0 END) AS label,
+           coalesce(sum(CASE WHEN brand = 'Alta Pils' THEN volume END), 0.0) AS mv,
+           coalesce(sum(CASE WHEN brand = 'Alta Pils' THEN abs(discount) END), 0.0) AS md
+    FROM dated GROUP BY customer_id, month
+),
+t AS (SELECT *, coalesce(abs(discount), 0.0) AS a,
+             count(*) OVER (PARTITION BY customer_id, month) AS k
+      FROM dated WHERE brand = 'Alta Pils'),
+line_hist AS (
+    SELECT customer_id, month,
+           CASE WHEN volume IS NULL THEN 0.0 ELSE coalesce(sum(volume) OVER w_ex, 0.0) END AS pv,
+           CASE WHEN discount IS NULL THEN 0.0 ELSE sum(k * a) OVER w_in - a END AS pd
+    FROM t
+    WINDOW w_ex AS (PARTITION BY customer_id ORDER BY month, loaded_at, source_file, source_row, line_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           w_in AS (PARTITION BY customer_id ORDER BY month, loaded_at, source_file, source_row, line_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+same_month AS (
+    SELECT m.customer_id, m.month, m.label,
+           coalesce(h.pv, 0.0) AS prior_volume, coalesce(h.pd, 0.0) AS prior_discount
+    FROM months m LEFT JOIN (SELECT customer_id, month, max(pv) AS pv, max(pd) AS pd
+                             FROM line_hist GROUP BY customer_id, month) h
+      ON m.customer_id = h.customer_id AND m.month = h.month
+),
+pit AS (
+    SELECT customer_id, month, label,
+           coalesce(sum(mv) OVER w, 0.0) AS prior_volume, coalesce(sum(md) OVER w, 0.0) AS prior_discount
+    FROM months
+    WINDOW w AS (PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+model_same AS (
+    SELECT s.customer_id, s.month, d.territory, d.channel, s.prior_discount, s.prior_volume,
+           CAST(s.label AS INTEGER) AS label
+    FROM same_month s JOIN dims d ON s.customer_id = d.customer_id
+),
+model_pit AS (
+    SELECT s.customer_id, s.month, d.territory, d.channel, s.prior_discount, s.prior_volume,
+           CAST(s.label AS INTEGER) AS label
+    FROM pit s JOIN dims d ON s.customer_id = d.customer_id
+),
+base AS (
+    SELECT e.territory, e.channel, e.discount, e.brand, e.month,
+           e.customer_id, e.volume, CASE WHEN e.brand = 'Alta Pils' THEN 1 ELSE 0 END AS label,
+           p.prior_volume, p.prior_discount, strftime(e.month, '%Y-%m') AS month_label,
+           e.loaded_at, e.source_file, e.source_row, e.line_id
+    FROM valid e JOIN pit p ON e.customer_id = p.customer_id AND e.month = p.month
+    WHERE e.customer_id IS NOT NULL AND e.month IS NOT NULL
+),
+scored AS (
+    SELECT *, prior_volume / (prior_volume + 50.0) AS score FROM model_pit
+)
+"""
+
+
+def _model(body: str) -> str:
+    return _with(_MODEL_ROWS + body)
+
+
+MODEL_TABLE = _model("SELECT * FROM model_same")
+
+MODEL_TABLE_POINT_IN_TIME = _model("SELECT * FROM model_pit")
+
+HISTORY_LEAK_CHECK = _model(
+    """
+SELECT 'same_month' AS history, label, count(*) AS rows,
+       count(*) FILTER (WHERE prior_volume > 0) AS nonzero_volume,
+       count(*) FILTER (WHERE prior_discount > 0) AS nonzero_discount
+FROM model_same GROUP BY label
+UNION ALL
+SELECT 'point_in_time', label, count(*), count(*) FILTER (WHERE prior_volume > 0),
+       count(*) FILTER (WHERE prior_discount > 0)
+FROM model_pit GROUP BY label
+"""
+)
+
+BASE_TABLE = _model(
+    """
+SELECT territory, channel, discount, brand, month, customer_id, volume, label,
+       prior_volume, prior_discount, month_label
+FROM base
+"""
+)
+
+DIMENSION_VALUES = _model(
+    """
+, ordered AS (
+    SELECT *, row_number() OVER (ORDER BY loaded_at, source_file, source_row, line_id,
+                                          territory NULLS LAST, channel NULLS LAST) AS pos
+    FROM base
+),
+longv AS (
+    SELECT 'territory' AS dimension, territory AS value, pos FROM ordered
+    UNION ALL SELECT 'channel', channel, pos FROM ordered
+    UNION ALL SELECT 'brand', brand, pos FROM ordered
+),
+firsts AS (SELECT dimension, value, min(pos) AS p FROM longv WHERE value IS NOT NULL GROUP BY dimension, value)
+SELECT dimension, value, CAST(row_number() OVER (PARTITION BY dimension ORDER BY p) AS INTEGER) AS position,
+       row_number() OVER (PARTITION BY dimension ORDER BY p) = 1 AS is_default
+FROM firsts
+"""
+)
+
+SLICE_HISTORY_POINTS = _model(
+    """
+SELECT customer_id, month, prior_volume, prior_discount, label
+FROM base WHERE territory = 'Capital' AND channel = 'Supermercado' AND brand = 'Alta Pils'
+"""
+)
+
+SLICE_IS_EMPTY = _model(
+    """
+SELECT count(*) AS rows, count(*) = 0 AS is_empty
+FROM base WHERE territory = 'Capital' AND channel = 'Supermercado' AND brand = 'Alta Pils'
+"""
+)
+
+MONTHLY_PREDICTED_RATE = _model(
+    """
+SELECT month, count(*) AS rows,
+       avg(CASE WHEN prior_volume / (prior_volume + 50.0) >= 0.5 THEN 1.0 ELSE 0.0 END) AS predicted_rate
+FROM base GROUP BY month
+"""
+)
+
+_COUNTS = """
+, counts AS (
+    SELECT count(*) FILTER (WHERE label = 0 AND NOT coalesce(score >= 0.5, false)) AS tn,
+           count(*) FILTER (WHERE label = 0 AND coalesce(score >= 0.5, false)) AS fp,
+           count(*) FILTER (WHERE label = 1 AND NOT coalesce(score >= 0.5, false)) AS fn,
+           count(*) FILTER (WHERE label = 1 AND coalesce(score >= 0.5, false)) AS tp
+    FROM scored
+)
+"""
+
+CONFUSION_MATRIX = _model(_COUNTS + "SELECT tn, fp, fn, tp FROM counts")
+
+BINARY_METRICS = _model(
+    _COUNTS
+    + """
+SELECT (tp + tn) * 1.0 / (tn + fp + fn + tp) AS accuracy,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp * 1.0 / (tp + fn) END AS recall,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp * 1.0 / (tp + fp) END AS precision
+FROM counts
+"""
+)
+
+HARD_LABEL_AUC = _model(
+    _COUNTS
+    + """
+SELECT CASE WHEN tp + fn = 0 OR tn + fp = 0 THEN NULL
+            ELSE (tp * 1.0 / (tp + fn) + tn * 1.0 / (tn + fp)) / 2 END AS auc
+FROM counts
+"""
+)
+
+APPLY_THRESHOLD = _model(
+    """
+SELECT customer_id, month, territory, channel, score,
+       CASE WHEN score >= 0.5 THEN 1 ELSE 0 END AS prediction
+FROM scored
+"""
+)
+
+THRESHOLD_SWEEP = _model(
+    """
+, grid AS (SELECT i * 0.1 AS threshold FROM range(0, 11) r(i)),
+c AS (
+    SELECT g.threshold,
+           count(*) FILTER (WHERE s.label = 0 AND NOT coalesce(s.score >= g.threshold, false)) AS tn,
+           count(*) FILTER (WHERE s.label = 0 AND coalesce(s.score >= g.threshold, false)) AS fp,
+           count(*) FILTER (WHERE s.label = 1 AND NOT coalesce(s.score >= g.threshold, false)) AS fn,
+           count(*) FILTER (WHERE s.label = 1 AND coalesce(s.score >= g.threshold, false)) AS tp
+    FROM grid g, scored s GROUP BY g.threshold
+)
+SELECT threshold, tn, fp, fn, tp,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp * 1.0 / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp * 1.0 / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1
+FROM c
+"""
+)
+
+ROC_CURVE = _model(
+    """
+, pn AS (SELECT count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n FROM scored),
+g AS (SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM scored WHERE score IS NOT NULL GROUP BY score),
+c AS (SELECT score, sum(pos) OVER w AS cp, sum(neg) OVER w AS cn,
+             row_number() OVER (ORDER BY score DESC) AS position
+      FROM g WINDOW w AS (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT 0 AS position, CAST(NULL AS DOUBLE) AS threshold,
+       CASE WHEN (SELECT n FROM pn) = 0 THEN NULL ELSE 0.0 END AS fpr,
+       CASE WHEN (SELECT p FROM pn) = 0 THEN NULL ELSE 0.0 END AS tpr
+UNION ALL
+SELECT CAST(position AS INTEGER), score,
+       CASE WHEN (SELECT n FROM pn) = 0 THEN NULL ELSE cn * 1.0 / (SELECT n FROM pn) END,
+       CASE WHEN (SELECT p FROM pn) = 0 THEN NULL ELSE cp * 1.0 / (SELECT p FROM pn) END
+FROM c
+"""
+)
+
+ROC_AUC = _model(
+    """
+, pos AS (SELECT score FROM scored WHERE label = 1),
+neg AS (SELECT score FROM scored WHERE label = 0),
+g AS (SELECT score, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n
+      FROM scored GROUP BY score),
+r AS (SELECT score, p, n, coalesce(sum(p) OVER (ORDER BY score DESC
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS above FROM g)
+SELECT CASE WHEN sum(p) = 0 OR sum(n) = 0 THEN NULL
+            ELSE sum(n * (above + p / 2.0)) / (sum(p) * sum(n)) END AS auc
+FROM r
+"""
+)
+
+
+def _report_rows(counts: str, extra: str = "") -> str:
+    """Classification report rows from a relation ``counts`` with tn, fp, fn, tp."""
+    return f"""
+, m AS (
+    SELECT *{extra},
+           CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn * 1.0 / (tn + fn) END AS p0,
+           CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn * 1.0 / (tn + fp) END AS r0,
+           CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp * 1.0 / (tp + fp) END AS p1,
+           CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp * 1.0 / (tp + fn) END AS r1,
+           tn + fp AS s0, fn + tp AS s1, tn + fp + fn + tp AS s
+    FROM {counts}
+),
+f AS (
+    SELECT *, CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0,
+              CASE WHEN p1 + r1 = 0 THEN 0.0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1
+    FROM m
+),
+report AS (
+    SELECT *, '0' AS row, p0 AS precision, r0 AS recall, f0 AS f1v, s0 AS support FROM f
+    UNION ALL SELECT *, '1', p1, r1, f1, s1 FROM f
+    UNION ALL SELECT *, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, s FROM f
+    UNION ALL SELECT *, 'weighted avg', (p0 * s0 + p1 * s1) / s, (r0 * s0 + r1 * s1) / s,
+                     (f0 * s0 + f1 * s1) / s, s FROM f
+    UNION ALL SELECT *, 'accuracy', NULL, NULL, (tn + tp) * 1.0 / s, s FROM f
+)
+"""
+
+
+CLASSIFICATION_REPORT = _model(
+    _COUNTS + _report_rows("counts") + "SELECT row, precision, recall, f1v AS f1, support FROM report"
+)
+
+THRESHOLD_REPORTS = _model(
+    """
+, grid AS (SELECT 0.7 AS threshold UNION ALL SELECT 0.8 UNION ALL SELECT 0.9),
+tc AS (
+    SELECT CAST(g.threshold AS DOUBLE) AS threshold,
+           count(*) FILTER (WHERE s.label = 0 AND NOT coalesce(s.score >= g.threshold, false)) AS tn,
+           count(*) FILTER (WHERE s.label = 0 AND coalesce(s.score >= g.threshold, false)) AS fp,
+           count(*) FILTER (WHERE s.label = 1 AND NOT coalesce(s.score >= g.threshold, false)) AS fn,
+           count(*) FILTER (WHERE s.label = 1 AND coalesce(s.score >= g.threshold, false)) AS tp
+    FROM grid g, scored s GROUP BY g.threshold
+)
+"""
+    + _report_rows("tc")
+    + "SELECT threshold, row, precision, recall, f1v AS f1, support, tn, fp, fn, tp FROM report"
+)
+
+TRAIN_TEST_SPLIT = _model(
+    """
+SELECT customer_id, month, territory, channel,
+       CAST(('0x' || substr(md5('0|' || CAST(customer_id AS VARCHAR) || '|' || strftime(month, '%Y-%m-%d')), 1, 8))
+            AS UBIGINT) % 100 < 20 AS is_test
+FROM model_same
+"""
+)
+
+MIN_MAX_SCALE = _model(
+    """
+, b AS (SELECT min(prior_discount) AS dlo, max(prior_discount) AS dhi,
+               min(prior_volume) AS vlo, max(prior_volume) AS vhi FROM model_same)
+SELECT customer_id, month, territory, channel,
+       CASE WHEN dhi = dlo THEN 0.0 ELSE (prior_discount - dlo) / (dhi - dlo) END AS scaled_prior_discount,
+       CASE WHEN vhi = vlo THEN 0.0 ELSE (prior_volume - vlo) / (vhi - vlo) END AS scaled_prior_volume
+FROM model_same, b
+"""
+)
+
+
+QUERIES = {
+    "dedupe_sales_lines": DEDUPE_SALES_LINES,
+    "dedupe_customers": DEDUPE_CUSTOMERS,
+    "distinct_shape": DISTINCT_SHAPE,
+    "line_discount_bands": LINE_DISCOUNT_BANDS,
+    "enrich_sales": ENRICH_SALES,
+    "customer_key_conflicts": CUSTOMER_KEY_CONFLICTS,
+    "unmatched_sales_lines": UNMATCHED_SALES_LINES,
+    "customer_month_lines": CUSTOMER_MONTH_LINES,
+    "territory_channel_kpis": TERRITORY_CHANNEL_KPIS,
+    "brand_unit_revenue": BRAND_UNIT_REVENUE,
+    "brand_share": BRAND_SHARE,
+    "segment_share": SEGMENT_SHARE,
+    "revenue_volume_points": REVENUE_VOLUME_POINTS,
+    "prior_volume": PRIOR_VOLUME,
+    "prior_discount": PRIOR_DISCOUNT,
+    "history_join_fanout": HISTORY_JOIN_FANOUT,
+    "model_table": MODEL_TABLE,
+    "model_table_point_in_time": MODEL_TABLE_POINT_IN_TIME,
+    "history_leak_check": HISTORY_LEAK_CHECK,
+    "dimension_values": DIMENSION_VALUES,
+    "slice_history_points": SLICE_HISTORY_POINTS,
+    "slice_is_empty": SLICE_IS_EMPTY,
+    "monthly_predicted_rate": MONTHLY_PREDICTED_RATE,
+    "confusion_matrix": CONFUSION_MATRIX,
+    "binary_metrics": BINARY_METRICS,
+    "hard_label_auc": HARD_LABEL_AUC,
+    "apply_threshold": APPLY_THRESHOLD,
+    "threshold_sweep": THRESHOLD_SWEEP,
+    "roc_curve": ROC_CURVE,
+    "roc_auc": ROC_AUC,
+    "classification_report": CLASSIFICATION_REPORT,
+    "threshold_reports": THRESHOLD_REPORTS,
+    "train_test_split": TRAIN_TEST_SPLIT,
+    "min_max_scale": MIN_MAX_SCALE,
+}
