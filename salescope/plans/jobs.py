@@ -9,10 +9,16 @@ session's shared checkpoint folder (``salescope.sources.storage``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salescope.operators import cleaning, enrich, history, reports
-from salescope.sources import tables
+from salescope.functions.scores import apply_threshold as apply_threshold_col
+from salescope.functions.scores import prior_volume_score
+from salescope.operators import cleaning, enrich, evaluate, features, history, models, reports
+from salescope.sources import models as model_io
+from salescope.sources import run_table, storage, tables
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +161,283 @@ def slice_is_empty(
     brand: str | None = history.DEFAULT_TARGET,
 ) -> DataFrame:
     return history.slice_is_empty(base_table(spark, data_dir), territory, channel, brand)
+
+
+# --- scores and evaluation -----------------------------------------------------
+
+
+def scored_model_rows(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, target_brand: str = history.DEFAULT_TARGET
+) -> DataFrame:
+    """Point-in-time model rows scored with the model-free prior-volume score."""
+    rows = model_table_point_in_time(spark, data_dir, target_brand)
+    score = prior_volume_score("prior_volume")
+    return rows.withColumn("score", score).withColumn("prediction", apply_threshold_col("score", threshold))
+
+
+def apply_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    return scored_model_rows(spark, data_dir, threshold).select(
+        "customer_id", "month", "territory", "channel", "score", "prediction"
+    )
+
+
+def monthly_predicted_rate(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Mean predicted class per month over base-table rows, scored with the
+    model-free prior-volume score."""
+    base = base_table(spark, data_dir)
+    predicted = base.withColumn("prediction", apply_threshold_col(prior_volume_score("prior_volume"), threshold))
+    return predicted.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg("prediction").cast("double").alias("predicted_rate")
+    )
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    return evaluate.confusion_counts(scored_model_rows(spark, data_dir, threshold))
+
+
+def classification_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    return evaluate.classification_report(scored_model_rows(spark, data_dir, threshold))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.threshold_sweep(scored_model_rows(spark, data_dir))
+
+
+def threshold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.threshold_reports(scored_model_rows(spark, data_dir))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.roc_curve(scored_model_rows(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.roc_auc(scored_model_rows(spark, data_dir))
+
+
+def binary_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    return evaluate.binary_metrics(scored_model_rows(spark, data_dir, threshold))
+
+
+def hard_label_auc(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    return evaluate.hard_label_auc(scored_model_rows(spark, data_dir, threshold))
+
+
+def run_metrics_table(
+    spark: SparkSession, data_dir: str, run_id: str | None = None, experiment: str = "propensity"
+) -> DataFrame:
+    """Append the five evaluation metrics of one run to the run table and
+    return the appended rows.  A run id is generated when none is given."""
+    run_id = run_id or uuid.uuid4().hex
+    counts = evaluate.confusion_counts(scored_model_rows(spark, data_dir))
+    metrics = evaluate.hard_label_auc_from_counts(evaluate.positive_metrics(counts))
+    rows = run_table.metric_rows(metrics, experiment, run_id, RUN_METRICS)
+    path = storage.work_path(spark, "runs", "table")
+    run_table.append_run(rows, path)
+    return run_table.read_run(spark, path, run_id)
+
+
+RUN_METRICS = ("accuracy", "f1", "recall", "precision", "auc")
+
+
+# --- features -------------------------------------------------------------------
+
+
+def train_test_split(spark: SparkSession, data_dir: str, seed: int = 0, test_pct: int = 20) -> DataFrame:
+    return features.with_split(model_table(spark, data_dir), seed, test_pct).select(
+        "customer_id", "month", "territory", "channel", "is_test"
+    )
+
+
+def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = model_table(spark, data_dir)
+    return features.fit_min_max(rows).transform(rows).select(
+        *features.KEY_COLUMNS, "scaled_prior_discount", "scaled_prior_volume"
+    )
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _checkpointed_model_table(spark, data_dir)
+    pipeline = features.fit_feature_pipeline(rows)
+    return features.one_hot_arrays(pipeline.transform(rows))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _checkpointed_model_table(spark, data_dir)
+    pipeline = features.fit_feature_pipeline(rows)
+    return features.feature_arrays(pipeline.transform(rows), features.slot_names(pipeline))
+
+
+def _checkpointed_model_table(
+    spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET, history_kind: str = "same_month"
+) -> DataFrame:
+    """The model table written once to the shared checkpoint folder, so that
+    fitting and scoring passes read it instead of recomputing history."""
+    rows = history.model_table(
+        _clean(spark, data_dir), tables.customer_master(spark, data_dir), target_brand, history=history_kind
+    )
+    return rows.checkpoint(eager=True)
+
+
+# --- logistic model -------------------------------------------------------------
+
+
+def _logistic(spark: SparkSession, data_dir: str, seed: int = 0, test_pct: int = 20):
+    rows = features.with_split(_checkpointed_model_table(spark, data_dir), seed, test_pct)
+    pipeline = features.fit_feature_pipeline(rows)
+    train = rows.where(~F.col("is_test"))
+    model = models.fit_logistic(train, pipeline)
+    return rows, model
+
+
+def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the logistic model on the training customer-months, save it with its
+    preprocessing and return its named coefficients."""
+    _, model = _logistic(spark, data_dir)
+    model_io.save_model(model, storage.work_path(spark, "models", "logistic", storage.stable_key(data_dir)))
+    return models.logistic_coefficients(spark, model)
+
+
+def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model = _logistic(spark, data_dir)
+    return models.coefficient_ranking(models.logistic_coefficients(spark, model))
+
+
+def _logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, model = _logistic(spark, data_dir)
+    return models.score(model, rows.where(F.col("is_test"))).withColumn("score", F.col("probability"))
+
+
+def logistic_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _logistic_test_scores(spark, data_dir).withColumn("prediction", apply_threshold_col("score", 0.5))
+    scored = scored.checkpoint(eager=True)
+    counts = evaluate.positive_metrics(evaluate.confusion_counts(scored))
+    auc = evaluate.roc_auc(scored).withColumn("_one", F.lit(1))
+    out = counts.withColumn("_one", F.lit(1)).join(auc, "_one")
+    return out.select(
+        (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).cast("bigint").alias("test_rows"),
+        "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "auc",
+    )
+
+
+def logistic_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.threshold_sweep(_logistic_test_scores(spark, data_dir))
+
+
+# --- boosted model --------------------------------------------------------------
+
+
+def boosted_model_path(spark: SparkSession, data_dir: str, settings: models.BoostedSettings) -> str:
+    return storage.work_path(spark, "models", "boosted", storage.stable_key(data_dir, settings))
+
+
+def _boosted(spark: SparkSession, data_dir: str, settings: models.BoostedSettings = models.BoostedSettings()):
+    """The model table with its split, and the saved boosted pipeline (fitted
+    and saved on first use)."""
+    rows = features.with_split(_checkpointed_model_table(spark, data_dir))
+
+    def fit():
+        return models.fit_boosted(rows.where(~F.col("is_test")), features.fit_min_max(rows), settings)
+
+    model = model_io.load_or_fit(boosted_model_path(spark, data_dir, settings), fit)
+    return rows, model
+
+
+def _held_out_metrics(scored_test: DataFrame) -> DataFrame:
+    counts = evaluate.positive_metrics(evaluate.confusion_counts(scored_test))
+    return counts.select(
+        (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).cast("bigint").alias("test_rows"),
+        "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1",
+    )
+
+
+def boosted_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit (or reuse) the saved boosted model, write its feature importances
+    and report held-out metrics of the saved model's classes."""
+    rows, model = _boosted(spark, data_dir)
+    importance_path = storage.work_path(spark, "models", "boosted_importance", storage.stable_key(data_dir))
+    models.feature_importance(spark, model).write.mode("overwrite").parquet(importance_path)
+    return _held_out_metrics(models.score(model, rows.where(F.col("is_test"))))
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model = _boosted(spark, data_dir)
+    return models.tree_summary(spark, model)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model = _boosted(spark, data_dir)
+    return models.feature_importance(spark, model)
+
+
+def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, model = _boosted(spark, data_dir)
+    return models.score(model, rows).select(*features.KEY_COLUMNS, "probability")
+
+
+def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, model = _boosted(spark, data_dir)
+    return models.score(model, rows).select(*features.KEY_COLUMNS, "prediction")
+
+
+def boosted_threshold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, model = _boosted(spark, data_dir)
+    scored = models.score(model, rows.where(F.col("is_test"))).withColumn("score", F.col("probability"))
+    return evaluate.threshold_reports(scored)
+
+
+def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all model-table rows with the model in memory, save it to a fresh
+    folder, reload it, score again and count differences."""
+    rows, model = _boosted(spark, data_dir)
+    path = storage.run_path(spark, "models", "round_trip")
+    model_io.save_model(model, path)
+    reloaded = model_io.load_model(path)
+    keys = list(features.KEY_COLUMNS)
+    first = models.score(model, rows).select(*keys, F.col("probability").alias("p1"), F.col("prediction").alias("c1"))
+    second = models.score(reloaded, rows).select(*keys, F.col("probability").alias("p2"), F.col("prediction").alias("c2"))
+    both = first.join(second, keys, "full")
+    differs = ~(F.col("p1").eqNullSafe(F.col("p2")) & F.col("c1").eqNullSafe(F.col("c2")))
+    return both.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(differs).cast("bigint").alias("differing_rows"),
+        F.coalesce(F.max(F.abs(F.col("p1") - F.col("p2"))), F.lit(0.0)).cast("double").alias("max_abs_diff"),
+    )
+
+
+def tracked_boosted_run(
+    spark: SparkSession, data_dir: str, experiment: str = "propensity", settings: models.BoostedSettings = models.BoostedSettings()
+) -> DataFrame:
+    """One tracked training run: fit boosted trees on the training split, save
+    the model under the run, append the run's parameters and held-out metrics
+    to the run table, and return the appended rows."""
+    run_id = uuid.uuid4().hex
+    rows = features.with_split(_checkpointed_model_table(spark, data_dir))
+    fitted = models.fit_boosted(rows.where(~F.col("is_test")), features.fit_min_max(rows), settings)
+    model_path = storage.work_path(spark, "runs", "models", run_id)
+    model_io.save_model(fitted, model_path)
+    saved = model_io.load_model(model_path)
+    counts = evaluate.positive_metrics(evaluate.confusion_counts(models.score(saved, rows.where(F.col("is_test")))))
+    metrics = evaluate.hard_label_auc_from_counts(counts).withColumn("auc", F.coalesce(F.col("auc"), F.lit(0.0)))
+    appended = run_table.param_rows(spark, settings.as_params(), experiment, run_id).unionByName(
+        run_table.metric_rows(metrics, experiment, run_id, RUN_METRICS)
+    )
+    path = storage.work_path(spark, "runs", "table")
+    run_table.append_run(appended, path)
+    return run_table.read_run(spark, path, run_id)
+
+
+def slice_monthly_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every (territory, channel, brand) slice of the base table: scale the
+    history features over the slice, score with the saved boosted model and
+    average the predicted class per month.  All slices are scored in one job."""
+    _, model = _boosted(spark, data_dir)
+    base = base_table(spark, data_dir).where(
+        F.col("territory").isNotNull() & F.col("channel").isNotNull() & F.col("brand").isNotNull()
+    )
+    slices = ["territory", "channel", "brand"]
+    scaled = features.scale_within_groups(base, slices)
+    scored = models.score(model, scaled, models.scoring_stages(model))
+    return scored.groupBy(*slices, "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg("prediction").cast("double").alias("predicted_rate")
+    )
