@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from salescope.functions.scores import apply_threshold as apply_threshold_col
 from salescope.functions.scores import prior_volume_score
-from salescope.operators import cleaning, enrich, evaluate, features, history, models, reports
+from salescope.operators import cleaning, enrich, evaluate, features, history, models, profile, reports
 from salescope.sources import models as model_io
-from salescope.sources import run_table, storage, tables
+from salescope.sources import csv_files, manifest, run_table, storage, tables, workbooks
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,6 +276,7 @@ def _checkpointed_model_table(
     rows = history.model_table(
         _clean(spark, data_dir), tables.customer_master(spark, data_dir), target_brand, history=history_kind
     )
+    storage.ensure_checkpoint_dir(spark)
     return rows.checkpoint(eager=True)
 
 
@@ -310,6 +311,7 @@ def _logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _logistic_test_scores(spark, data_dir).withColumn("prediction", apply_threshold_col("score", 0.5))
+    storage.ensure_checkpoint_dir(spark)
     scored = scored.checkpoint(eager=True)
     counts = evaluate.positive_metrics(evaluate.confusion_counts(scored))
     auc = evaluate.roc_auc(scored).withColumn("_one", F.lit(1))
@@ -441,3 +443,108 @@ def slice_monthly_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy(*slices, "month").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg("prediction").cast("double").alias("predicted_rate")
     )
+
+
+# --- profiling ------------------------------------------------------------------
+
+INVOICE_NUMERIC = ("customer_id", "ym", "volume", "net_revenue", "discount")
+
+
+def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_info(tables.invoice_lines(spark, data_dir), "invoice_lines").unionByName(
+        profile.column_info(tables.customer_master(spark, data_dir), "customer_master")
+    )
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe_numeric(tables.invoice_lines(spark, data_dir), INVOICE_NUMERIC, "invoice_lines").unionByName(
+        profile.describe_numeric(tables.customer_master(spark, data_dir), ["customer_id"], "customer_master")
+    )
+
+
+def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _checkpointed_model_table(spark, data_dir)
+    return profile.describe_all(rows, ["territory", "channel"], ["prior_discount", "prior_volume", "label"])
+
+
+def profiled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched clean lines with ratio and bands, written once to the shared
+    checkpoint folder because every profile reads them several times."""
+    clean = reports.with_ratio_and_bands(_clean(spark, data_dir))
+    enriched = enrich.enrich_lines(clean, tables.customer_master(spark, data_dir))
+    storage.ensure_checkpoint_dir(spark)
+    return profile.profiled_table(enriched).checkpoint(eager=True)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_profile(profiled_lines(spark, data_dir))
+
+
+def value_frequencies(spark: SparkSession, data_dir: str, top: int = 10, extremes: int = 5) -> DataFrame:
+    return profile.value_frequencies(profiled_lines(spark, data_dir), top=top, extremes=extremes)
+
+
+def histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    return profile.histograms(profiled_lines(spark, data_dir), bins=bins)
+
+
+def associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.associations(profiled_lines(spark, data_dir))
+
+
+def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.quality_alerts(profile.column_profile(profiled_lines(spark, data_dir)))
+
+
+def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_column_profile(profiled_lines(spark, data_dir))
+
+
+# --- files --------------------------------------------------------------------
+
+
+def ingest_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode every landed workbook once, write the sales rows and the
+    quarantine of unreadable files as tables, and return the sales rows."""
+    root = storage.work_path(spark, "ingest", storage.stable_key(data_dir))
+    parsed = workbooks.parse_landed_files(tables.landed_files(spark, data_dir)).checkpoint(eager=True)
+    workbooks.sales_rows(parsed).write.mode("overwrite").parquet(f"{root}/sales_rows")
+    workbooks.quarantined_files(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/sales_rows")
+
+
+def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    audit = manifest.audit_landed_files(tables.landed_files(spark, data_dir), tables.file_manifest(spark, data_dir))
+    path = storage.work_path(spark, "audit", storage.stable_key(data_dir))
+    audit.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def validate_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every landed line, write valid lines to the clean table and
+    failing ones with their reason to the quarantine, and return the verdicts."""
+    root = storage.work_path(spark, "validated", storage.stable_key(data_dir))
+    validated = cleaning.validate_sales_lines(tables.invoice_lines(spark, data_dir)).checkpoint(eager=True)
+    validated.where(F.col("valid")).drop("valid", "reason").write.mode("overwrite").parquet(f"{root}/clean")
+    validated.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(f"{root}/quarantine")
+    return cleaning.validation_verdicts(validated)
+
+
+def base_table_export(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
+    """Write the base table as a folder of CSV files with a header and return
+    the exported rows as read back from that folder."""
+    path = base_table_csv_path(spark, data_dir, target_brand)
+    csv_files.write_csv(base_table(spark, data_dir, target_brand), path)
+    return csv_files.read_base_table_csv(spark, path)
+
+
+def base_table_csv_path(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> str:
+    return storage.work_path(spark, "exports", "base_table", storage.stable_key(data_dir, target_brand))
+
+
+def read_abt_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the base table built from ``data_dir`` and load it back with the
+    declared schema."""
+    path = base_table_csv_path(spark, data_dir)
+    csv_files.write_csv(base_table(spark, data_dir), path)
+    return csv_files.read_base_table_csv(spark, path)

@@ -8,16 +8,26 @@ written tables and models survive the loss of any executor.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the session names for checkpoints.
+
+    A single-machine (``local``) session without one gets a fresh private
+    folder; a cluster session must name its shared folder."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and named:
+        sc.setCheckpointDir(named)
+        root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="salescope-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; salescope writes its tables, models "
@@ -26,6 +36,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a folder to write to."""
+    return shared_root(spark)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below ``<checkpoint dir>/salescope``."""
     return "/".join([shared_root(spark), "salescope", *parts])
