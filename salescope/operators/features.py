@@ -94,13 +94,13 @@ def category_indexer(columns: Sequence[str] = CATEGORY_FEATURES) -> StringIndexe
 
 
 def one_hot_stages(columns: Sequence[str] = CATEGORY_FEATURES) -> list:
-    """Indexer and encoder: one slot per known level, none dropped; the extra
-    unseen-level slot is the one dropped, so unseen levels encode as zeros."""
+    """Indexer and encoder: one slot per known level, none dropped.  The
+    indexer reserves a last index for unseen levels; that category is the one
+    the encoder drops, so unseen levels encode as all zeros."""
     encoder = OneHotEncoder(
         inputCols=[f"{c}_index" for c in columns],
         outputCols=[f"{c}_onehot" for c in columns],
         dropLast=True,
-        handleInvalid="keep",
     )
     return [category_indexer(columns), encoder]
 

@@ -550,6 +550,260 @@ FROM model_same, b
 )
 
 
+VALIDATE_SALES_LINES = """
+WITH l AS (SELECT DISTINCT line_id, ym, customer_id FROM invoice_lines),
+v AS (
+    SELECT line_id, customer_id,
+           CASE WHEN ym BETWEEN 200001 AND 209912 AND ym % 100 BETWEEN 1 AND 12
+                THEN make_date(ym // 100, ym % 100, 1) END AS month
+    FROM l
+)
+SELECT line_id, month, month IS NOT NULL AND customer_id IS NOT NULL AS valid,
+       CASE WHEN month IS NULL THEN 'month_invalid' WHEN customer_id IS NULL THEN 'customer_null' END AS reason
+FROM v
+"""
+
+ONE_HOT_ENCODE = _model(
+    """
+, lv AS (SELECT list_sort(list_distinct(list(territory))) AS tl, list_sort(list_distinct(list(channel))) AS cl
+         FROM model_same)
+SELECT customer_id, month, territory, channel,
+       list_transform(tl, lambda x: CASE WHEN x = territory THEN 1 ELSE 0 END) AS territory_onehot,
+       list_transform(cl, lambda x: CASE WHEN x = channel THEN 1 ELSE 0 END) AS channel_onehot
+FROM model_same, lv
+"""
+)
+
+ASSEMBLE_FEATURES = _model(
+    """
+, lv AS (SELECT list_sort(list_distinct(list(territory))) AS tl, list_sort(list_distinct(list(channel))) AS cl,
+                min(prior_discount) AS dlo, max(prior_discount) AS dhi,
+                min(prior_volume) AS vlo, max(prior_volume) AS vhi
+         FROM model_same)
+SELECT customer_id, month, territory, channel,
+       list_concat(
+           [CASE WHEN dhi = dlo THEN 0.0 ELSE (prior_discount - dlo) / (dhi - dlo) END,
+            CASE WHEN vhi = vlo THEN 0.0 ELSE (prior_volume - vlo) / (vhi - vlo) END],
+           list_transform(tl, lambda x: CASE WHEN x = territory THEN 1.0 ELSE 0.0 END),
+           list_transform(cl, lambda x: CASE WHEN x = channel THEN 1.0 ELSE 0.0 END)) AS features
+FROM model_same, lv
+"""
+)
+
+# Column lists of the raw tables with their Spark type names, in table order.
+_INVOICE_COLUMNS = (
+    ("line_id", "bigint"),
+    ("source_file", "string"),
+    ("source_row", "int"),
+    ("loaded_at", "timestamp"),
+    ("customer_id", "bigint"),
+    ("ym", "int"),
+    ("brand", "string"),
+    ("segment", "string"),
+    ("volume", "double"),
+    ("net_revenue", "double"),
+    ("discount", "double"),
+)
+_CUSTOMER_COLUMNS = (
+    ("customer_id", "bigint"),
+    ("customer_name", "string"),
+    ("territory", "string"),
+    ("channel", "string"),
+    ("city", "string"),
+    ("registered_on", "date"),
+)
+
+
+def _column_info(table: str, columns) -> list[str]:
+    parts = []
+    for i, (name, kind) in enumerate(columns):
+        present = f"{name} IS NOT NULL" + (f" AND NOT isnan({name})" if kind == "double" else "")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, {i + 1} AS position, '{kind}' AS data_type, "
+            f"count(*) FILTER (WHERE {present}) AS non_null, count(*) AS rows FROM {table}"
+        )
+    return parts
+
+
+COLUMN_INFO = "\nUNION ALL\n".join(_column_info("invoice_lines", _INVOICE_COLUMNS) + _column_info("customer_master", _CUSTOMER_COLUMNS))
+
+
+def _describe(table: str, column: str) -> str:
+    x = f"CASE WHEN isnan(CAST({column} AS DOUBLE)) THEN NULL ELSE CAST({column} AS DOUBLE) END"
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(x) AS count, avg(x) AS mean, "
+        f"stddev_samp(x) AS std, min(x) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, "
+        f"quantile_cont(x, 0.75) AS p75, max(x) AS max FROM (SELECT {x} AS x FROM {table})"
+    )
+
+
+DESCRIBE_NUMERIC = "\nUNION ALL\n".join(
+    [_describe("invoice_lines", c) for c in ("customer_id", "ym", "volume", "net_revenue", "discount")]
+    + [_describe("customer_master", "customer_id")]
+)
+
+
+def _describe_text(column: str) -> str:
+    return f"""SELECT '{column}' AS column_name, count({column}) AS count, count(DISTINCT {column}) AS unique,
+       (SELECT {column} FROM model_same WHERE {column} IS NOT NULL GROUP BY {column}
+        ORDER BY count(*) DESC, {column} LIMIT 1) AS top,
+       (SELECT count(*) FROM model_same WHERE {column} IS NOT NULL GROUP BY {column}
+        ORDER BY count(*) DESC, {column} LIMIT 1) AS freq,
+       CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS DOUBLE) AS min,
+       CAST(NULL AS DOUBLE) AS p25, CAST(NULL AS DOUBLE) AS p50, CAST(NULL AS DOUBLE) AS p75,
+       CAST(NULL AS DOUBLE) AS max
+FROM model_same"""
+
+
+def _describe_model_numeric(column: str) -> str:
+    x = f"CAST({column} AS DOUBLE)"
+    return f"""SELECT '{column}', count({x}), NULL, NULL, NULL, avg({x}), stddev_samp({x}), min({x}),
+       quantile_cont({x}, 0.25), quantile_cont({x}, 0.5), quantile_cont({x}, 0.75), max({x})
+FROM model_same"""
+
+
+DESCRIBE_ALL = _model(
+    "\nUNION ALL\n".join(
+        [_describe_text("territory"), _describe_text("channel")]
+        + [_describe_model_numeric(c) for c in ("prior_discount", "prior_volume", "label")]
+    )
+)
+
+_PROFILE_NUMERIC = ("customer_id", "ym", "volume", "net_revenue", "discount", "ratio", "ratio_nonzero")
+_PROFILE_TEXT = ("brand", "segment", "volume_band", "revenue_band", "discount_band", "territory", "channel")
+
+_PROFILED = """
+, pr AS (
+    SELECT *, CASE WHEN abs(discount) + net_revenue = 0 THEN NULL
+                   ELSE abs(discount) / (abs(discount) + net_revenue) END AS ratio
+    FROM enriched
+),
+p AS (
+    SELECT customer_id, ym, volume, net_revenue, discount, ratio,
+           CASE WHEN ratio = 0 THEN NULL ELSE ratio END AS ratio_nonzero,
+           brand, segment,
+           CASE WHEN volume > 1 AND volume <= 1.5 THEN '(1-1.5]'
+                WHEN volume > 1.5 AND volume <= 2.5 THEN '(1.5-2.5]'
+                WHEN volume > 2.5 AND volume <= 9.5 THEN '(2.5-9.5]'
+                ELSE '>9.5' END AS volume_band,
+           CASE WHEN net_revenue = 0 THEN '0'
+                WHEN net_revenue > 0 AND net_revenue <= 2600000 THEN '(0-2.6M]'
+                WHEN net_revenue > 2600000 AND net_revenue <= 3500000 THEN '(2.6M-3.5M]'
+                WHEN net_revenue > 3500000 AND net_revenue <= 34000000 THEN '(3.5M-34M]'
+                ELSE '>34M' END AS revenue_band,
+           CASE WHEN ratio = 0 THEN '0%'
+                WHEN ratio > 0 AND ratio <= 0.2 THEN '(0%-20%]'
+                WHEN ratio > 0.2 AND ratio <= 0.4 THEN '(20%-40%]'
+                WHEN ratio > 0.4 AND ratio <= 0.6 THEN '(40%-60%]'
+                WHEN ratio > 0.6 AND ratio <= 0.8 THEN '(60%-80%]'
+                WHEN ratio > 0.8 AND ratio <= 1.0 THEN '(80%-100%]'
+                ELSE 'No_Aplica' END AS discount_band,
+           territory, channel
+    FROM pr
+)
+"""
+
+
+def _profile_numeric(column: str) -> str:
+    x = f"CAST({column} AS DOUBLE)"
+    return f"""SELECT '{column}' AS column_name, count(*) AS rows, count(*) - count({x}) AS missing,
+       count(DISTINCT {x}) AS "distinct", count(*) FILTER (WHERE {x} = 0) AS zeros,
+       count(*) FILTER (WHERE {x} < 0) AS negatives, sum({x}) AS sum, min({x}) AS min, max({x}) AS max,
+       max({x}) - min({x}) AS range, quantile_cont({x}, 0.05) AS p05, quantile_cont({x}, 0.25) AS p25,
+       quantile_cont({x}, 0.75) AS p75, quantile_cont({x}, 0.95) AS p95,
+       quantile_cont({x}, 0.75) - quantile_cont({x}, 0.25) AS iqr, var_samp({x}) AS variance,
+       CASE WHEN var_samp({x}) > 0 THEN skewness({x}) END AS skewness,
+       CASE WHEN var_samp({x}) > 0 THEN kurtosis({x}) END AS kurtosis
+FROM p"""
+
+
+def _profile_text(column: str) -> str:
+    return f"""SELECT '{column}', count(*), count(*) - count({column}), count(DISTINCT {column}),
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM p"""
+
+
+_PROFILE_BODY = (
+    _PROFILED
+    + ", prof AS (\n"
+    + "\nUNION ALL\n".join([_profile_numeric(c) for c in _PROFILE_NUMERIC] + [_profile_text(c) for c in _PROFILE_TEXT])
+    + "\n),\nprofile AS (SELECT prof.column_name, prof.rows, prof.rows - (SELECT count(*) FROM (SELECT DISTINCT * FROM p)) AS duplicate_rows,\n"
+    + '    missing, "distinct", zeros, negatives, sum, min, max, range, p05, p25, p75, p95, iqr, variance, skewness, kurtosis FROM prof)\n'
+)
+
+COLUMN_PROFILE = _with(_PROFILE_BODY + "SELECT * FROM profile")
+
+QUALITY_ALERTS = _with(
+    _PROFILE_BODY
+    + """
+, alerts AS (
+    SELECT column_name, 'constant' AS alert, CAST("distinct" AS DOUBLE) AS value FROM profile WHERE "distinct" = 1
+    UNION ALL SELECT column_name, 'unique', "distinct" FROM profile
+        WHERE "distinct" = rows - missing AND rows - missing > 1
+    UNION ALL SELECT column_name, 'high_cardinality', "distinct" FROM profile
+        WHERE column_name IN ('brand', 'segment', 'volume_band', 'revenue_band', 'discount_band', 'territory', 'channel')
+          AND "distinct" > 50
+    UNION ALL SELECT column_name, 'missing', missing * 1.0 / rows FROM profile WHERE missing > 0
+    UNION ALL SELECT column_name, 'zeros', zeros * 1.0 / rows FROM profile WHERE zeros * 1.0 / rows > 0.1
+    UNION ALL SELECT column_name, 'skewed', skewness FROM profile WHERE abs(skewness) > 20
+)
+SELECT * FROM alerts
+"""
+)
+
+
+def _frequent(column: str, numeric: bool) -> str:
+    value = f"CAST({column} AS DOUBLE)" if numeric else column
+    num, txt = ("v", "CAST(NULL AS VARCHAR)") if numeric else ("CAST(NULL AS DOUBLE)", "v")
+    parts = [
+        f"""SELECT '{column}' AS column_name, 'frequent' AS kind,
+       CAST(row_number() OVER (ORDER BY c DESC, v) AS INTEGER) AS rank, {num} AS value_num, {txt} AS value_text, c AS count
+FROM (SELECT {value} AS v, count(*) AS c FROM p WHERE {column} IS NOT NULL GROUP BY 1) QUALIFY rank <= 10"""
+    ]
+    if numeric:
+        for kind, order in (("smallest", "v"), ("largest", "v DESC")):
+            parts.append(
+                f"""SELECT '{column}', '{kind}', CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, v,
+       CAST(NULL AS VARCHAR), c
+FROM (SELECT {value} AS v, count(*) AS c FROM p WHERE {column} IS NOT NULL GROUP BY 1) QUALIFY rank <= 5"""
+            )
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in parts)
+
+
+VALUE_FREQUENCIES = _with(
+    _PROFILED
+    + "\n"
+    + "\nUNION ALL\n".join([_frequent(c, True) for c in _PROFILE_NUMERIC] + [_frequent(c, False) for c in _PROFILE_TEXT])
+)
+
+
+def _histogram(column: str) -> str:
+    return f"""SELECT '{column}' AS column_name, CAST(b.bin AS INTEGER) AS bin, lo + (b.bin - 1) * w AS lower, lo + b.bin * w AS upper,
+       (SELECT count(*) FROM p WHERE {column} IS NOT NULL AND
+           CASE WHEN w = 0 THEN 1 ELSE least(floor((CAST({column} AS DOUBLE) - lo) / w) + 1, 10) END = b.bin) AS count
+FROM (SELECT min(CAST({column} AS DOUBLE)) AS lo, (max(CAST({column} AS DOUBLE)) - min(CAST({column} AS DOUBLE))) / 10.0 AS w
+      FROM p WHERE {column} IS NOT NULL) s,
+     (SELECT range AS bin FROM range(1, 11)) b
+WHERE lo IS NOT NULL"""
+
+
+HISTOGRAMS = _with(_PROFILED + "\n" + "\nUNION ALL\n".join(_histogram(c) for c in _PROFILE_NUMERIC))
+
+AUDIT_LANDED_FILES = """
+WITH l AS (SELECT path, length AS actual_size, lower(md5(content)) AS actual_md5 FROM landed_files),
+m AS (SELECT path, size, lower(md5) AS md5 FROM file_manifest),
+paths AS (SELECT path FROM l UNION SELECT path FROM m)
+SELECT p.path, l.actual_size, l.actual_md5,
+       (SELECT count(*) FROM m WHERE m.path = p.path) AS pins,
+       CASE WHEN l.path IS NULL THEN 'missing'
+            WHEN (SELECT count(*) FROM m WHERE m.path = p.path) = 0 THEN 'unpinned'
+            WHEN EXISTS (SELECT 1 FROM m WHERE m.path = p.path AND m.size = l.actual_size AND m.md5 = l.actual_md5)
+                 THEN 'ok'
+            ELSE 'mismatch' END AS status
+FROM paths p LEFT JOIN l ON l.path = p.path
+"""
+
+
 QUERIES = {
     "dedupe_sales_lines": DEDUPE_SALES_LINES,
     "dedupe_customers": DEDUPE_CUSTOMERS,
@@ -585,4 +839,17 @@ QUERIES = {
     "threshold_reports": THRESHOLD_REPORTS,
     "train_test_split": TRAIN_TEST_SPLIT,
     "min_max_scale": MIN_MAX_SCALE,
+    "validate_sales_lines": VALIDATE_SALES_LINES,
+    "one_hot_encode": ONE_HOT_ENCODE,
+    "assemble_features": ASSEMBLE_FEATURES,
+    "column_info": COLUMN_INFO,
+    "describe_numeric": DESCRIBE_NUMERIC,
+    "describe_all": DESCRIBE_ALL,
+    "column_profile": COLUMN_PROFILE,
+    "quality_alerts": QUALITY_ALERTS,
+    "value_frequencies": VALUE_FREQUENCIES,
+    "histograms": HISTOGRAMS,
+    "audit_landed_files": AUDIT_LANDED_FILES,
+    "base_table_export": BASE_TABLE,
+    "read_abt_csv": BASE_TABLE,
 }
