@@ -430,7 +430,7 @@ FROM scored
 
 THRESHOLD_SWEEP = _model(
     """
-, grid AS (SELECT i * 0.1 AS threshold FROM range(0, 11) r(i)),
+, grid AS (SELECT i * CAST(0.1 AS DOUBLE) AS threshold FROM range(0, 11) r(i)),
 c AS (
     SELECT g.threshold,
            count(*) FILTER (WHERE s.label = 0 AND NOT coalesce(s.score >= g.threshold, false)) AS tn,

@@ -1,0 +1,25 @@
+"""Every job with reference SQL returns the same multiset as DuckDB."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from compare import assert_same
+from salescope.plans import jobs, reference_sql
+
+NAMES = sorted(reference_sql.QUERIES)
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def data_dir(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} data")
+    return path
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, data_dir, name):
+    assert_same(getattr(jobs, name)(spark, data_dir), data_dir, reference_sql.QUERIES[name])
