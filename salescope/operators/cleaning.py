@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.cleaning import BUSINESS_COLUMNS, nan_to_null
+from salescope.functions.cleaning import BUSINESS_COLUMNS, MEASURE_COLUMNS, nan_to_null
 from salescope.functions.months import valid_month
 
 # Landing identity of a row, in the order that decides which copy is "first".
@@ -18,21 +18,23 @@ def clean_lines(invoice_lines: DataFrame, with_copies: bool = False) -> DataFram
     """One row per distinct combination of the seven business columns.
 
     NaN measures become null first.  Grouping treats nulls as equal and
-    compares text exactly.  Each row keeps the landing identity *and* the
-    business values of its earliest copy by (loaded_at, source_file,
-    source_row), taken with a single ``min(struct)`` that Spark aggregates
-    partially on the map side, so repeated loads cost one shuffle of partial
-    results, not of every copy.  With ``with_copies`` the number of input rows
-    per combination is added as ``copies``.
+    compares text exactly.  Each row keeps the landing identity of its
+    earliest copy by (loaded_at, source_file, source_row), taken with a single
+    ``min(struct)`` that Spark aggregates partially on the map side, so a
+    line loaded many times costs one partial row per task, not one shuffled
+    row per copy.  Key, month and text columns are the grouping keys, so
+    filters on them still reach the scan; the measures come from the kept copy
+    because grouping equates -0.0 with 0.0.  With ``with_copies`` the number of
+    input rows per combination is added as ``copies``.
     """
     lines = nan_to_null(invoice_lines)
-    first = F.min(F.struct(*[F.col(c) for c in LANDING_ORDER], *[F.col(c).alias(f"_b_{c}") for c in BUSINESS_COLUMNS]))
+    first = F.min(F.struct(*[F.col(c) for c in LANDING_ORDER], *[F.col(c).alias(f"_b_{c}") for c in MEASURE_COLUMNS]))
     aggs = [first.alias("_first")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     grouped = lines.groupBy(*BUSINESS_COLUMNS).agg(*aggs)
     cols = [F.col(f"_first.{c}").alias(c) for c in LANDING_COLUMNS]
-    cols += [F.col(f"_first._b_{c}").alias(c) for c in BUSINESS_COLUMNS]
+    cols += [F.col(f"_first._b_{c}").alias(c) if c in MEASURE_COLUMNS else F.col(c) for c in BUSINESS_COLUMNS]
     if with_copies:
         cols.append(F.col("copies"))
     return grouped.select(*cols)
