@@ -1,17 +1,21 @@
 """Propensity models: penalised logistic regression and boosted trees.
 
-Both are MLlib pipelines that include their preprocessing, so a saved model
-scores raw model-table rows.  Training reads a checkpointed model table, so
-the iterations of the optimisers never recompute the history features.
+Both are saved as MLlib pipelines that include their preprocessing, so a
+saved model scores raw model-table rows.  The logistic model is solved exactly
+by a distributed Newton method (one aggregate per iteration) and scored by a
+SQL stage; the boosted trees are MLlib's.  Training reads a checkpointed model
+table, so the iterations never recompute the history features.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,34 +25,165 @@ from salescope.operators import features as feat
 FEATURE_GROUPS = ("prior_discount", "prior_volume", "territory", "channel")
 
 
-def fit_logistic(train: DataFrame, feature_pipeline: PipelineModel, n_train: int | None = None) -> PipelineModel:
-    """Logistic regression minimising the total log-loss plus half the squared
-    weight norm, with an unpenalised intercept.
-
-    MLlib minimises the *mean* log-loss plus ``regParam / 2 * ||w||^2``, so
-    ``regParam = 1 / n`` gives the same minimiser; ``standardization=False``
-    keeps the penalty on the raw weights."""
-    n = n_train if n_train is not None else train.count()
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        regParam=1.0 / max(n, 1),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=1000,
-        tol=1e-12,
+@dataclass(frozen=True)
+class LogisticFit:
+    """A fitted logistic model: the saveable scoring pipeline and its named
+    coefficients (slot names in slot order, intercept last)."""
+
+    model: PipelineModel
+    names: list[str]
+    weights: list[float]
+    intercept: float
+    iterations: int
+
+
+def _newton_sums(rows: DataFrame, w: np.ndarray, n_t: int, n_c: int) -> list:
+    """One pass over the rows at weights ``w``: per (territory, channel) level
+    pair, the sums that make up the gradient, the Hessian and the loss.
+
+    The inputs are two numeric features and two one-hot groups, so the Hessian
+    is determined by ten sums per level pair; the aggregate is small, fully
+    code-generated and partially aggregated on the map side, and at most
+    ``n_t * n_c`` rows reach the driver."""
+    wt = F.array(*[F.lit(float(v)) for v in w[2 : 2 + n_t]])
+    wc = F.array(*[F.lit(float(v)) for v in w[2 + n_t : 2 + n_t + n_c]])
+    z = (
+        F.lit(float(w[-1]))
+        + F.col("x0") * F.lit(float(w[0]))
+        + F.col("x1") * F.lit(float(w[1]))
+        + F.coalesce(F.element_at(wt, F.col("ti") + 1), F.lit(0.0))
+        + F.coalesce(F.element_at(wc, F.col("ci") + 1), F.lit(0.0))
     )
-    fitted = lr.fit(feature_pipeline.transform(train))
-    return PipelineModel(stages=[*feature_pipeline.stages, fitted])
+    scored = rows.withColumn("z", z).withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z"))))
+    r = F.col("p") - F.col("y")
+    sw = F.col("p") * (F.lit(1.0) - F.col("p"))
+    x0, x1 = F.col("x0"), F.col("x1")
+    loss = F.greatest(F.col("z"), F.lit(0.0)) - F.col("z") * F.col("y") + F.log1p(F.exp(-F.abs(F.col("z"))))
+    sums = [r, r * x0, r * x1, sw, sw * x0, sw * x1, sw * x0 * x0, sw * x0 * x1, sw * x1 * x1, loss]
+    grouped = scored.groupBy("ti", "ci").agg(*[F.sum(e).alias(f"m{i}") for i, e in enumerate(sums)])
+    return grouped.collect()
+
+
+def _assemble(groups: list, w: np.ndarray, n_t: int, n_c: int, l2: float):
+    d = 2 + n_t + n_c
+    g = np.zeros(d + 1)
+    H = np.zeros((d + 1, d + 1))
+    loss = 0.0
+    b = d
+    for row in groups:
+        r, rx0, rx1, s, sx0, sx1, sx00, sx01, sx11, lv = (float(row[f"m{i}"] or 0.0) for i in range(10))
+        t = 2 + int(row["ti"]) if row["ti"] is not None and int(row["ti"]) < n_t else None
+        c = 2 + n_t + int(row["ci"]) if row["ci"] is not None and int(row["ci"]) < n_c else None
+        g[0] += rx0
+        g[1] += rx1
+        g[b] += r
+        H[0, 0] += sx00
+        H[0, 1] += sx01
+        H[1, 1] += sx11
+        H[0, b] += sx0
+        H[1, b] += sx1
+        H[b, b] += s
+        for k in (t, c):
+            if k is None:
+                continue
+            g[k] += r
+            H[0, k] += sx0
+            H[1, k] += sx1
+            H[k, k] += s
+            H[k, b] += s
+        if t is not None and c is not None:
+            H[t, c] += s
+        loss += lv
+    H = np.triu(H) + np.triu(H, 1).T
+    g[:d] += l2 * w[:d]
+    H[np.arange(d), np.arange(d)] += l2
+    return g, H, loss + 0.5 * l2 * float(w[:d] @ w[:d])
+
+
+def newton_logistic(rows: DataFrame, n_t: int, n_c: int, l2: float = 1.0, max_iter: int = 100, tol: float = 1e-12):
+    """Minimise ``sum log(1 + exp(-s (b + w.x))) + l2 / 2 * |w|^2`` exactly by
+    Newton's method; the intercept ``b`` is not penalised.
+
+    ``rows`` holds the scaled numerics ``x0``, ``x1``, the level indices
+    ``ti``, ``ci`` and the label ``y``.  Each iteration is one grouped
+    aggregate; the driver solves a linear system of ``3 + n_t + n_c``
+    unknowns.  A step that raises the objective is halved."""
+    d = 2 + n_t + n_c
+    w = np.zeros(d + 1)
+    g, H, objective = _assemble(_newton_sums(rows, w, n_t, n_c), w, n_t, n_c, l2)
+    iterations = 0
+    for iterations in range(1, max_iter + 1):
+        step = np.linalg.solve(H, g)
+        scale = 1.0
+        while True:
+            candidate = w - scale * step
+            g_new, H_new, obj_new = _assemble(_newton_sums(rows, candidate, n_t, n_c), candidate, n_t, n_c, l2)
+            if obj_new <= objective + 1e-12 * max(1.0, abs(objective)) or scale < 1e-6:
+                break
+            scale /= 2
+        w = candidate
+        g, H, objective = g_new, H_new, obj_new
+        if np.max(np.abs(scale * step)) <= tol * max(1.0, float(np.max(np.abs(w)))):
+            break
+    return w[:d], float(w[d]), iterations
 
 
-def logistic_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def logistic_scoring_stage(names: list[str], weights, intercept: float, levels: dict[str, list[str]]) -> SQLTransformer:
+    """A saveable stage that scores rows from the scaled history columns and
+    the category indices: ``positive_probability`` and ``prediction``."""
+    terms = [f"CAST({float(intercept)!r} AS DOUBLE)"]
+    for name, w in zip(names, weights):
+        if name in feat.HISTORY_FEATURES:
+            terms.append(f"CAST({float(w)!r} AS DOUBLE) * scaled_{name}")
+    for col in feat.CATEGORY_FEATURES:
+        cases = []
+        for i, level in enumerate(levels[col]):
+            w = weights[names.index(f"{col}={level}")]
+            cases.append(f"WHEN {i} THEN CAST({float(w)!r} AS DOUBLE)")
+        if cases:
+            terms.append(f"(CASE CAST({col}_index AS INT) {' '.join(cases)} ELSE CAST(0.0 AS DOUBLE) END)")
+    z = " + ".join(terms)
+    return SQLTransformer(
+        statement=(
+            f"SELECT *, 1.0 / (1.0 + exp(-({z}))) AS positive_probability, "
+            f"CAST(CASE WHEN ({z}) > 0 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS prediction FROM __THIS__"
+        )
+    )
+
+
+def fit_logistic(train: DataFrame, feature_pipeline: PipelineModel, l2: float = 1.0) -> LogisticFit:
+    """Logistic regression minimising the total log-loss plus ``l2 / 2`` times
+    the squared weights, with an unpenalised intercept, solved exactly.
+
+    Returns the feature pipeline extended with a scoring stage, so the saved
+    model scores raw model-table rows."""
+    names = feat.slot_names(feature_pipeline)
+    indexer = next(s for s in feature_pipeline.stages if hasattr(s, "labelsArray"))
+    levels = dict(zip(feat.CATEGORY_FEATURES, [list(x) for x in indexer.labelsArray]))
+    n_t, n_c = (len(levels[c]) for c in feat.CATEGORY_FEATURES)
+    rows = feature_pipeline.transform(train).select(
+        F.col("scaled_prior_discount").alias("x0"),
+        F.col("scaled_prior_volume").alias("x1"),
+        F.col("territory_index").cast("int").alias("ti"),
+        F.col("channel_index").cast("int").alias("ci"),
+        F.col("label").cast("double").alias("y"),
+    )
+    # Every iteration reads the same rows; spread them over the cluster's
+    # cores once, because the work per row is arithmetic, not bytes.
+    rows = rows.repartition(train.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        weights, intercept, iterations = newton_logistic(rows, n_t, n_c, l2)
+    finally:
+        rows.unpersist()
+    stage = logistic_scoring_stage(names, weights, intercept, levels)
+    model = PipelineModel(stages=[*feature_pipeline.stages, stage])
+    return LogisticFit(model, names, [float(x) for x in weights], intercept, iterations)
+
+
+def logistic_coefficients(spark: SparkSession, fit: LogisticFit) -> DataFrame:
     """One row per feature slot plus ``intercept``."""
-    lr = model.stages[-1]
-    names = feat.slot_names(model)
-    rows = [(name, float(w)) for name, w in zip(names, lr.coefficients.toArray())]
-    rows.append(("intercept", float(lr.intercept)))
+    rows = [(name, w) for name, w in zip(fit.names, fit.weights)]
+    rows.append(("intercept", fit.intercept))
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
@@ -107,12 +242,11 @@ def scoring_stages(model: PipelineModel) -> PipelineModel:
 def score(model: PipelineModel, rows: DataFrame, stages: PipelineModel | None = None) -> DataFrame:
     """Add ``probability`` (class 1) and ``prediction`` (the model's class)."""
     out = (stages or model).transform(rows)
-    return out.withColumns(
-        {
-            "probability": vector_to_array("probability")[1].cast("double"),
-            "prediction": F.col("prediction").cast("int"),
-        }
-    )
+    if "positive_probability" in out.columns:
+        probability = F.col("positive_probability").cast("double")
+    else:
+        probability = vector_to_array("probability")[1].cast("double")
+    return out.withColumns({"probability": probability, "prediction": F.col("prediction").cast("int")})
 
 
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -287,26 +287,25 @@ def _logistic(spark: SparkSession, data_dir: str, seed: int = 0, test_pct: int =
     rows = features.with_split(_checkpointed_model_table(spark, data_dir), seed, test_pct)
     pipeline = features.fit_feature_pipeline(rows)
     train = rows.where(~F.col("is_test"))
-    model = models.fit_logistic(train, pipeline)
-    return rows, model
+    return rows, models.fit_logistic(train, pipeline)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic model on the training customer-months, save it with its
     preprocessing and return its named coefficients."""
-    _, model = _logistic(spark, data_dir)
-    model_io.save_model(model, storage.work_path(spark, "models", "logistic", storage.stable_key(data_dir)))
-    return models.logistic_coefficients(spark, model)
+    _, fit = _logistic(spark, data_dir)
+    model_io.save_model(fit.model, storage.work_path(spark, "models", "logistic", storage.stable_key(data_dir)))
+    return models.logistic_coefficients(spark, fit)
 
 
 def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = _logistic(spark, data_dir)
-    return models.coefficient_ranking(models.logistic_coefficients(spark, model))
+    _, fit = _logistic(spark, data_dir)
+    return models.coefficient_ranking(models.logistic_coefficients(spark, fit))
 
 
 def _logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, model = _logistic(spark, data_dir)
-    return models.score(model, rows.where(F.col("is_test"))).withColumn("score", F.col("probability"))
+    rows, fit = _logistic(spark, data_dir)
+    return models.score(fit.model, rows.where(F.col("is_test"))).withColumn("score", F.col("probability"))
 
 
 def logistic_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

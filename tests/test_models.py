@@ -43,16 +43,21 @@ def newton_logistic(X: np.ndarray, y: np.ndarray) -> np.ndarray:
 def test_logistic_matches_exact_minimiser(spark, model_rows):
     pipeline = features.fit_feature_pipeline(model_rows)
     train = model_rows.where(~F.col("is_test"))
-    model = models.fit_logistic(train, pipeline)
-    data = model.transform(train).select(vector_to_array("features").alias("f"), "label").toPandas()
+    fit = models.fit_logistic(train, pipeline)
+    data = pipeline.transform(train).select(vector_to_array("features").alias("f"), "label").toPandas()
     exact = newton_logistic(np.array(data.f.tolist()), data.label.to_numpy(dtype=float))
-    coef = models.logistic_coefficients(spark, model).toPandas()
+    coef = models.logistic_coefficients(spark, fit).toPandas()
     fitted = np.append(coef.coefficient.to_numpy()[:-1], coef.coefficient.to_numpy()[-1])
     err = np.abs(fitted - exact)
     assert np.all((err <= 1e-6) | (err <= 1e-4 * np.abs(exact)))
     assert list(coef.feature[:2]) == ["prior_discount", "prior_volume"]
     assert coef.feature.iloc[-1] == "intercept"
     assert len(coef) == len(features.slot_names(pipeline)) + 1
+    # The saved scoring stage reproduces sigmoid(b + w.x) from the raw rows.
+    scored = models.score(fit.model, train).select("probability", vector_to_array("features").alias("f")).toPandas()
+    X = np.array(scored.f.tolist())
+    direct = 1 / (1 + np.exp(-(X @ np.array(fit.weights) + fit.intercept)))
+    assert np.allclose(scored.probability.to_numpy(), direct, rtol=1e-12, atol=1e-15)
 
 
 def planted(spark, n: int = 600):
