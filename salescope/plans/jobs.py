@@ -272,12 +272,15 @@ def _checkpointed_model_table(
     spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET, history_kind: str = "same_month"
 ) -> DataFrame:
     """The model table written once to the shared checkpoint folder, so that
-    fitting and scoring passes read it instead of recomputing history."""
+    fitting and scoring passes read it instead of recomputing history.  It is
+    spread over the cluster's cores first: its readers are iterative,
+    CPU-bound fits, and adaptive execution would otherwise pack a small table
+    into very few partitions."""
     rows = history.model_table(
         _clean(spark, data_dir), tables.customer_master(spark, data_dir), target_brand, history=history_kind
     )
     storage.ensure_checkpoint_dir(spark)
-    return rows.checkpoint(eager=True)
+    return rows.repartition(spark.sparkContext.defaultParallelism).checkpoint(eager=True)
 
 
 # --- logistic model -------------------------------------------------------------
