@@ -13,7 +13,7 @@ Two history definitions are offered:
   per customer-month, and is the one to use for any model meant to predict.
 
 Running sums never put a customer's lines in one task: they are computed per
-(customer, month) and per landed file within the month (``ordered``), and the
+(customer, month) and per load minute within the month (``ordered``), and the
 month level works on customer-month totals, whose count per customer is
 bounded by the calendar.
 """
@@ -56,7 +56,9 @@ def is_target(target_brand: str) -> F.Column:
     return F.coalesce(F.col("brand") == F.lit(target_brand), F.lit(False))
 
 
-def target_line_history(clean: DataFrame, target_brand: str = DEFAULT_TARGET) -> DataFrame:
+def target_line_history(
+    clean: DataFrame, target_brand: str = DEFAULT_TARGET, chunk_micros: int = 60_000_000
+) -> DataFrame:
     """Per target-brand line: ``prior_volume`` and ``prior_discount``.
 
     Line order per customer is (month, loaded_at, source_file, source_row).
@@ -87,11 +89,16 @@ def target_line_history(clean: DataFrame, target_brand: str = DEFAULT_TARGET) ->
         F.coalesce(F.sum("_vm").over(earlier_months), F.lit(0.0)).alias("_v_before_month"),
         F.coalesce(F.sum(F.col("k") * F.col("_am")).over(earlier_months), F.lit(0.0)).alias("_ka_before_month"),
     )
+    # Chunks are the load minutes of a customer-month: load time leads the
+    # line order, so each chunk is a contiguous run of lines.  A month's chunk
+    # count is bounded by its load window and a chunk's size by one minute of
+    # loads, however many lines a key account sends.
+    chunked = lines.withColumn("_load_chunk", F.floor(F.unix_micros("loaded_at") / F.lit(chunk_micros)))
     within = chunked_exclusive_sums(
-        lines,
+        chunked,
         group_cols=["customer_id", "month"],
-        chunk_cols=["loaded_at", "source_file"],
-        order_cols=["source_row", "line_id"],
+        chunk_cols=["_load_chunk"],
+        order_cols=["loaded_at", "source_file", "source_row", "line_id"],
         values={"_v_before_line": "volume", "_a_before_line": "_a"},
     )
     joined = within.join(monthly, ["customer_id", "month"], "inner")
