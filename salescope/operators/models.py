@@ -197,7 +197,7 @@ def coefficient_ranking(coefficients: DataFrame) -> DataFrame:
 class BoostedSettings:
     """Boosted-tree settings; ``None`` leaves MLlib's default in place."""
 
-    iterations: int | None = 20
+    iterations: int | None = 10
     depth: int | None = 5
     learning_rate: float | None = 0.1
     early_stopping_rounds: int | None = None

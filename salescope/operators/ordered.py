@@ -122,14 +122,32 @@ def exact_quantiles(
 
     For ``q`` the result is the value at 0-based position ``q * (n - 1)`` of the
     sorted non-null values, interpolated between neighbours (the definition of
-    pandas, DuckDB ``quantile_cont`` and Spark ``percentile``).  Instead of
-    holding every value of a group in one buffer, values are counted, their
-    cumulative counts come from ``ranged_running_sums``, and only the rows
-    holding the wanted positions are kept.  Returns one row per group with one
-    column per name.
-    """
+    pandas, DuckDB ``quantile_cont`` and Spark ``percentile``).  Returns one
+    row per group with one column per name."""
     vals = long_df.where(F.col(value_col).isNotNull())
-    freq = vals.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    freq = vals.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("count"))
+    return quantiles_from_counts(freq, group_col, value_col, "count", probs, names)
+
+
+def _position(q: float):
+    """0-based position ``q * (n - 1)`` of quantile ``q`` among ``_n`` values."""
+    return F.lit(float(q)) * (F.col("_n") - 1)
+
+
+def quantiles_from_counts(
+    freq: DataFrame,
+    group_col: str,
+    value_col: str,
+    count_col: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+) -> DataFrame:
+    """``exact_quantiles`` from a table of (group, distinct value, count).
+
+    Instead of holding every value of a group in one buffer, cumulative counts
+    come from ``ranged_running_sums`` and only the rows holding the wanted
+    positions are kept."""
+    freq = freq.select(group_col, value_col, F.col(count_col).alias("_cnt"))
     cum = ranged_running_sums(freq, value_col, {"_cum_end": "_cnt"}, partition_cols=[group_col])
     cum = cum.withColumn("_cum_start", F.col("_cum_end") - F.col("_cnt"))
     sizes = freq.groupBy(group_col).agg(F.sum("_cnt").alias("_n"))
@@ -140,10 +158,8 @@ def exact_quantiles(
                 *[
                     F.struct(
                         F.lit(name).alias("_name"),
-                        F.floor(F.lit(float(q)) * (F.col("_n") - 1)).alias("_lo"),
-                        (F.lit(float(q)) * (F.col("_n") - 1) - F.floor(F.lit(float(q)) * (F.col("_n") - 1))).alias(
-                            "_frac"
-                        ),
+                        F.floor(_position(q)).alias("_lo"),
+                        (_position(q) - F.floor(_position(q))).alias("_frac"),
                     )
                     for q, name in zip(probs, names)
                 ]
@@ -161,7 +177,6 @@ def exact_quantiles(
     value = F.when(
         (F.col("_frac") == 0) | F.col("_v_hi").isNull(), F.col("_v_lo")
     ).otherwise(F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo")))
-    wide = picked.groupBy(group_col).agg(
+    return picked.groupBy(group_col).agg(
         *[F.max(F.when(F.col("_name") == name, value)).alias(name) for name in names]
     )
-    return wide
