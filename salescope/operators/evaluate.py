@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from salescope.operators.ordered import ranged_running_sums
 
-# The sweep grid i * 0.1 for i = 0..10, computed in doubles as the original
-# analysis did, so it holds 0.30000000000000004 and 0.7000000000000001.
+# The sweep grid i * 0.1 for i = 0..10, computed in doubles, so it holds
+# 0.30000000000000004 and 0.7000000000000001 rather than 0.3 and 0.7.
 SWEEP_THRESHOLDS = tuple(i * 0.1 for i in range(11))
 REPORT_THRESHOLDS = (0.7, 0.8, 0.9)
 

@@ -2,10 +2,10 @@
 
 Two history definitions are offered:
 
-* ``same_month`` reproduces the original analysis.  History rows exist only
+* ``same_month`` is the historical definition.  History rows exist only
   for target-brand lines and are joined back on the exact month, so a month
   without a target purchase has history 0 and a non-zero feature implies the
-  label: the features leak it.  The original also joined history back twice
+  label: the features leak it.  That definition also joined history back twice
   on a non-unique key, multiplying rows; ``prior_discount`` here is the
   closed form of the value that repeated join assigns, computed without ever
   materialising the multiplied rows.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected results of several jobs, stated as DuckDB SQL.
 
 Each constant is a complete statement over the tables registered as views
 under their own names (``invoice_lines``, ``customer_master``,
@@ -222,8 +222,8 @@ FROM r
 """
 )
 
-# Same-month history in its original, row-multiplying form: each target line
-# sees the running sums of earlier target lines of its customer.
+# Same-month history by line: each target line sees the running sums of the
+# earlier target lines of its customer.
 PRIOR_VOLUME = _with(
     """
 , t AS (SELECT * FROM dated WHERE brand = 'Alta Pils')

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force computations on
+"""Jobs without expected SQL, checked against brute-force computations on
 the collected rows of the small tables, or against their stated bounds."""
 
 from __future__ import annotations

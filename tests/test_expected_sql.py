@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same multiset as DuckDB."""
+"""Every job with expected SQL returns the same multiset as DuckDB."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ import os
 import pytest
 
 from compare import assert_same
-from salescope.plans import jobs, reference_sql
+from salescope.plans import jobs, expected_sql
 
-NAMES = sorted(reference_sql.QUERIES)
+NAMES = sorted(expected_sql.QUERIES)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -21,5 +21,5 @@ def data_dir(request, data_root):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_dir, name):
-    assert_same(getattr(jobs, name)(spark, data_dir), data_dir, reference_sql.QUERIES[name])
+def test_matches_expected_sql(spark, data_dir, name):
+    assert_same(getattr(jobs, name)(spark, data_dir), data_dir, expected_sql.QUERIES[name])
