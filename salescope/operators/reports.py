@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.bands import discount_band, revenue_band, volume_band
+from salescope.functions.months import valid_month
 from salescope.functions.ratios import discount_ratio, nonzero_ratio
 
 KPI_COLUMNS = (
@@ -159,3 +160,15 @@ def customer_month_lines(enriched: DataFrame) -> DataFrame:
         .groupBy("customer_id", "ym")
         .agg(F.count("brand").cast("bigint").alias("brand_lines"))
     )
+
+
+def brand_month_trend(enriched: DataFrame) -> DataFrame:
+    """Per brand as stored and valid sales month: lines, volume, revenue and
+    distinct buying customers over the enriched lines."""
+    rows = enriched.withColumn("month", valid_month("ym")).where(F.col("brand").isNotNull() & F.col("month").isNotNull())
+    return rows.groupBy("brand", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume_sum"),
+        F.coalesce(F.sum("net_revenue"), F.lit(0.0)).alias("revenue_sum"),
+        F.count_distinct("customer_id").cast("bigint").alias("customers"),
+    )

@@ -804,6 +804,51 @@ FROM paths p LEFT JOIN l ON l.path = p.path
 """
 
 
+BRAND_MONTH_TREND = _with(
+    """
+, v AS (SELECT * FROM valid WHERE brand IS NOT NULL AND month IS NOT NULL)
+SELECT brand, month, count(*) AS lines, coalesce(sum(volume), 0.0) AS volume_sum,
+       coalesce(sum(net_revenue), 0.0) AS revenue_sum, count(DISTINCT customer_id) AS customers
+FROM v GROUP BY brand, month
+"""
+)
+
+LATE_LOADED_LINES = _with(
+    """
+, d AS (
+    SELECT date_trunc('month', CAST(timezone('UTC', loaded_at) AS DATE)) AS load_month, source_file,
+           CASE WHEN ym BETWEEN 200001 AND 209912 AND ym % 100 BETWEEN 1 AND 12 THEN
+               (year(CAST(timezone('UTC', loaded_at) AS DATE)) - ym // 100) * 12
+               + month(CAST(timezone('UTC', loaded_at) AS DATE)) - ym % 100 END AS lag_months
+    FROM clean
+)
+SELECT CAST(load_month AS DATE) AS load_month, count(*) AS lines,
+       count(*) FILTER (WHERE lag_months >= 2) AS late_lines,
+       count(*) FILTER (WHERE lag_months >= 2) * 1.0 / count(*) AS late_share,
+       CAST(max(lag_months) AS INTEGER) AS max_lag_months,
+       count(DISTINCT CASE WHEN lag_months >= 2 THEN source_file END) AS late_files
+FROM d WHERE lag_months IS NOT NULL GROUP BY load_month
+"""
+)
+
+RESENT_LINES_BY_FILE = _with(
+    """
+, per_line AS (
+    SELECT line_id, source_file, customer_id, ym, brand, segment, volume, net_revenue, discount, count(*) AS n
+    FROM raw GROUP BY ALL
+)
+SELECT p.source_file, count(*) AS lines, sum(p.n - 1) AS repeated_rows,
+       count(*) FILTER (WHERE c.source_file <> p.source_file) AS resent_lines
+FROM per_line p JOIN clean c
+  ON p.customer_id IS NOT DISTINCT FROM c.customer_id AND p.ym IS NOT DISTINCT FROM c.ym
+ AND p.brand IS NOT DISTINCT FROM c.brand AND p.segment IS NOT DISTINCT FROM c.segment
+ AND p.volume IS NOT DISTINCT FROM c.volume AND p.net_revenue IS NOT DISTINCT FROM c.net_revenue
+ AND p.discount IS NOT DISTINCT FROM c.discount
+GROUP BY p.source_file
+"""
+)
+
+
 QUERIES = {
     "dedupe_sales_lines": DEDUPE_SALES_LINES,
     "dedupe_customers": DEDUPE_CUSTOMERS,
@@ -852,4 +897,7 @@ QUERIES = {
     "audit_landed_files": AUDIT_LANDED_FILES,
     "base_table_export": BASE_TABLE,
     "read_abt_csv": BASE_TABLE,
+    "brand_month_trend": BRAND_MONTH_TREND,
+    "late_loaded_lines": LATE_LOADED_LINES,
+    "resent_lines_by_file": RESENT_LINES_BY_FILE,
 }

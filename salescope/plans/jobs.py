@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.scores import apply_threshold as apply_threshold_col
 from salescope.functions.scores import prior_volume_score
-from salescope.operators import cleaning, enrich, evaluate, features, history, models, profile, reports
+from salescope.operators import cleaning, enrich, evaluate, features, history, loads, models, profile, reports
 from salescope.sources import models as model_io
 from salescope.sources import csv_files, manifest, run_table, storage, tables, workbooks
 
@@ -94,6 +94,21 @@ def revenue_volume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_volume_points(_enriched(spark, data_dir))
 
 
+def brand_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.brand_month_trend(_enriched(spark, data_dir))
+
+
+# --- feed monitoring --------------------------------------------------------------
+
+
+def late_loaded_lines(spark: SparkSession, data_dir: str, late_after_months: int = 2) -> DataFrame:
+    return loads.late_loaded_lines(_clean(spark, data_dir), late_after_months)
+
+
+def resent_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.resent_lines_by_file(tables.invoice_lines(spark, data_dir), _clean(spark, data_dir))
+
+
 # --- history ------------------------------------------------------------------
 
 
