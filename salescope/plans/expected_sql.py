@@ -837,7 +837,7 @@ RESENT_LINES_BY_FILE = _with(
     SELECT line_id, source_file, customer_id, ym, brand, segment, volume, net_revenue, discount, count(*) AS n
     FROM raw GROUP BY ALL
 )
-SELECT p.source_file, count(*) AS lines, sum(p.n - 1) AS repeated_rows,
+SELECT p.source_file, count(*) AS lines, CAST(sum(p.n - 1) AS BIGINT) AS repeated_rows,
        count(*) FILTER (WHERE c.source_file <> p.source_file) AS resent_lines
 FROM per_line p JOIN clean c
   ON p.customer_id IS NOT DISTINCT FROM c.customer_id AND p.ym IS NOT DISTINCT FROM c.ym
