@@ -155,12 +155,15 @@ def threshold_reports(
     )
 
 
-def _cumulative_by_score(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Per distinct score, descending: positives and negatives at or above it."""
+def _cumulative_by_score(df: DataFrame, label: str, score: str, with_position: bool = False) -> DataFrame:
+    """Per distinct score, descending: positives and negatives at or above it
+    and, optionally, the score's 1-based position in that order."""
     groups = _score_groups(df, label, score).where(F.col("score").isNotNull())
-    return ranged_running_sums(
-        groups, "score", {"cum_pos": "pos", "cum_neg": "neg"}, descending=True, inclusive=True
-    )
+    values = {"cum_pos": "pos", "cum_neg": "neg"}
+    if with_position:
+        groups = groups.withColumn("_one", F.lit(1))
+        values["position"] = "_one"
+    return ranged_running_sums(groups, "score", values, descending=True, inclusive=True)
 
 
 def _class_totals(df: DataFrame, label: str) -> DataFrame:
@@ -180,8 +183,7 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> Data
     Positions come from the cumulative count of distinct scores, computed with
     the same range-split running sum, so no step gathers all scores in one
     task."""
-    cum = _cumulative_by_score(df, label, score).withColumn("one", F.lit(1))
-    cum = ranged_running_sums(cum, "score", {"position": "one"}, descending=True, inclusive=True)
+    cum = _cumulative_by_score(df, label, score, with_position=True)
     totals = _class_totals(df, label)
     P, N = F.col("P"), F.col("N")
     # The one-row class totals meet every curve point through a constant key,
