@@ -350,16 +350,22 @@ def boosted_model_path(spark: SparkSession, data_dir: str, settings: models.Boos
     return storage.work_path(spark, "models", "boosted", storage.stable_key(data_dir, settings))
 
 
-def _boosted(spark: SparkSession, data_dir: str, settings: models.BoostedSettings = models.BoostedSettings()):
-    """The model table with its split, and the saved boosted pipeline (fitted
-    and saved on first use)."""
+def _boosted(
+    spark: SparkSession, data_dir: str, settings: models.BoostedSettings = models.BoostedSettings(), refit: bool = False
+):
+    """The model table with its split, and the saved boosted pipeline.  With
+    ``refit`` the model is fitted and saved again; otherwise the model saved
+    for this data folder is reloaded (fitted and saved on first use)."""
     rows = features.with_split(_checkpointed_model_table(spark, data_dir))
 
     def fit():
         return models.fit_boosted(rows.where(~F.col("is_test")), features.fit_min_max(rows), settings)
 
-    model = model_io.load_or_fit(boosted_model_path(spark, data_dir, settings), fit)
-    return rows, model
+    path = boosted_model_path(spark, data_dir, settings)
+    if refit:
+        model_io.save_model(fit(), path)
+        return rows, model_io.load_model(path)
+    return rows, model_io.load_or_fit(path, fit)
 
 
 def _held_out_metrics(scored_test: DataFrame) -> DataFrame:
@@ -371,9 +377,10 @@ def _held_out_metrics(scored_test: DataFrame) -> DataFrame:
 
 
 def boosted_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit (or reuse) the saved boosted model, write its feature importances
-    and report held-out metrics of the saved model's classes."""
-    rows, model = _boosted(spark, data_dir)
+    """Fit the boosted model on the training split, save it with its
+    preprocessing, write its feature importances and report held-out metrics
+    of the saved model's classes."""
+    rows, model = _boosted(spark, data_dir, refit=True)
     importance_path = storage.work_path(spark, "models", "boosted_importance", storage.stable_key(data_dir))
     models.feature_importance(spark, model).write.mode("overwrite").parquet(importance_path)
     return _held_out_metrics(models.score(model, rows.where(F.col("is_test"))))
