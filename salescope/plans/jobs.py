@@ -346,7 +346,7 @@ def logistic_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- boosted model --------------------------------------------------------------
 
 
-def boosted_model_path(spark: SparkSession, data_dir: str, settings: models.BoostedSettings) -> str:
+def _boosted_model_path(spark: SparkSession, data_dir: str, settings: models.BoostedSettings) -> str:
     return storage.work_path(spark, "models", "boosted", storage.stable_key(data_dir, settings))
 
 
@@ -361,7 +361,7 @@ def _boosted(
     def fit():
         return models.fit_boosted(rows.where(~F.col("is_test")), features.fit_min_max(rows), settings)
 
-    path = boosted_model_path(spark, data_dir, settings)
+    path = _boosted_model_path(spark, data_dir, settings)
     if refit:
         model_io.save_model(fit(), path)
         return rows, model_io.load_model(path)
@@ -557,18 +557,18 @@ def validate_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_table_export(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
     """Write the base table as a folder of CSV files with a header and return
     the exported rows as read back from that folder."""
-    path = base_table_csv_path(spark, data_dir, target_brand)
+    path = _base_table_csv_path(spark, data_dir, target_brand)
     csv_files.write_csv(base_table(spark, data_dir, target_brand), path)
     return csv_files.read_base_table_csv(spark, path)
 
 
-def base_table_csv_path(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> str:
+def _base_table_csv_path(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> str:
     return storage.work_path(spark, "exports", "base_table", storage.stable_key(data_dir, target_brand))
 
 
 def read_abt_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the base table built from ``data_dir`` and load it back with the
     declared schema."""
-    path = base_table_csv_path(spark, data_dir)
+    path = _base_table_csv_path(spark, data_dir)
     csv_files.write_csv(base_table(spark, data_dir), path)
     return csv_files.read_base_table_csv(spark, path)
