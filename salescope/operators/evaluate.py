@@ -155,10 +155,10 @@ def threshold_reports(
     )
 
 
-def _cumulative_by_score(df: DataFrame, label: str, score: str, with_position: bool = False) -> DataFrame:
-    """Per distinct score, descending: positives and negatives at or above it
-    and, optionally, the score's 1-based position in that order."""
-    groups = _score_groups(df, label, score).where(F.col("score").isNotNull())
+def _cumulative_by_score(groups: DataFrame, with_position: bool = False) -> DataFrame:
+    """Per distinct non-null score, descending: positives and negatives at or
+    above it and, optionally, the score's 1-based position in that order."""
+    groups = groups.where(F.col("score").isNotNull())
     values = {"cum_pos": "pos", "cum_neg": "neg"}
     if with_position:
         groups = groups.withColumn("_one", F.lit(1))
@@ -166,9 +166,9 @@ def _cumulative_by_score(df: DataFrame, label: str, score: str, with_position: b
     return ranged_running_sums(groups, "score", values, descending=True, inclusive=True)
 
 
-def _class_totals(df: DataFrame, label: str) -> DataFrame:
-    y = F.col(label)
-    return df.agg(F.count_if(y == 1).alias("P"), F.count_if(y == 0).alias("N"))
+def _class_totals(groups: DataFrame) -> DataFrame:
+    """P and N from the per-score counts, so the scored rows are read once."""
+    return groups.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
 
 
 def _rate(num: Column, den: Column) -> Column:
@@ -183,8 +183,9 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> Data
     Positions come from the cumulative count of distinct scores, computed with
     the same range-split running sum, so no step gathers all scores in one
     task."""
-    cum = _cumulative_by_score(df, label, score, with_position=True)
-    totals = _class_totals(df, label)
+    groups = _score_groups(df, label, score)
+    cum = _cumulative_by_score(groups, with_position=True)
+    totals = _class_totals(groups)
     P, N = F.col("P"), F.col("N")
     # The one-row class totals meet every curve point through a constant key,
     # a broadcast hash join of a single row.
@@ -207,7 +208,7 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> Data
 def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Trapezoidal area under the ROC curve: the share of (positive, negative)
     pairs where the positive scores higher, ties counting one half."""
-    cum = _cumulative_by_score(df, label, score)
+    cum = _cumulative_by_score(_score_groups(df, label, score))
     # Each distinct score adds neg * (positives strictly above + pos / 2).
     area = cum.agg(
         F.sum(F.col("neg") * ((F.col("cum_pos") - F.col("pos")) + F.col("pos") / 2.0)).alias("_area"),

@@ -77,11 +77,11 @@ def ranged_running_sums(
     part_key = parts if parts else ["_part"]
     probs = [i / buckets for i in range(1, buckets)]
     cuts = work.groupBy(*part_key).agg(
-        F.percentile_approx(F.col(order_col).cast("double"), probs, 10 * buckets).alias("_cuts")
+        F.array_distinct(F.percentile_approx(F.col(order_col).cast("double"), probs, 10 * buckets)).alias("_cuts")
     )
     x = F.col(order_col).cast("double")
     bucketed = work.join(F.broadcast(cuts), on=part_key, how="inner").withColumn(
-        "_bucket", F.size(F.filter(F.array_distinct("_cuts"), lambda c: c < x))
+        "_bucket", F.size(F.filter("_cuts", lambda c: c < x))
     ).drop("_cuts")
     if descending:
         bucket_order = F.col("_bucket").desc()

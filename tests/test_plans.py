@@ -74,3 +74,12 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     for line in scans:
         read_schema = line[line.index("ReadSchema"):]
         assert "customer_name" not in read_schema and "city" not in read_schema
+
+
+def test_command_line_lists_every_job():
+    from salescope.__main__ import job_names
+
+    names = set(job_names())
+    for expected in ("territory_channel_kpis", "roc_curve", "ingest_sales_workbooks", "boosted_model_training"):
+        assert expected in names
+    assert not any(name.startswith("_") for name in names)
