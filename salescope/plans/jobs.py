@@ -33,18 +33,22 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct set of business values with its earliest landing and copy count."""
     return cleaning.dedupe_sales_lines(tables.invoice_lines(spark, data_dir))
 
 
 def dedupe_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer sheet without exact duplicate rows; differing rows of one customer stay."""
     return cleaning.dedupe_customers(tables.customer_master(spark, data_dir))
 
 
 def distinct_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts before and after deduplication, and the compared column count, per table."""
     return cleaning.distinct_shape(tables.invoice_lines(spark, data_dir), tables.customer_master(spark, data_dir))
 
 
 def line_discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean line: discount ratio, ratio with zeros nulled, and volume, revenue and discount bands."""
     return reports.line_discount_bands(_clean(spark, data_dir))
 
 
@@ -52,14 +56,17 @@ def line_discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean line with its customer attributes; unmatched lines kept with matched = false."""
     return enrich.enrich_sales(_enriched(spark, data_dir))
 
 
 def customer_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers listed with differing rows, and how many clean lines the join would repeat."""
     return enrich.customer_key_conflicts(_clean(spark, data_dir), tables.customer_master(spark, data_dir))
 
 
 def unmatched_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines without a customer: null keys and codes missing from the sheet."""
     return enrich.unmatched_sales_lines(_clean(spark, data_dir), tables.customer_master(spark, data_dir))
 
 
@@ -67,34 +74,42 @@ def unmatched_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def territory_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers and discount-ratio, revenue and volume statistics per territory and channel."""
     return reports.territory_channel_kpis(_enriched(spark, data_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per territory and channel, with exact line counts."""
     return reports.approx_distinct_customers(_enriched(spark, data_dir))
 
 
 def brand_unit_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, volume and revenue per unit of volume per brand as stored."""
     return reports.brand_unit_revenue(_enriched(spark, data_dir))
 
 
 def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per brand as a percent of all enriched lines, with unit revenue, ranked by ascending share."""
     return reports.brand_share(_enriched(spark, data_dir))
 
 
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per product segment as a percent of all enriched lines, ranked by ascending share."""
     return reports.segment_share(_enriched(spark, data_dir))
 
 
 def customer_month_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand-bearing enriched lines per customer and stored month (grain check)."""
     return reports.customer_month_lines(_enriched(spark, data_dir))
 
 
 def revenue_volume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, net revenue and discount band per enriched line (scatter data)."""
     return reports.revenue_volume_points(_enriched(spark, data_dir))
 
 
 def brand_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, volume, revenue and buying customers per brand and valid month."""
     return reports.brand_month_trend(_enriched(spark, data_dir))
 
 
@@ -102,10 +117,12 @@ def brand_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_loaded_lines(spark: SparkSession, data_dir: str, late_after_months: int = 2) -> DataFrame:
+    """Per load month: lines arriving late, the largest delay and the files carrying late lines."""
     return loads.late_loaded_lines(_clean(spark, data_dir), late_after_months)
 
 
 def resent_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: distinct lines, repeated rows and lines re-sent from an earlier file."""
     return loads.resent_lines_by_file(tables.invoice_lines(spark, data_dir), _clean(spark, data_dir))
 
 
@@ -113,34 +130,40 @@ def resent_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_volume(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
+    """Per target-brand line: volume of the customer's earlier target-brand lines."""
     return history.target_line_history(_clean(spark, data_dir), target_brand).select(
         "line_id", "customer_id", "month", "prior_volume"
     )
 
 
 def prior_discount(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
+    """Per target-brand line: the same-month history discount value in closed form."""
     return history.target_line_history(_clean(spark, data_dir), target_brand).select(
         "line_id", "customer_id", "month", "prior_discount"
     )
 
 
 def history_join_fanout(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
+    """Per customer-month: rows the two same-month history join-backs would produce."""
     return history.history_join_fanout(_clean(spark, data_dir), target_brand)
 
 
 def model_table(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
+    """One row per active customer-month and customer attributes, with same-month history and the label."""
     return history.model_table(_clean(spark, data_dir), tables.customer_master(spark, data_dir), target_brand)
 
 
 def model_table_point_in_time(
     spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET
 ) -> DataFrame:
+    """The model table with history from strictly earlier months only."""
     return history.model_table(
         _clean(spark, data_dir), tables.customer_master(spark, data_dir), target_brand, history="point_in_time"
     )
 
 
 def history_leak_check(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
+    """Rows and non-zero history counts per history definition and label, showing the same-month leak."""
     return history.history_leak_check(
         model_table(spark, data_dir, target_brand), model_table_point_in_time(spark, data_dir, target_brand)
     )
@@ -149,12 +172,14 @@ def history_leak_check(spark: SparkSession, data_dir: str, target_brand: str = h
 def base_table(
     spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET, keep_order: bool = False
 ) -> DataFrame:
+    """The line-level analytical base table with point-in-time history."""
     clean = _clean(spark, data_dir)
     enriched = enrich.enrich_lines(clean, tables.customer_master(spark, data_dir))
     return history.base_table(enriched, clean, target_brand, keep_order=keep_order)
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct territories, channels and brands of the base table in order of first appearance."""
     return history.dimension_values(base_table(spark, data_dir, keep_order=True))
 
 
@@ -165,6 +190,7 @@ def slice_history_points(
     channel: str = "Supermercado",
     brand: str = history.DEFAULT_TARGET,
 ) -> DataFrame:
+    """History features and label of the base-table rows of one territory, channel and brand."""
     return history.slice_history_points(base_table(spark, data_dir), territory, channel, brand)
 
 
@@ -175,6 +201,7 @@ def slice_is_empty(
     channel: str | None = "Supermercado",
     brand: str | None = history.DEFAULT_TARGET,
 ) -> DataFrame:
+    """Whether a territory, channel and brand slice of the base table has rows."""
     return history.slice_is_empty(base_table(spark, data_dir), territory, channel, brand)
 
 
@@ -191,6 +218,7 @@ def scored_model_rows(
 
 
 def apply_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Point-in-time model rows with the prior-volume score and the class it gives at a threshold."""
     return scored_model_rows(spark, data_dir, threshold).select(
         "customer_id", "month", "territory", "channel", "score", "prediction"
     )
@@ -207,34 +235,42 @@ def monthly_predicted_rate(spark: SparkSession, data_dir: str, threshold: float
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Confusion counts of the thresholded prior-volume score."""
     return evaluate.confusion_counts(scored_model_rows(spark, data_dir, threshold))
 
 
 def classification_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Per-class precision, recall, F1 and support, accuracy and averages of the thresholded score."""
     return evaluate.classification_report(scored_model_rows(spark, data_dir, threshold))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive-class precision, recall and F1 of the score at eleven thresholds from 0 to 1."""
     return evaluate.threshold_sweep(scored_model_rows(spark, data_dir))
 
 
 def threshold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and classification reports of the score at 0.7, 0.8 and 0.9."""
     return evaluate.threshold_reports(scored_model_rows(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False- and true-positive rates of the score at every distinct score, from the origin."""
     return evaluate.roc_curve(scored_model_rows(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of the score."""
     return evaluate.roc_auc(scored_model_rows(spark, data_dir))
 
 
 def binary_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Accuracy and positive-class F1, recall and precision of the thresholded score."""
     return evaluate.binary_metrics(scored_model_rows(spark, data_dir, threshold))
 
 
 def hard_label_auc(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Area under the ROC curve of the predicted classes (balanced accuracy)."""
     return evaluate.hard_label_auc(scored_model_rows(spark, data_dir, threshold))
 
 
@@ -259,12 +295,14 @@ RUN_METRICS = ("accuracy", "f1", "recall", "precision", "auc")
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 0, test_pct: int = 20) -> DataFrame:
+    """Hash-based train/test assignment of every model-table row."""
     return features.with_split(model_table(spark, data_dir), seed, test_pct).select(
         "customer_id", "month", "territory", "channel", "is_test"
     )
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both history features of the model table scaled to [0, 1] over all rows."""
     rows = model_table(spark, data_dir)
     return features.fit_min_max(rows).transform(rows).select(
         *features.KEY_COLUMNS, "scaled_prior_discount", "scaled_prior_volume"
@@ -272,12 +310,14 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Territory and channel of each model-table row as indicator arrays over sorted levels."""
     rows = _checkpointed_model_table(spark, data_dir)
     pipeline = features.fit_feature_pipeline(rows)
     return features.one_hot_arrays(pipeline.transform(rows))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's feature vector per model-table row, slot names in the column metadata."""
     rows = _checkpointed_model_table(spark, data_dir)
     pipeline = features.fit_feature_pipeline(rows)
     return features.feature_arrays(pipeline.transform(rows), features.slot_names(pipeline))
@@ -317,6 +357,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named logistic coefficients ranked from largest to smallest."""
     _, fit = _logistic(spark, data_dir)
     return models.coefficient_ranking(models.logistic_coefficients(spark, fit))
 
@@ -327,6 +368,8 @@ def _logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the logistic model on the training split and report held-out
+    confusion counts, accuracy, class-1 precision, recall and F1, and AUC."""
     scored = _logistic_test_scores(spark, data_dir).withColumn("prediction", apply_threshold_col("score", 0.5))
     storage.ensure_checkpoint_dir(spark)
     scored = scored.checkpoint(eager=True)
@@ -340,6 +383,7 @@ def logistic_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def logistic_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision, recall and F1 of the logistic model at eleven thresholds."""
     return evaluate.threshold_sweep(_logistic_test_scores(spark, data_dir))
 
 
@@ -387,26 +431,31 @@ def boosted_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per boosting round of the saved boosted model: tree weight, depth and node count."""
     _, model = _boosted(spark, data_dir)
     return models.tree_summary(spark, model)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of the four inputs in the saved boosted model, scaled to 100 and ranked."""
     _, model = _boosted(spark, data_dir)
     return models.feature_importance(spark, model)
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 probability of every model-table row from the saved boosted model."""
     rows, model = _boosted(spark, data_dir)
     return models.score(model, rows).select(*features.KEY_COLUMNS, "probability")
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted class of every model-table row from the saved boosted model."""
     rows, model = _boosted(spark, data_dir)
     return models.score(model, rows).select(*features.KEY_COLUMNS, "prediction")
 
 
 def boosted_threshold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out confusion counts and reports of the boosted model at 0.7, 0.8 and 0.9."""
     rows, model = _boosted(spark, data_dir)
     scored = models.score(model, rows.where(F.col("is_test"))).withColumn("score", F.col("probability"))
     return evaluate.threshold_reports(scored)
@@ -475,18 +524,21 @@ INVOICE_NUMERIC = ("customer_id", "ym", "volume", "net_revenue", "discount")
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, type, non-null count and row count of every column of the raw tables."""
     return profile.column_info(tables.invoice_lines(spark, data_dir), "invoice_lines").unionByName(
         profile.column_info(tables.customer_master(spark, data_dir), "customer_master")
     )
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of the raw numeric columns."""
     return profile.describe_numeric(tables.invoice_lines(spark, data_dir), INVOICE_NUMERIC, "invoice_lines").unionByName(
         profile.describe_numeric(tables.customer_master(spark, data_dir), ["customer_id"], "customer_master")
     )
 
 
 def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and top values of text columns, moments and quartiles of numeric ones, of the model table."""
     rows = _checkpointed_model_table(spark, data_dir)
     return profile.describe_all(rows, ["territory", "channel"], ["prior_discount", "prior_volume", "label"])
 
@@ -501,26 +553,32 @@ def profiled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct, zero, negative, range, percentile and shape statistics per profiled column."""
     return profile.column_profile(profiled_lines(spark, data_dir))
 
 
 def value_frequencies(spark: SparkSession, data_dir: str, top: int = 10, extremes: int = 5) -> DataFrame:
+    """Most frequent values of every profiled column, and extreme values of numeric ones."""
     return profile.value_frequencies(profiled_lines(spark, data_dir), top=top, extremes=extremes)
 
 
 def histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Equal-width histogram of every numeric profiled column."""
     return profile.histograms(profiled_lines(spark, data_dir), bins=bins)
 
 
 def associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise association of the profiled columns (Pearson, Theil's U, correlation ratio)."""
     return profile.associations(profiled_lines(spark, data_dir))
 
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiled columns that are constant, unique, high-cardinality, missing, zero-heavy or skewed."""
     return profile.quality_alerts(profile.column_profile(profiled_lines(spark, data_dir)))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles and distinct counts of the numeric profiled columns."""
     return profile.approx_column_profile(profiled_lines(spark, data_dir))
 
 
@@ -538,6 +596,7 @@ def ingest_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every landed or pinned path against the manifest, written as a table."""
     audit = manifest.audit_landed_files(tables.landed_files(spark, data_dir), tables.file_manifest(spark, data_dir))
     path = storage.work_path(spark, "audit", storage.stable_key(data_dir))
     audit.write.mode("overwrite").parquet(path)
