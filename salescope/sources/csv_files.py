@@ -3,7 +3,8 @@
 Writes a folder of part files with a header row and no index column.  Quotes
 are doubled, surrounding spaces are kept and quoted fields may span lines, so
 text with commas, quotes, line breaks, padding or non-ASCII letters reads back
-unchanged with the declared schema.  Nulls are empty fields.
+unchanged with the declared schema.  Nulls are empty fields; empty text is
+written as a quoted empty field and reads back as empty text.
 """
 
 from __future__ import annotations
@@ -34,8 +35,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+# Read-side null marker: no exported field consists of this single control
+# character, so only unquoted empty fields read as null and a quoted empty
+# field stays empty text.
+_READ_NULL_MARKER = "\u0001"
+
+
 def read_base_table_csv(spark: SparkSession, path: str, schema: str = BASE_TABLE_SCHEMA) -> DataFrame:
     """Read an exported base table with its declared schema; the month is
     parsed from its ISO date text and its label rebuilt as ``YYYY-MM``."""
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    df = (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("nullValue", _READ_NULL_MARKER)
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
     return df.withColumn("month_label", F.coalesce(format_month("month"), F.col("month_label")))
