@@ -122,6 +122,9 @@ def test_boosted_outputs_agree(spark, sf0001):
     assert importance.importance.sum() == pytest.approx(100.0, abs=1e-6)
     held_out = jobs.boosted_model_training(spark, sf0001).first()
     assert held_out["tn"] + held_out["fp"] + held_out["fn"] + held_out["tp"] == held_out["test_rows"]
+    trees = jobs.train_boosted_trees(spark, sf0001).collect()
+    assert [r["tree"] for r in trees] == list(range(len(trees))) and trees
+    assert all(r["depth"] <= 5 and r["nodes"] >= 1 for r in trees)
     reports = jobs.boosted_threshold_reports(spark, sf0001).collect()
     recall = {r["threshold"]: r["recall"] for r in reports if r["row"] == "1"}
     assert recall[0.7] >= recall[0.8] >= recall[0.9]
