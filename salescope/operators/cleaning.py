@@ -73,8 +73,9 @@ def validate_sales_lines(invoice_lines: DataFrame) -> DataFrame:
 
     ``month_invalid`` when the month is missing or malformed, else
     ``customer_null`` when the customer key is missing.  Copies of a line_id
-    are identical, so any one of them stands for the line."""
-    lines = nan_to_null(invoice_lines).dropDuplicates(["line_id"])
+    are identical in every column, so ``distinct`` (a hash aggregate with
+    map-side partial aggregation) leaves one row per line."""
+    lines = nan_to_null(invoice_lines).distinct()
     month = valid_month("ym")
     reason = F.when(month.isNull(), F.lit("month_invalid")).when(
         F.col("customer_id").isNull(), F.lit("customer_null")
