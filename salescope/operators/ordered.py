@@ -53,6 +53,25 @@ def chunked_exclusive_sums(
     )
 
 
+def _range_index(cuts: str, x, max_cuts: int):
+    """Number of sorted, distinct cut points below ``x``, by a branchless
+    binary search over the array (``log2`` steps per row, not one per cut)."""
+    steps = []
+    step = 1
+    while step * 2 <= max(1, max_cuts):
+        step *= 2
+    while step >= 1:
+        steps.append(step)
+        step //= 2
+
+    def advance(acc, s):
+        cand = acc + s
+        hit = (cand <= F.size(cuts)) & (F.try_element_at(cuts, cand) < x)
+        return F.when(hit, cand).otherwise(acc)
+
+    return F.aggregate(F.array(*[F.lit(v) for v in steps]), F.lit(0), advance)
+
+
 def ranged_running_sums(
     df: DataFrame,
     order_col: str,
@@ -60,28 +79,38 @@ def ranged_running_sums(
     partition_cols: Sequence[str] = (),
     descending: bool = False,
     inclusive: bool = True,
-    buckets: int = 64,
+    buckets: int | None = None,
+    rows_per_range: int = 200_000,
+    max_ranges: int = 65_536,
 ) -> DataFrame:
     """Running sums of ``values`` in ``order_col`` order within each partition
     (or over the whole table when ``partition_cols`` is empty).
 
-    The order values are cut into about ``buckets`` ranges per partition using
-    approximate quantiles, so equal values share a range.  Each range is summed,
-    the range totals (at most ``buckets + 1`` per partition, a proven bound) are
+    The order values are cut into ranges per partition using approximate
+    quantiles, so equal values share a range.  Each range is summed, the range
+    totals (at most ``ranges + 1`` per partition, a proven bound) are
     prefix-summed and broadcast, and the final window runs inside one range.
-    ``order_col`` values must be distinct within a partition for a
-    deterministic ``ROWS`` frame; callers aggregate ties first.
+    Unless ``buckets`` fixes it, the number of ranges follows the largest
+    partition (about ``rows_per_range`` rows per range, between 64 and
+    ``max_ranges``), found with one small counting job.  ``order_col`` values
+    must be distinct within a partition for a deterministic ``ROWS`` frame;
+    callers aggregate ties first.
     """
     parts = list(partition_cols)
     work = df if parts else df.withColumn("_part", F.lit(0))
     part_key = parts if parts else ["_part"]
+    if buckets is None:
+        largest = work.groupBy(*part_key).count().agg(F.max("count")).first()[0] or 0
+        buckets = int(min(max_ranges, max(64, -(-largest // rows_per_range))))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = work.groupBy(*part_key).agg(
-        F.array_distinct(F.percentile_approx(F.col(order_col).cast("double"), probs, 10 * buckets)).alias("_cuts")
+        F.array_distinct(
+            F.percentile_approx(F.col(order_col).cast("double"), probs, max(10_000, 10 * buckets))
+        ).alias("_cuts")
     )
     x = F.col(order_col).cast("double")
     bucketed = work.join(F.broadcast(cuts), on=part_key, how="inner").withColumn(
-        "_bucket", F.size(F.filter("_cuts", lambda c: c < x))
+        "_bucket", _range_index("_cuts", x, buckets)
     ).drop("_cuts")
     if descending:
         bucket_order = F.col("_bucket").desc()
