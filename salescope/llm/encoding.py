@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Callable
+from types import ModuleType
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KNOWN_WORDS = 500_000
+T = TypeVar("T")
+KNOWN_WORDS = 400_000
 """Distinct words, about, that a worker remembers.  Frequent words come early,
 so the first ones are kept and later ones are encoded again when they recur."""
 
@@ -104,7 +108,19 @@ class WordTokenizer:
         return [self.plain(match[1], match[2]) if match else next(rest) for match in matches]
 
 
+def once_per_worker(name: str, make: Callable[[], T]) -> T:
+    """What ``make`` returns, made once in each Python worker.
+
+    A worker serves many tasks, but functions sent with a job are unpickled for
+    every task, and their modules with them.  What they should share is
+    therefore kept in a module of its own."""
+    kept = sys.modules.setdefault("salescope_worker", ModuleType("salescope_worker")).__dict__
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
 def load_word_encoder(tokenizer_file: str) -> WordEncoder:
     """An encoder over a ``tokenizers`` JSON file whose splitter drops white
     space, without special tokens added."""
-    return WordEncoder(WordTokenizer(tokenizer_file))
+    return once_per_worker(f"words of {tokenizer_file}", lambda: WordEncoder(WordTokenizer(tokenizer_file)))
