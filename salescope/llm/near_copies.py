@@ -37,6 +37,8 @@ PROBED = 16
 """Long lists that are probed at a time."""
 GROUP_SHINGLES = 200_000
 """Shingles, about, that one search task indexes at a time."""
+GROUP_QUERIES = 500
+"""Queries, about, that one search task answers."""
 FILTER_BITS = 1 << 27
 """Size of the bit filters that are sent to all tasks (16 MB each)."""
 
@@ -168,14 +170,17 @@ class InvertedLists:
 def search_groups(indexed: DataFrame, queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between queries and indexed sets of the same group.
 
-    ``indexed`` and ``queries`` are (group, name).  A group with many shingles
-    is cut into chunks, and its queries visit each."""
-    sized = indexed.join(sets.select("name", "size"), "name")
-    chunks = stored(
-        sized.groupBy("group").agg(F.ceil(F.sum("size") / GROUP_SHINGLES).cast("int").alias("chunks")), "search-chunks"
-    )
-    placed = indexed.join(chunks, "group").select("group", F.pmod(F.hash("name"), "chunks").alias("chunk"), "name", F.lit(False).alias("asks"))
-    visits = queries.join(chunks, "group").select("group", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "name", F.lit(True).alias("asks"))
+    ``indexed`` and ``queries`` are (group, name).  A large group is cut into
+    chunks of indexed shingles and turns of queries; every turn visits every
+    chunk in a task of its own."""
+    sized = indexed.join(sets.select("name", "size"), "name").groupBy("group").agg(F.ceil(F.sum("size") / GROUP_SHINGLES).cast("int").alias("chunks"))
+    asked = queries.groupBy("group").agg(F.ceil(F.count("*") / GROUP_QUERIES).cast("int").alias("turns"))
+    cuts = stored(sized.join(asked, "group"), "search-cuts")
+
+    def place(rows: DataFrame, own: str, visited: str, asks: bool) -> DataFrame:
+        there = F.explode(F.sequence(F.lit(0), F.col(f"{visited}s") - 1)).alias(visited)
+        placed = rows.join(cuts, "group").select("group", F.pmod(F.hash("name"), f"{own}s").alias(own), there, "name", F.lit(asks).alias("asks"))
+        return placed.select("group", "chunk", "turn", "name", "asks")
 
     def search(table: pa.Table) -> pa.Table:
         names = table["name"].to_numpy()
@@ -189,8 +194,8 @@ def search_groups(indexed: DataFrame, queries: DataFrame, sets: DataFrame, perce
                 links += [(int(names[query]), int(names[held[i]])) for i in lists.search(members[query], percent)]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    rows = placed.unionAll(visits).join(sets.select("name", "shingles"), "name")
-    return rows.groupBy("group", "chunk").applyInArrow(search, "a long, b long").where("a != b")
+    rows = place(indexed, "chunk", "turn", False).unionAll(place(queries, "turn", "chunk", True)).join(sets.select("name", "shingles"), "name")
+    return rows.groupBy("group", "chunk", "turn").applyInArrow(search, "a long, b long").where("a != b")
 
 
 def candidate_parts(named: DataFrame) -> DataFrame:
