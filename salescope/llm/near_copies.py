@@ -7,7 +7,9 @@ shingles reaches a threshold.  The search has three steps.
    differ in, so linked sets have an equal part.  Hashes of parts that occur
    once are dropped; what remains joins candidates, and no frequent shingle
    alone does.
-2. The smallest set of every shared part searches the others.
+   Linked sets share several such parts, so sets with fewer are left out.
+2. Each set is searched by one other: of the sets that come first in one of
+   its parts, the one that does so most often.
 3. Where candidates are then still in several groups, those outside the
    largest group search all of them.
 
@@ -35,10 +37,13 @@ from salescope.llm.words import mix, slices, text_bytes, window_hashes, word_bou
 
 PROBED = 16
 """Long lists that are probed at a time."""
-GROUP_SHINGLES = 200_000
+GROUP_SHINGLES = 500_000
 """Shingles, about, that one search task indexes at a time."""
 GROUP_QUERIES = 500
 """Queries, about, that one search task answers."""
+PRUNINGS = 2
+"""Times that sets with too few common parts are taken out, which leaves
+others with fewer."""
 FILTER_BITS = 1 << 27
 """Size of the bit filters that are sent to all tasks (16 MB each)."""
 
@@ -60,19 +65,29 @@ class Parts:
             self.ends.append(max(end + 1, int(end * (100 / self.percent) ** 2)))
         return int(np.searchsorted(self.ends, size))
 
+    def differing(self, size: int, end: int) -> int:
+        """Most shingles that a set of ``size`` has not in common with a linked
+        set of at most ``end``."""
+        other = min(100 * size // self.percent, end)
+        return (size + other) * (100 - self.percent) // (100 + self.percent)
+
     def counts(self, band: int) -> tuple[int, int]:
-        """Parts of a band, and empty parts that a set may have without telling of them."""
-        self.band(self.ends[-1] + 1 if band >= len(self.ends) else 1)
+        """Parts of a band, and how many told parts two linked sets share at least."""
+        while len(self.ends) <= band:
+            self.band(self.ends[-1] + 1)
         end = self.ends[band]
-        differing = 2 * end * (100 - self.percent) // (100 + self.percent)
-        filled = (self.ends[band - 1] + 1 if band else end) / (differing + 1)
-        spare = math.ceil(2 * (differing + 1) * math.exp(-filled)) + 1
-        return differing + 1 + spare, spare
+        shared = 1 + self.differing(end, end) // 8
+        parts = self.differing(end, end) + shared
+        empty = parts * math.exp(-end / parts)
+        return parts + math.ceil(empty + 4 * math.sqrt(empty)) + 1, shared
 
     def hashes(self, shingles: np.ndarray) -> np.ndarray:
-        """One hash for every part of a set.  Of two linked sets' parts, at
-        least one more than ``spare`` are equal.  If that many are empty in
-        both, both sets tell of their empty parts as well."""
+        """One hash for every told part of a set; the lowest byte is the band's.
+
+        Sets tell of all parts that are not empty.  A set with so many empty
+        ones that it could have too few told parts in common with a linked set
+        tells of these as well; if only one of two linked sets does, they have
+        enough of the others."""
         size = len(shingles)
         if size < self.smallest:
             return np.zeros(0, np.uint64)
@@ -80,13 +95,15 @@ class Parts:
         bands = [band] if 100 * size // self.percent <= self.ends[band] else [band, band + 1]
         scrambled = mix(shingles + np.uint64(1))
         for band in bands:
-            parts, spare = self.counts(band)
+            parts, shared = self.counts(band)
             place = (scrambled % np.uint64(parts)).astype(np.int64)
             sums = np.zeros(parts, np.uint64)
             np.add.at(sums, place, shingles)
             filled = np.bincount(place, minlength=parts) > 0
             names = mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-            found.append(names if parts - filled.sum() > spare else names[filled])
+            names = (names & ~np.uint64(255)) | np.uint64(min(band, 255))
+            told = int(filled.sum()) - self.differing(size, self.ends[band])
+            found.append(names[filled] if told >= shared else names)
         return np.concatenate(found)
 
 
@@ -198,8 +215,9 @@ def search_groups(indexed: DataFrame, queries: DataFrame, sets: DataFrame, perce
     return rows.groupBy("group", "chunk", "turn").applyInArrow(search, "a long, b long").where("a != b")
 
 
-def candidate_parts(named: DataFrame) -> DataFrame:
-    """(part, name) of all parts that more than one set has.
+def candidate_parts(named: DataFrame, percent: int) -> DataFrame:
+    """(part, name) of the parts by which sets may be linked: those that more
+    than one set has, and of these only sets with enough in one band.
 
     A first count looks at 32 bits of each hash only, which is a third of the
     bytes to shuffle; a bit filter of the repeated ones lets few others pass."""
@@ -216,7 +234,16 @@ def candidate_parts(named: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(values[kept]), pa.array(names[kept])], names=["part", "name"])
 
     few = named.where("name is not null").select("name", "parts").mapInArrow(keep, "part long, name long")
-    return stored(few.distinct(), "candidate-parts")
+    shared = stored(few.distinct(), "candidate-parts")
+    dealt = Parts(percent)
+    enough = F.array(*[F.lit(min(dealt.counts(band)[1], 2**31 - 1)) for band in range(255)])
+    for _ in range(PRUNINGS):
+        common = shared.groupBy("part").agg(F.min("name").alias("first"), F.max("name").alias("last")).where("first < last").select("part")
+        common = stored(shared.join(common, "part").withColumn("band", (F.col("part").bitwiseAND(255)).cast("int")), "common-parts")
+        # The last band number stands for all larger sets, whose parts are not counted.
+        able = common.groupBy("name", "band").agg(F.count("*").alias("n")).where((F.col("band") == 255) | (F.col("n") >= F.get(enough, F.col("band"))))
+        shared = stored(common.join(able.select("name", "band"), ["name", "band"]).select("part", "name"), "candidate-parts")
+    return shared
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -243,12 +270,13 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "name", "parts"])
 
     named = stored(picked.mapInArrow(describe, "id long, n_shingles long, name long, parts array<long>"), "shingle-sets")
-    shared = candidate_parts(named)
+    shared = candidate_parts(named, percent)
     first = shared.groupBy("part").agg(F.min("name").alias("group"), F.max("name").alias("last")).where("group < last")
     first = stored(first.select("part", "group"), "shared-parts")
-    near = stored(shared.join(first, "part").where("name != group").select("group", "name").distinct(), "candidates")
+    near = stored(shared.join(first, "part").where("name != group").groupBy("group", "name").agg(F.count("*").alias("parts")), "candidates")
     sets = stored(candidate_sets(picked, named, near, words), "candidate-sets")
-    links = stored(search_groups(near, near.select("group", F.col("group").alias("name")).distinct(), sets, percent), "links")
+    best = near.groupBy("name").agg(F.max(F.struct("parts", "group"))["group"].alias("group")).select("group", "name")
+    links = stored(search_groups(best, best.select("group", F.col("group").alias("name")).distinct(), sets, percent), "links")
     more = remaining_links(near, links, sets, percent)
     groups = components(links.unionAll(more)).withColumnRenamed("node", "name")
     found = named.groupBy("name").agg(F.min("id").alias("first_id")).where("name is not null").join(groups, "name", "left")
