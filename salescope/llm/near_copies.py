@@ -184,8 +184,28 @@ class InvertedLists:
         return places[overlap >= wanted]
 
 
+def spanning(links: Iterator[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
+    """Links that connect the same names as those given, one fewer than each
+    connected group has names."""
+    roots: dict[int, int] = {}
+
+    def root(name: int) -> int:
+        roots.setdefault(name, name)
+        while roots[name] != name:
+            roots[name] = name = roots[roots[name]]
+        return name
+
+    for name, others in links:
+        own = root(name)
+        for other in others.tolist():
+            if (far := root(other)) != own:
+                roots[far] = own
+    return [(name, root(name)) for name in list(roots) if root(name) != name]
+
+
 def search_groups(indexed: DataFrame, queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between queries and indexed sets of the same group.
+    """Links (a, b) that connect queries with the indexed sets they are linked
+    with, group by group.
 
     ``indexed`` and ``queries`` are (group, name).  A large group is cut into
     chunks of indexed shingles and turns of queries; every turn visits every
@@ -207,12 +227,12 @@ def search_groups(indexed: DataFrame, queries: DataFrame, sets: DataFrame, perce
         links: list[tuple[int, int]] = []
         if len(held):
             lists = InvertedLists([members[i] for i in held])
-            for query in np.flatnonzero(asks):
-                links += [(int(names[query]), int(names[held[i]])) for i in lists.search(members[query], percent)]
+            asked = np.flatnonzero(asks)
+            links = spanning((int(names[i]), names[held[lists.search(members[i], percent)]]) for i in asked)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     rows = place(indexed, "chunk", "turn", False).unionAll(place(queries, "turn", "chunk", True)).join(sets.select("name", "shingles"), "name")
-    return rows.groupBy("group", "chunk", "turn").applyInArrow(search, "a long, b long").where("a != b")
+    return rows.groupBy("group", "chunk", "turn").applyInArrow(search, "a long, b long")
 
 
 def candidate_parts(named: DataFrame, percent: int) -> DataFrame:
