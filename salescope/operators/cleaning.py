@@ -40,6 +40,15 @@ def clean_lines(invoice_lines: DataFrame, with_copies: bool = False) -> DataFram
     return grouped.select(*cols)
 
 
+def distinct_lines(invoice_lines: DataFrame) -> DataFrame:
+    """The clean lines without their landing identity.
+
+    For jobs that need business values only: the scan reads no landing column,
+    and ``distinct`` is a hash aggregate where keeping the first copy needs a
+    sort."""
+    return nan_to_null(invoice_lines.select(*BUSINESS_COLUMNS)).distinct()
+
+
 def dedupe_sales_lines(invoice_lines: DataFrame) -> DataFrame:
     """Clean lines with their landing identity and copy count."""
     return clean_lines(invoice_lines, with_copies=True)

@@ -25,6 +25,7 @@ KPI_COLUMNS = (
     "volume_mean",
     "volume_sum",
 )
+from salescope.operators.cleaning import dedupe_customers
 
 
 def with_ratio_and_bands(lines: DataFrame) -> DataFrame:
@@ -58,9 +59,13 @@ def kpi_partials(enriched: DataFrame) -> DataFrame:
     The grain keeps distinct customers countable after merging, and a
     dominant customer collapses to one row per map task before any shuffle.
     Unmatched lines and null territory or channel drop out."""
-    rows = enriched.where(
-        F.col("matched") & F.col("territory").isNotNull() & F.col("channel").isNotNull()
-    ).withColumn("ratio", discount_ratio("discount", "net_revenue"))
+    rows = enriched.where(F.col("matched") & F.col("territory").isNotNull() & F.col("channel").isNotNull())
+    return customer_totals(rows, "territory", "channel", "customer_id")
+
+
+def customer_totals(lines: DataFrame, *keys: str) -> DataFrame:
+    """Extremes, sums and counts of ratio, revenue and volume per key."""
+    rows = lines.withColumn("ratio", discount_ratio("discount", "net_revenue"))
     aggs = []
     for name, col in (("ratio", "ratio"), ("revenue", "net_revenue"), ("volume", "volume")):
         aggs += [
@@ -69,7 +74,7 @@ def kpi_partials(enriched: DataFrame) -> DataFrame:
             F.sum(col).alias(f"{name}_total"),
             F.count(col).alias(f"{name}_n"),
         ]
-    return rows.groupBy("territory", "channel", "customer_id").agg(*aggs)
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def kpis_from_partials(partials: DataFrame) -> DataFrame:
@@ -88,10 +93,16 @@ def kpis_from_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("territory", "channel").agg(*aggs).select(*KPI_COLUMNS)
 
 
-def territory_channel_kpis(enriched: DataFrame) -> DataFrame:
+def territory_channel_kpis(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct customers and discount, revenue and volume statistics per
-    territory and channel, in two aggregation levels."""
-    return kpis_from_partials(kpi_partials(enriched))
+    territory and channel.
+
+    Lines are summed up per customer before they meet the customer sheet, so
+    the join sees one row per customer however many lines a key account has.
+    A customer with several sheet rows counts once for each."""
+    totals = customer_totals(lines.where(F.col("customer_id").isNotNull()), "customer_id")
+    placed = dedupe_customers(customers).where(F.col("territory").isNotNull() & F.col("channel").isNotNull())
+    return kpis_from_partials(totals.join(placed.select("customer_id", "territory", "channel"), "customer_id"))
 
 
 def approx_distinct_customers(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -153,13 +164,19 @@ def segment_share(enriched: DataFrame) -> DataFrame:
     )
 
 
-def customer_month_lines(enriched: DataFrame) -> DataFrame:
-    """Brand-bearing lines per customer and month as stored (grain check)."""
-    return (
-        enriched.where(F.col("customer_id").isNotNull() & F.col("ym").isNotNull())
+def customer_month_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Brand-bearing enriched lines per customer and month as stored (grain check).
+
+    Lines are counted first; a customer with several sheet rows then has each
+    of them once per row, as the join to the sheet would repeat them."""
+    counted = (
+        lines.where(F.col("customer_id").isNotNull() & F.col("ym").isNotNull())
         .groupBy("customer_id", "ym")
-        .agg(F.count("brand").cast("bigint").alias("brand_lines"))
+        .agg(F.count("brand").alias("counted"))
     )
+    repeats = dedupe_customers(customers).groupBy("customer_id").agg(F.count(F.lit(1)).alias("repeats"))
+    lines_joined = F.col("counted") * F.coalesce("repeats", F.lit(1))
+    return counted.join(repeats, "customer_id", "left").select("customer_id", "ym", lines_joined.cast("bigint").alias("brand_lines"))
 
 
 def brand_month_trend(enriched: DataFrame) -> DataFrame:

@@ -25,6 +25,14 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(tables.invoice_lines(spark, data_dir))
 
 
+def _values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.distinct_lines(tables.invoice_lines(spark, data_dir))
+
+
+def _enriched_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.enrich_lines(_values(spark, data_dir), tables.customer_master(spark, data_dir))
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_lines(_clean(spark, data_dir), tables.customer_master(spark, data_dir))
 
@@ -62,12 +70,12 @@ def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers listed with differing rows, and how many clean lines the join would repeat."""
-    return enrich.customer_key_conflicts(_clean(spark, data_dir), tables.customer_master(spark, data_dir))
+    return enrich.customer_key_conflicts(_values(spark, data_dir), tables.customer_master(spark, data_dir))
 
 
 def unmatched_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines without a customer: null keys and codes missing from the sheet."""
-    return enrich.unmatched_sales_lines(_clean(spark, data_dir), tables.customer_master(spark, data_dir))
+    return enrich.unmatched_sales_lines(_values(spark, data_dir), tables.customer_master(spark, data_dir))
 
 
 # --- reports ------------------------------------------------------------------
@@ -75,32 +83,32 @@ def unmatched_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def territory_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers and discount-ratio, revenue and volume statistics per territory and channel."""
-    return reports.territory_channel_kpis(_enriched(spark, data_dir))
+    return reports.territory_channel_kpis(_values(spark, data_dir), tables.customer_master(spark, data_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct customers per territory and channel, with exact line counts."""
-    return reports.approx_distinct_customers(_enriched(spark, data_dir))
+    return reports.approx_distinct_customers(_enriched_values(spark, data_dir))
 
 
 def brand_unit_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, volume and revenue per unit of volume per brand as stored."""
-    return reports.brand_unit_revenue(_enriched(spark, data_dir))
+    return reports.brand_unit_revenue(_enriched_values(spark, data_dir))
 
 
 def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per brand as a percent of all enriched lines, with unit revenue, ranked by ascending share."""
-    return reports.brand_share(_enriched(spark, data_dir))
+    return reports.brand_share(_enriched_values(spark, data_dir))
 
 
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per product segment as a percent of all enriched lines, ranked by ascending share."""
-    return reports.segment_share(_enriched(spark, data_dir))
+    return reports.segment_share(_enriched_values(spark, data_dir))
 
 
 def customer_month_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand-bearing enriched lines per customer and stored month (grain check)."""
-    return reports.customer_month_lines(_enriched(spark, data_dir))
+    return reports.customer_month_lines(_values(spark, data_dir), tables.customer_master(spark, data_dir))
 
 
 def revenue_volume_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +118,7 @@ def revenue_volume_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, volume, revenue and buying customers per brand and valid month."""
-    return reports.brand_month_trend(_enriched(spark, data_dir))
+    return reports.brand_month_trend(_enriched_values(spark, data_dir))
 
 
 # --- feed monitoring --------------------------------------------------------------
@@ -158,7 +166,7 @@ def model_table_point_in_time(
 ) -> DataFrame:
     """The model table with history from strictly earlier months only."""
     return history.model_table(
-        _clean(spark, data_dir), tables.customer_master(spark, data_dir), target_brand, history="point_in_time"
+        _values(spark, data_dir), tables.customer_master(spark, data_dir), target_brand, history="point_in_time"
     )
 
 
@@ -332,7 +340,7 @@ def _checkpointed_model_table(
     CPU-bound fits, and adaptive execution would otherwise pack a small table
     into very few partitions."""
     rows = history.model_table(
-        _clean(spark, data_dir), tables.customer_master(spark, data_dir), target_brand, history=history_kind
+        _values(spark, data_dir), tables.customer_master(spark, data_dir), target_brand, history=history_kind
     )
     storage.ensure_checkpoint_dir(spark)
     return rows.repartition(spark.sparkContext.defaultParallelism).checkpoint(eager=True)
@@ -391,7 +399,8 @@ def logistic_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _boosted_model_path(spark: SparkSession, data_dir: str, settings: models.BoostedSettings) -> str:
-    return storage.work_path(spark, "models", "boosted", storage.stable_key(data_dir, settings))
+    data = storage.data_key(spark, f"{data_dir}/invoice_lines.parquet", f"{data_dir}/customer_master.parquet")
+    return storage.work_path(spark, "models", "boosted", storage.stable_key(data_dir, data, settings))
 
 
 def _boosted(
@@ -399,7 +408,7 @@ def _boosted(
 ):
     """The model table with its split, and the saved boosted pipeline.  With
     ``refit`` the model is fitted and saved again; otherwise the model saved
-    for this data folder is reloaded (fitted and saved on first use)."""
+    for these very files is reloaded (fitted and saved on first use)."""
     rows = features.with_split(_checkpointed_model_table(spark, data_dir))
 
     def fit():
@@ -464,7 +473,8 @@ def boosted_threshold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all model-table rows with the model in memory, save it to a fresh
     folder, reload it, score again and count differences."""
-    rows, model = _boosted(spark, data_dir)
+    rows = features.with_split(_checkpointed_model_table(spark, data_dir))
+    model = models.fit_boosted(rows.where(~F.col("is_test")), features.fit_min_max(rows), models.BoostedSettings())
     path = storage.run_path(spark, "models", "round_trip")
     model_io.save_model(model, path)
     reloaded = model_io.load_model(path)
@@ -546,7 +556,7 @@ def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def profiled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched clean lines with ratio and bands, written once to the shared
     checkpoint folder because every profile reads them several times."""
-    clean = reports.with_ratio_and_bands(_clean(spark, data_dir))
+    clean = reports.with_ratio_and_bands(_values(spark, data_dir))
     enriched = enrich.enrich_lines(clean, tables.customer_master(spark, data_dir))
     storage.ensure_checkpoint_dir(spark)
     return profile.profiled_table(enriched).checkpoint(eager=True)

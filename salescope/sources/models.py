@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 
 
 def save_model(model: PipelineModel, path: str) -> str:
     """Save a fitted pipeline (preprocessing included) to a folder."""
     model.write().overwrite().save(path)
+    mark_saved(path)
     return path
 
 
@@ -17,12 +19,26 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def is_saved(path: str) -> bool:
+    """Whether a pipeline was saved at ``path`` to the end.  Storage errors
+    other than a missing folder are raised."""
+    spark = SparkSession.getActiveSession()
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/stages")
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}-saved"))
+
+
+def mark_saved(path: str) -> None:
+    """Leave a mark beside a pipeline that is completely written."""
+    spark = SparkSession.getActiveSession()
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}-saved")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True).close()
+
+
 def load_or_fit(path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
-    """Reload the pipeline saved at ``path``; when none is there (or an
+    """Reload the pipeline saved at ``path``; only when none is there (or an
     earlier save did not finish), fit one, save it, and reload it so callers
     always score with the saved artefact."""
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not is_saved(path):
         save_model(fit(), path)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)

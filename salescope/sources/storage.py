@@ -12,22 +12,22 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints.
+    """The shared folder the session names for checkpoints, the same in every
+    session that names it.
 
     A single-machine (``local``) session without one gets a fresh private
     folder; a cluster session must name its shared folder."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
     named = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and named:
-        sc.setCheckpointDir(named)
-        root = sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="salescope-"))
-        root = sc.getCheckpointDir()
+    if not sc.getCheckpointDir() and (named or sc.master.startswith("local")):
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="salescope-"))
+    # Spark checkpoints to a folder of its own per session, inside the named one.
+    session_dir = sc.getCheckpointDir()
+    root = named or (session_dir and session_dir.rstrip("/").rpartition("/")[0])
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; salescope writes its tables, models "
@@ -51,6 +51,14 @@ def run_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def data_key(spark: SparkSession, *paths: str) -> str:
+    """A short key of what lies at the paths: it changes with any file's name,
+    size or time.  Only the listing is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    marks = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("mark"))
+    return stable_key(*marks.agg(F.count("*"), F.sum("mark")).first())
+
+
 def stable_key(*values: object) -> str:
     """A short deterministic key for naming artefacts derived from inputs."""
     text = "|".join(str(v) for v in values)

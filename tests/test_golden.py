@@ -62,8 +62,8 @@ def test_ratio_and_bands(tables):
 
 
 def test_territory_channel_kpis(tables):
-    _, _, _, enriched = tables
-    rows = {(r["territory"], r["channel"]): r for r in reports.territory_channel_kpis(enriched).collect()}
+    lines, customers, _, _ = tables
+    rows = {(r["territory"], r["channel"]): r for r in reports.territory_channel_kpis(cleaning.distinct_lines(lines), customers).collect()}
     assert set(rows) == {("North", "Shop"), ("South", "Bar")}
     north = rows[("North", "Shop")]
     assert north["customers"] == 1

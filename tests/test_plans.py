@@ -83,3 +83,9 @@ def test_command_line_lists_every_job():
     for expected in ("territory_channel_kpis", "roc_curve", "ingest_sales_workbooks", "boosted_model_training"):
         assert expected in names
     assert not any(name.startswith("_") for name in names)
+
+
+@pytest.mark.parametrize("name", ["territory_channel_kpis", "brand_share", "model_table_point_in_time", "customer_month_lines"])
+def test_business_jobs_read_no_landing_columns(spark, sf0001, name):
+    scans = [line for line in _full_plan(spark, getattr(jobs, name)(spark, sf0001)).splitlines() if "invoice_lines.parquet" in line]
+    assert scans and not any("source_file" in line[line.index("ReadSchema"):] for line in scans)

@@ -61,10 +61,8 @@ def test_dedupe_is_idempotent_and_counts_every_row(spark, rows):
 @given(st.lists(line, min_size=1, max_size=25))
 def test_kpis_survive_repartitioning(spark, rows):
     df = lines_df(spark, rows)
-    a = reports.territory_channel_kpis(enrich.enrich_lines(cleaning.clean_lines(df), customers_df(spark)))
-    b = reports.territory_channel_kpis(
-        enrich.enrich_lines(cleaning.clean_lines(df.repartition(5)), customers_df(spark).repartition(3))
-    )
+    a = reports.territory_channel_kpis(cleaning.distinct_lines(df), customers_df(spark))
+    b = reports.territory_channel_kpis(cleaning.distinct_lines(df.repartition(5)), customers_df(spark).repartition(3))
     assert as_set(a) == as_set(b)
 
 
