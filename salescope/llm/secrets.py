@@ -26,27 +26,30 @@ TRAINING_DOCUMENTS = 2000
 """Documents, about, whose words train the model of ordinary strings."""
 MARGIN = 12.0
 """Natural-log likelihood ratio from which a token counts as random."""
+PRIOR = 20.0
+"""Pairs' worth of trust in the frequency of single characters."""
 CODES = 128
 
 
 def labelled_strings(docs: DataFrame, sample_rows: int = TRAINING_DOCUMENTS, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Training strings (value, is_random) from about ``sample_rows``
-    documents: their words of letters, and digests of their ids written in
-    the alphabets that keys use."""
+    documents: their words of letters, as they are and in capitals, and digests
+    of their ids written in the alphabets that keys use."""
     share = min(1.0, sample_rows / max(docs.count(), 1))
     sample = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text).alias("text")).sample(fraction=share, seed=11)
     digest = F.sha2(F.coalesce("id", F.lit("")), 256)
     random = F.array(F.base64(F.unhex(digest)), F.substring(digest, 1, 40), F.upper(F.substring(F.base64(F.unhex(digest)), 1, 20)))
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[A-Za-z_-]{2,}"), F.lit(0))
     return sample.select(F.explode(random).alias("value"), F.lit(True).alias("is_random")).unionAll(
-        sample.select(F.explode(words).alias("value"), F.lit(False).alias("is_random"))
+        sample.select(F.explode(F.concat(words, F.transform(words, F.upper))).alias("value"), F.lit(False).alias("is_random"))
     )
 
 
 def train_markov(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio of every pair of ASCII characters, random over
     ordinary, at place ``128 * first + second``.  Pairs are counted in Spark;
-    at most 2 * 128 * 128 counts come back.  Every count starts at a half."""
+    at most 2 * 128 * 128 counts come back.  Pairs whose first character is
+    rare lean on how frequent the second one is by itself."""
     value = F.col("value")
     pairs = F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: value.substr(i, F.lit(2)))
     counts = (
@@ -57,14 +60,17 @@ def train_markov(strings: DataFrame) -> list[float]:
         .where(f"first < {CODES} and second < {CODES}")
         .collect()
     )
-    alphabet = {c for c in range(CODES) if chr(c).isalnum() or chr(c) in "+/_-="}
+    alphabet = [c for c in range(CODES) if chr(c).isalnum() or chr(c) in "+/_-="]
     seen = {(r["is_random"], r["first"], r["second"]): r["count"] for r in counts}
+    models = []
+    for kind in (True, False):
+        single = {b: 0.5 + sum(seen.get((kind, a, b), 0) for a in alphabet) for b in alphabet}
+        total = sum(single.values())
+        after = {a: sum(seen.get((kind, a, b), 0) for b in alphabet) for a in alphabet}
+        models.append({(a, b): (seen.get((kind, a, b), 0) + PRIOR * single[b] / total) / (after[a] + PRIOR) for a in alphabet for b in alphabet})
     table = [0.0] * (CODES * CODES)
-    for a in alphabet:
-        totals = [sum(seen.get((kind, a, b), 0) + 0.5 for b in alphabet) for kind in (True, False)]
-        for b in alphabet:
-            chances = [(seen.get((kind, a, b), 0) + 0.5) / total for kind, total in zip((True, False), totals)]
-            table[CODES * a + b] = math.log(chances[0] / chances[1])
+    for a, b in models[0]:
+        table[CODES * a + b] = math.log(models[0][a, b] / models[1][a, b])
     return table
 
 
