@@ -9,7 +9,7 @@ table, so the iterations never recompute the history features.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import StorageLevel
@@ -195,7 +195,8 @@ def coefficient_ranking(coefficients: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BoostedSettings:
-    """Boosted-tree settings; ``None`` leaves MLlib's default in place."""
+    """Boosted-tree settings; ``None`` leaves MLlib's default in place, and
+    for ``early_stopping_rounds`` fits all iterations."""
 
     iterations: int | None = 10
     depth: int | None = 5
@@ -215,7 +216,12 @@ class BoostedSettings:
 def fit_boosted(train: DataFrame, scaler, settings: BoostedSettings = BoostedSettings()) -> PipelineModel:
     """Boosted trees on the scaled history features with territory and channel
     as categorical inputs (indexed levels carry nominal metadata, so the trees
-    split on sets of levels rather than on an order)."""
+    split on sets of levels rather than on an order).
+
+    With ``early_stopping_rounds`` set, only the rounds that lower the loss on
+    validation rows are kept; see ``fit_stopping_early``."""
+    if settings.early_stopping_rounds is not None:
+        return fit_stopping_early(train, scaler, settings).model
     indexer = feat.category_indexer()
     assembler = VectorAssembler(
         inputCols=[f"scaled_{c}" for c in feat.HISTORY_FEATURES] + [f"{c}_index" for c in feat.CATEGORY_FEATURES],
@@ -234,6 +240,60 @@ def fit_boosted(train: DataFrame, scaler, settings: BoostedSettings = BoostedSet
     return Pipeline(stages=[scaler, indexer, assembler, gbt]).fit(train)
 
 
+@dataclass(frozen=True)
+class StoppedFit:
+    """Boosted trees cut at their best round, with the mean log-loss over the
+    fitting and the validation rows after every round fitted."""
+
+    model: PipelineModel
+    train_losses: list[float]
+    validation_losses: list[float]
+    best: int
+
+
+def best_round(losses: list[float], patience: int) -> tuple[int, int]:
+    """The round with the lowest loss, the earliest on ties, and the round at
+    which fitting ends: ``patience`` rounds after the last improvement."""
+    best = 1
+    for n, loss in enumerate(losses, 1):
+        if loss < losses[best - 1]:
+            best = n
+        if n - best >= patience:
+            return best, n
+    return best, len(losses)
+
+
+def fit_stopping_early(train: DataFrame, scaler, settings: BoostedSettings) -> StoppedFit:
+    """Fit boosted trees on about 80% of the customer-months in ``train`` and
+    keep the rounds up to the lowest loss on the others.
+
+    MLlib stops by the size of an improvement, not by rounds without one, so
+    all iterations are fitted, judged in one pass, and the best number of them
+    fitted again from the same seed."""
+    split = feat.with_split(train, seed=1)
+    fitting, validation = split.where(~F.col("is_test")), split.where(F.col("is_test"))
+    if validation.isEmpty():
+        raise ValueError("early stopping needs validation rows; the training table is too small to spare any")
+    every = replace(settings, early_stopping_rounds=None)
+    model = fit_boosted(fitting, scaler, every)
+    prepare, trees = PipelineModel(stages=model.stages[:-1]), model.stages[-1]
+    # MLlib's loss is twice the mean of -ln(p).
+    train_losses, validation_losses = (
+        [loss / 2 for loss in trees.evaluateEachIteration(prepare.transform(rows))] for rows in (fitting, validation)
+    )
+    best, last = best_round(validation_losses, settings.early_stopping_rounds)
+    if best < len(validation_losses):
+        model = fit_boosted(fitting, scaler, replace(every, iterations=best))
+    return StoppedFit(model, train_losses[:last], validation_losses[:last], best)
+
+
+def boosting_rounds(spark: SparkSession, fit: StoppedFit) -> DataFrame:
+    """One row per round fitted: its losses, and whether the model keeps it."""
+    losses = zip(fit.train_losses, fit.validation_losses)
+    rows = [(n, a, b, n <= fit.best) for n, (a, b) in enumerate(losses, 1)]
+    return spark.createDataFrame(rows, "round int, train_loss double, validation_loss double, kept boolean")
+
+
 def scoring_stages(model: PipelineModel) -> PipelineModel:
     """The model without its scaler, for rows scaled some other way."""
     return PipelineModel(stages=model.stages[1:])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.bands import discount_band, revenue_band, volume_band
@@ -53,6 +53,68 @@ def revenue_volume_points(enriched: DataFrame) -> DataFrame:
     )
 
 
+def grid_bin(value: str, width: float) -> Column:
+    """Number of the grid cell of ``width`` that a value falls in.  All values
+    below 0 share cell -1, and all from 100 widths on share cell 100."""
+    return F.floor(F.greatest(F.least(F.col(value) / F.lit(float(width)), F.lit(100.0)), F.lit(-1.0))).cast("int")
+
+
+def revenue_volume_grid(lines: DataFrame, customers: DataFrame, volume_width: float = 1, revenue_width: float = 100_000) -> DataFrame:
+    """Points of the revenue-versus-volume scatter per grid cell and discount
+    band, so that the chart stays drawable for any number of lines.
+
+    Lines are counted before they meet the customer sheet; those of a customer
+    with several sheet rows then count once per row, as in the scatter itself."""
+    cells = ["discount_band", "volume_bin", "revenue_bin"]
+    counted = (
+        lines.where(F.col("volume").isNotNull() & F.col("net_revenue").isNotNull())
+        .select(
+            "customer_id",
+            discount_band(discount_ratio("discount", "net_revenue")).alias("discount_band"),
+            grid_bin("volume", volume_width).alias("volume_bin"),
+            grid_bin("net_revenue", revenue_width).alias("revenue_bin"),
+        )
+        .groupBy("customer_id", *cells)
+        .agg(F.count(F.lit(1)).alias("counted"))
+    )
+    repeats = dedupe_customers(customers).groupBy("customer_id").agg(F.count(F.lit(1)).alias("repeats"))
+    points = F.sum(F.col("counted") * F.coalesce("repeats", F.lit(1)))
+    return counted.join(repeats, "customer_id", "left").groupBy(*cells).agg(points.cast("bigint").alias("points"))
+
+
+def sales_cube(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines, customers, volume, revenue, price and discount by month, segment
+    and territory, with every subtotal; a null key means all of its values.
+
+    Lines without a customer on the sheet, valid month, segment or territory
+    drop out.  The rest are summed up per customer before the join, so neither
+    it nor the subtotals handle single lines."""
+    totals = (
+        lines.withColumn("month", valid_month("ym"))
+        .where(F.col("customer_id").isNotNull() & F.col("month").isNotNull() & F.col("segment").isNotNull())
+        .groupBy("customer_id", "month", "segment")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("volume").alias("volume"),
+            F.sum("net_revenue").alias("revenue"),
+            F.sum(F.abs("discount")).alias("discount"),
+        )
+    )
+    placed = dedupe_customers(customers).where(F.col("territory").isNotNull()).select("customer_id", "territory")
+    cube = totals.join(placed, "customer_id").cube("month", "segment", "territory").agg(
+        F.sum("line_count").cast("bigint").alias("lines"),
+        F.count_distinct("customer_id").cast("bigint").alias("customers"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{c}_sum") for c in ("volume", "revenue", "discount")],
+    )
+    # The total over an empty table has no lines and is left out.
+    return cube.where("lines > 0").withColumns(
+        {
+            "unit_revenue": F.try_divide(F.col("revenue_sum"), F.col("volume_sum")),
+            "discount_ratio": F.try_divide(F.col("discount_sum"), F.col("discount_sum") + F.col("revenue_sum")),
+        }
+    )
+
+
 def kpi_partials(enriched: DataFrame) -> DataFrame:
     """Per (territory, channel, customer_id): mergeable partial statistics.
 

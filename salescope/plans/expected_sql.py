@@ -222,6 +222,32 @@ FROM r
 """
 )
 
+# Grid cells of the scatter above; cells -1 and 100 take all values beyond.
+REVENUE_VOLUME_GRID = f"""
+SELECT discount_band, CAST(greatest(least(floor(volume), 100), -1) AS INTEGER) AS volume_bin,
+       CAST(greatest(least(floor(net_revenue / 100000), 100), -1) AS INTEGER) AS revenue_bin,
+       count(*) AS points
+FROM ({REVENUE_VOLUME_POINTS}) AS points
+WHERE volume IS NOT NULL AND net_revenue IS NOT NULL
+GROUP BY ALL
+"""
+
+SALES_CUBE = _with(
+    """
+, c AS (
+    SELECT month, segment, territory, count(*) AS lines, count(DISTINCT customer_id) AS customers,
+           coalesce(sum(volume), 0) AS volume_sum, coalesce(sum(net_revenue), 0) AS revenue_sum,
+           coalesce(sum(abs(discount)), 0) AS discount_sum
+    FROM valid
+    WHERE matched AND month IS NOT NULL AND segment IS NOT NULL AND territory IS NOT NULL
+    GROUP BY CUBE (month, segment, territory)
+)
+SELECT *, CASE WHEN volume_sum <> 0 THEN revenue_sum / volume_sum END AS unit_revenue,
+       CASE WHEN discount_sum + revenue_sum <> 0 THEN discount_sum / (discount_sum + revenue_sum) END AS discount_ratio
+FROM c WHERE lines > 0
+"""
+)
+
 # Same-month history by line: each target line sees the running sums of the
 # earlier target lines of its customer.
 PRIOR_VOLUME = _with(
@@ -863,6 +889,8 @@ QUERIES = {
     "brand_share": BRAND_SHARE,
     "segment_share": SEGMENT_SHARE,
     "revenue_volume_points": REVENUE_VOLUME_POINTS,
+    "revenue_volume_grid": REVENUE_VOLUME_GRID,
+    "sales_cube": SALES_CUBE,
     "prior_volume": PRIOR_VOLUME,
     "prior_discount": PRIOR_DISCOUNT,
     "history_join_fanout": HISTORY_JOIN_FANOUT,

@@ -116,6 +116,17 @@ def revenue_volume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_volume_points(_enriched(spark, data_dir))
 
 
+def revenue_volume_grid(spark: SparkSession, data_dir: str, volume_width: float = 1, revenue_width: float = 100_000) -> DataFrame:
+    """Number of scatter points per discount band and cell of volume and net revenue."""
+    lines, customers = _values(spark, data_dir), tables.customer_master(spark, data_dir)
+    return reports.revenue_volume_grid(lines, customers, volume_width, revenue_width)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, segment and territory with all subtotals, for the management report."""
+    return reports.sales_cube(_values(spark, data_dir), tables.customer_master(spark, data_dir))
+
+
 def brand_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, volume, revenue and buying customers per brand and valid month."""
     return reports.brand_month_trend(_enriched_values(spark, data_dir))
@@ -512,6 +523,43 @@ def tracked_boosted_run(
     return run_table.read_run(spark, path, run_id)
 
 
+def boosted_early_stopping(
+    spark: SparkSession,
+    data_dir: str,
+    experiment: str = "early_stopping",
+    settings: models.BoostedSettings = models.BoostedSettings(iterations=50, early_stopping_rounds=5),
+) -> DataFrame:
+    """Fit boosted trees on point-in-time history until validation rows show no
+    more gain, save the model and its settings under a new run, and report the
+    losses of every round."""
+    run_id = uuid.uuid4().hex
+    rows = features.with_split(_checkpointed_model_table(spark, data_dir, history_kind="point_in_time"))
+    train = rows.where(~F.col("is_test"))
+    fit = models.fit_stopping_early(train, features.fit_min_max(train), settings)
+    model_io.save_model(fit.model, storage.work_path(spark, "runs", "models", run_id))
+    params = run_table.param_rows(spark, settings.as_params(), experiment, run_id)
+    run_table.append_run(params, storage.work_path(spark, "runs", "table"))
+    return models.boosting_rounds(spark, fit)
+
+
+def customer_month_propensity(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
+    """Chance that each customer buys the target brand in each month, judged by
+    earlier months only, with territory and channel.
+
+    Fits the logistic model on the training customer-months and writes it and
+    the scores of all customer-months to a new folder of the run."""
+    rows = features.with_split(_checkpointed_model_table(spark, data_dir, target_brand, "point_in_time"))
+    train = rows.where(~F.col("is_test"))
+    fit = models.fit_logistic(train, features.fit_feature_pipeline(train))
+    folder = storage.run_path(spark, "propensity")
+    model_io.save_model(fit.model, f"{folder}/model")
+    scores = models.score(fit.model, rows).select(
+        *features.KEY_COLUMNS, *features.HISTORY_FEATURES, "label", "is_test", "probability"
+    )
+    scores.write.parquet(f"{folder}/scores")
+    return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
+
+
 def slice_monthly_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every (territory, channel, brand) slice of the base table: scale the
     history features over the slice, score with the saved boosted model and

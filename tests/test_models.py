@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from salescope.operators import cleaning, features, history, models
+from salescope.plans import jobs
 from salescope.sources import models as model_io
 from salescope.sources import storage, tables
 
@@ -95,6 +96,39 @@ def test_boosted_learns_planted_signal_and_round_trips(spark):
     assert diff.count() == 0
 
 
+def test_best_round_is_the_first_lowest_and_fitting_ends_after_patience():
+    assert models.best_round([0.5, 0.4, 0.4, 0.6, 0.1], 2) == (2, 4)
+    assert models.best_round([0.5, 0.4, 0.3], 2) == (3, 3)
+    assert models.best_round([0.5], 3) == (1, 1)
+
+
+def test_early_stopping_keeps_the_best_rounds_only(spark):
+    """Labels made up at random hold nothing to learn, so few rounds help."""
+    rng = random.Random(3)
+    labels = spark.createDataFrame([(i, rng.randint(0, 1)) for i in range(600)], "customer_id bigint, label int")
+    rows = planted(spark).drop("label").join(labels, "customer_id").checkpoint(eager=True)
+    settings = models.BoostedSettings(iterations=12, depth=3, early_stopping_rounds=3)
+    fit = models.fit_stopping_early(rows, features.fit_min_max(rows), settings)
+    assert len(fit.validation_losses) == fit.best + 3 < 12
+    assert len(fit.model.stages[-1].trees) == fit.best
+    held = features.with_split(rows, seed=1).where("is_test")
+    truth = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    loss = models.score(fit.model, held).agg(F.avg(-F.log(truth))).first()[0]
+    assert loss == pytest.approx(fit.validation_losses[fit.best - 1], rel=1e-9)
+    assert len(models.fit_boosted(rows, features.fit_min_max(rows), settings).stages[-1].trees) == fit.best
+
+
+def test_propensity_ranks_buyers_first(spark, sf001):
+    scores = jobs.customer_month_propensity(spark, sf001)
+    held = scores.where("is_test").select("label", "probability").toPandas()
+    ranks = held.probability.rank()
+    buyers = held.label == 1
+    pairs = buyers.sum() * (~buyers).sum()
+    assert (ranks[buyers].sum() - buyers.sum() * (buyers.sum() + 1) / 2) / pairs > 0.6
+    inputs = ["prior_discount", "prior_volume", "territory", "channel"]
+    assert scores.groupBy(*inputs).agg(F.count_distinct("probability").alias("n")).where("n > 1").isEmpty()
+
+
 def test_unseen_levels_encode_as_zeros(spark):
     rows = planted(spark, 60)
     pipeline = features.fit_feature_pipeline(rows)
