@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.sources.storage import ensure_checkpoint_dir
+
 
 def chunked_exclusive_sums(
     df: DataFrame,
@@ -53,25 +55,6 @@ def chunked_exclusive_sums(
     )
 
 
-def _range_index(cuts: str, x, max_cuts: int):
-    """Number of sorted, distinct cut points below ``x``, by a branchless
-    binary search over the array (``log2`` steps per row, not one per cut)."""
-    steps = []
-    step = 1
-    while step * 2 <= max(1, max_cuts):
-        step *= 2
-    while step >= 1:
-        steps.append(step)
-        step //= 2
-
-    def advance(acc, s):
-        cand = acc + s
-        hit = (cand <= F.size(cuts)) & (F.try_element_at(cuts, cand) < x)
-        return F.when(hit, cand).otherwise(acc)
-
-    return F.aggregate(F.array(*[F.lit(v) for v in steps]), F.lit(0), advance)
-
-
 def ranged_running_sums(
     df: DataFrame,
     order_col: str,
@@ -79,65 +62,39 @@ def ranged_running_sums(
     partition_cols: Sequence[str] = (),
     descending: bool = False,
     inclusive: bool = True,
-    buckets: int | None = None,
-    rows_per_range: int = 200_000,
-    max_ranges: int = 65_536,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Running sums of ``values`` in ``order_col`` order within each partition
     (or over the whole table when ``partition_cols`` is empty).
 
-    The order values are cut into ranges per partition using approximate
-    quantiles, so equal values share a range.  Each range is summed, the range
-    totals (at most ``ranges + 1`` per partition, a proven bound) are
-    prefix-summed and broadcast, and the final window runs inside one range.
-    Unless ``buckets`` fixes it, the number of ranges follows the largest
-    partition (about ``rows_per_range`` rows per range, between 64 and
-    ``max_ranges``), found with one small counting job.  ``order_col`` values
-    must be distinct within a partition for a deterministic ``ROWS`` frame;
-    callers aggregate ties first.
+    Spark deals the rows to ranges of the order, and the dealt rows are
+    checkpointed with their range's number.  Each range is summed, the totals
+    (one row per range and partition in it) are prefix-summed and joined back,
+    and the final window runs inside one range.  There are as many ranges as
+    the session has shuffle partitions, fewer for a small table, unless
+    ``ranges`` fixes their number.  ``order_col`` values must be distinct
+    within a partition for a deterministic ``ROWS`` frame; callers aggregate
+    ties first.
     """
     parts = list(partition_cols)
-    work = df if parts else df.withColumn("_part", F.lit(0))
-    part_key = parts if parts else ["_part"]
-    if buckets is None:
-        largest = work.groupBy(*part_key).count().agg(F.max("count")).first()[0] or 0
-        buckets = int(min(max_ranges, max(64, -(-largest // rows_per_range))))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = work.groupBy(*part_key).agg(
-        F.array_distinct(
-            F.percentile_approx(F.col(order_col).cast("double"), probs, max(10_000, 10 * buckets))
-        ).alias("_cuts")
-    )
-    x = F.col(order_col).cast("double")
-    bucketed = work.join(F.broadcast(cuts), on=part_key, how="inner").withColumn(
-        "_bucket", _range_index("_cuts", x, buckets)
-    ).drop("_cuts")
-    if descending:
-        bucket_order = F.col("_bucket").desc()
-        row_order = F.col(order_col).desc()
-    else:
-        bucket_order = F.col("_bucket").asc()
-        row_order = F.col(order_col).asc()
-    totals = bucketed.groupBy(*part_key, "_bucket").agg(
-        *[F.sum(src).alias(f"_t_{out}") for out, src in values.items()]
-    )
-    earlier = Window.partitionBy(*part_key).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    ensure_checkpoint_dir(df.sparkSession)
+    order = [*parts, order_col]
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    # Every later step must see a row in the same range, so the numbers are kept.
+    dealt = dealt.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    key = [*parts, "_range"]
+    direction = F.desc if descending else F.asc
+    totals = dealt.groupBy(*key).agg(*[F.sum(src).alias(f"_t_{out}") for out, src in values.items()])
+    earlier = Window.partitionBy(*parts).orderBy(direction("_range")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *part_key,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_t_{out}").over(earlier), F.lit(0)).alias(f"_o_{out}") for out in values],
+        *key, *[F.coalesce(F.sum(f"_t_{out}").over(earlier), F.lit(0)).alias(f"_o_{out}") for out in values]
     )
     upper = 0 if inclusive else -1
-    frame = Window.partitionBy(*part_key, "_bucket").orderBy(row_order).rowsBetween(Window.unboundedPreceding, upper)
-    within = bucketed.withColumns(
-        {f"_w_{out}": F.coalesce(F.sum(src).over(frame), F.lit(0)) for out, src in values.items()}
-    )
-    out_df = within.join(F.broadcast(offsets), on=[*part_key, "_bucket"], how="inner")
-    out_df = out_df.withColumns({out: F.col(f"_o_{out}") + F.col(f"_w_{out}") for out in values})
-    drop = ["_bucket", *[f"_o_{o}" for o in values], *[f"_w_{o}" for o in values]]
-    if not parts:
-        drop.append("_part")
-    return out_df.drop(*drop)
+    frame = Window.partitionBy(*key).orderBy(direction(order_col)).rowsBetween(Window.unboundedPreceding, upper)
+    within = dealt.withColumns({f"_w_{out}": F.coalesce(F.sum(src).over(frame), F.lit(0)) for out, src in values.items()})
+    summed = within.join(offsets, on=key, how="inner")
+    summed = summed.withColumns({out: F.col(f"_o_{out}") + F.col(f"_w_{out}") for out in values})
+    return summed.drop("_range", *[f"_o_{out}" for out in values], *[f"_w_{out}" for out in values])
 
 
 def exact_quantiles(

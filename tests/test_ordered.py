@@ -18,7 +18,7 @@ def values(spark):
     return spark.createDataFrame(rows, "g int, v double, w int")
 
 
-@pytest.mark.parametrize("options", [{}, {"buckets": 7}, {"rows_per_range": 50}])
+@pytest.mark.parametrize("options", [{}, {"ranges": 7}, {"ranges": 180}])
 @pytest.mark.parametrize("descending", [False, True])
 def test_ranged_running_sums(values, options, descending):
     order = F.col("v").desc() if descending else F.col("v").asc()

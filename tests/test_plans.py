@@ -45,7 +45,7 @@ def test_single_partition_only_for_global_aggregates(spark, sf0001, name):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             child = lines[i + 1]
-            bounded = "Aggregate(keys=[]" in child or "Aggregate(key=[]" in child or "_bucket" in child
+            bounded = "Aggregate(keys=[]" in child or "Aggregate(key=[]" in child or "Aggregate(keys=[_range" in child
             assert bounded, (name, child)
 
 
@@ -68,7 +68,7 @@ def test_slice_filters_reach_the_scans(spark, sf0001):
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
-    text = jobs.roc_auc(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    text = jobs.threshold_sweep(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
     scans = [line for line in text.splitlines() if "customer_master.parquet" in line]
     assert scans
     for line in scans:
