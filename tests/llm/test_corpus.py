@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +142,17 @@ def test_pieces_round_trip_and_score_best(docs, rows):
         assert sum(scores[table.pieces[i]] for i in table.encode([word])[0]) == best(word)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_document_pieces_come_with_the_text_they_decode_to(spark, docs, rows, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(pieces.document_pieces(spark, str(tmp_path)))
+    ids = by_id(pieces.encode_pieces(docs, PIECE_FILE))
+    assert {i: (r["pieces"], r["text"]) for i, r in found.items()} == {i: (ids[i]["pieces"], text or "") for i, text, *_ in rows}
+    broken = pieces.PieceTable(PIECE_FILE)
+    lone = [broken.encode(["▁"])[0] + [broken.byte_ids[0xC3]], None, []]
+    assert broken.decode(pa.array(lone, pa.list_(pa.int32()))).to_pylist() == ["\ufffd", "", ""]
+
+
 def test_languages_are_told_apart_on_held_out_rows(spark):
     rng = np.random.default_rng(2)
     letters = {"aa": "abcde ", "bb": "defgh ", "cc": "ghijk "}
