@@ -11,6 +11,8 @@ probabilities.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +70,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """How often the mix takes every document.
 
@@ -81,21 +84,24 @@ def mix_sources(
     have size 0 and, like all texts without words, are never taken; documents
     without a source form one source of their own.  The choice depends on
     seed, id and text alone, so it repeats on every run; equal rows are taken
-    alike.  Other columns are ignored."""
+    alike.  Columns named in ``carried`` come back in a struct of that name;
+    others are ignored."""
     sizes = stored(
         docs.select(
             F.col(id_col).alias("id"),
             F.col(source).cast("string").alias("source"),
             word_count(F.col(text)).alias("size"),
             (F.lit(1.0) if preference is None else preference.cast("double")).alias("preference"),
-            F.xxhash64(F.lit(seed), F.col(id_col), F.length(text)).alias("draw"),
+            # Without an id, the text itself tells documents of equal length apart.
+            F.xxhash64(F.lit(seed), F.col(id_col), F.length(text), F.when(F.col(id_col).isNull(), F.col(text))).alias("draw"),
+            *([F.struct(*carried).alias("carried")] if carried else []),
         ),
         "mix-sizes",
     )
     expected = stored(expected_copies(sizes, source_targets(sizes, weights, share, most), most), "mix-expected")
     ranked = rank_documents(sizes, expected)
     cuts = stored(rank_cuts(ranked), "mix-cuts")
-    drawn = (F.col("rank") < F.col("cut.rank")) | ((F.col("rank") == F.col("cut.rank")) & (F.col("id") <= F.col("cut.id")))
+    drawn = (F.col("rank") < F.col("cut.rank")) | ((F.col("rank") == F.col("cut.rank")) & F.coalesce(F.col("id") <= F.col("cut.id"), F.col("id").isNull()))
     mixed = ranked.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
     return mixed.select(
         F.col("id").alias(id_col),
@@ -104,6 +110,7 @@ def mix_sources(
         "source_size",
         "target",
         (F.col("certain") + F.coalesce(drawn, F.lit(False)).cast("long")).alias("copies"),
+        *(["carried"] if carried else []),
     )
 
 
