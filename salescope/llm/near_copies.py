@@ -3,10 +3,10 @@
 Two documents are linked when the Jaccard similarity of their sets of word
 shingles reaches a threshold.  The search has three steps.
 
-1. Each set is dealt by hash to slightly more parts than two linked sets can
-   differ in, so linked sets have an equal part.  Hashes of parts that occur
-   once are dropped; what remains joins candidates, and no frequent shingle
-   alone does.
+1. Each distinct set is dealt by hash to slightly more parts than two linked
+   sets can differ in, so linked sets have an equal part.  Hashes of parts that
+   one set alone has are dropped; what remains joins candidates, and no
+   frequent shingle alone does.
    Linked sets share several such parts, so sets with fewer are left out.
 2. Each set is searched by one other: of the sets that come first in one of
    its parts, the one that does so most often.
@@ -28,11 +28,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.graphs import components
-from salescope.llm.tables import stored
+from salescope.llm.tables import Scratch, stored
 from salescope.llm.words import mix, slices, text_bytes, window_hashes, word_bounds, word_hashes
 
 PROBED = 16
@@ -44,8 +44,6 @@ GROUP_QUERIES = 500
 PRUNINGS = 2
 """Times that sets with too few common parts are taken out, which leaves
 others with fewer."""
-FILTER_BITS = 1 << 27
-"""Size of the bit filters that are sent to all tasks (16 MB each)."""
 
 
 class Parts:
@@ -125,23 +123,6 @@ def set_name(shingles: np.ndarray) -> int | None:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
-def bit_filter(values: DataFrame, column: Column) -> np.ndarray:
-    """A bit for every value's hash, set by Spark in pieces of fixed size."""
-    place = F.pmod(column, F.lit(FILTER_BITS)) + 1
-    pieces = values.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in pieces.toLocalIterator():
-        part = np.frombuffer(row["bits"], np.uint8)
-        start = (row["piece"] - 1) * len(part)
-        bits[start : start + len(part)] = part
-    return bits
-
-
-def passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    place = values.astype(np.int64) % FILTER_BITS
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-
-
 class InvertedLists:
     """For every shingle, the sorted places of the sets that hold it."""
 
@@ -203,7 +184,7 @@ def spanning(links: Iterator[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
     return [(name, root(name)) for name in list(roots) if root(name) != name]
 
 
-def search_groups(indexed: DataFrame, queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def search_groups(scratch: Scratch, indexed: DataFrame, queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect queries with the indexed sets they are linked
     with, group by group.
 
@@ -212,7 +193,7 @@ def search_groups(indexed: DataFrame, queries: DataFrame, sets: DataFrame, perce
     chunk in a task of its own."""
     sized = indexed.join(sets.select("name", "size"), "name").groupBy("group").agg(F.ceil(F.sum("size") / GROUP_SHINGLES).cast("int").alias("chunks"))
     asked = queries.groupBy("group").agg(F.ceil(F.count("*") / GROUP_QUERIES).cast("int").alias("turns"))
-    cuts = stored(sized.join(asked, "group"), "search-cuts")
+    cuts = scratch.keep(sized.join(asked, "group"))
 
     def place(rows: DataFrame, own: str, visited: str, asks: bool) -> DataFrame:
         there = F.explode(F.sequence(F.lit(0), F.col(f"{visited}s") - 1)).alias(visited)
@@ -232,37 +213,23 @@ def search_groups(indexed: DataFrame, queries: DataFrame, sets: DataFrame, perce
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     rows = place(indexed, "chunk", "turn", False).unionAll(place(queries, "turn", "chunk", True)).join(sets.select("name", "shingles"), "name")
-    return rows.groupBy("group", "chunk", "turn").applyInArrow(search, "a long, b long")
+    return scratch.keep(rows.groupBy("group", "chunk", "turn").applyInArrow(search, "a long, b long"))
 
 
-def candidate_parts(named: DataFrame, percent: int) -> DataFrame:
+def shared_parts(scratch: Scratch, dealt_sets: DataFrame, percent: int) -> DataFrame:
     """(part, name) of the parts by which sets may be linked: those that more
     than one set has, and of these only sets with enough in one band.
 
-    A first count looks at 32 bits of each hash only, which is a third of the
-    bytes to shuffle; a bit filter of the repeated ones lets few others pass."""
-    short = named.select(F.explode("parts").alias("part")).select(F.shiftright("part", 32).cast("int").alias("short"))
-    repeated = short.groupBy("short").count().where("count > 1")
-    bits = named.sparkSession.sparkContext.broadcast(bit_filter(repeated, F.col("short").cast("long")))
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = batch.column(1)
-            values = parts.flatten().to_numpy()
-            names = np.repeat(batch.column(0).to_numpy(), np.diff(parts.offsets.to_numpy()))
-            kept = passes(bits.value, values >> 32)
-            yield pa.RecordBatch.from_arrays([pa.array(values[kept]), pa.array(names[kept])], names=["part", "name"])
-
-    few = named.where("name is not null").select("name", "parts").mapInArrow(keep, "part long, name long")
-    shared = stored(few.distinct(), "candidate-parts")
+    ``dealt_sets`` holds every distinct set once, with its parts."""
     dealt = Parts(percent)
     enough = F.array(*[F.lit(min(dealt.counts(band)[1], 2**31 - 1)) for band in range(255)])
+    shared = dealt_sets.select(F.explode("parts").alias("part"), "name")
     for _ in range(PRUNINGS):
-        common = shared.groupBy("part").agg(F.min("name").alias("first"), F.max("name").alias("last")).where("first < last").select("part")
-        common = stored(shared.join(common, "part").withColumn("band", (F.col("part").bitwiseAND(255)).cast("int")), "common-parts")
+        common = shared.groupBy("part").agg(F.count("*").alias("sets")).where("sets > 1").select("part")
+        common = scratch.keep(shared.join(common, "part").withColumn("band", (F.col("part").bitwiseAND(255)).cast("int")))
         # The last band number stands for all larger sets, whose parts are not counted.
         able = common.groupBy("name", "band").agg(F.count("*").alias("n")).where((F.col("band") == 255) | (F.col("n") >= F.get(enough, F.col("band"))))
-        shared = stored(common.join(able.select("name", "band"), ["name", "band"]).select("part", "name"), "candidate-parts")
+        shared = scratch.keep(common.join(able.select("name", "band"), ["name", "band"]).select("part", "name"))
     return shared
 
 
@@ -274,8 +241,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     that links lead to, the document's own included.  A-Z count as a-z.  Texts
     that are null or have no word have no shingles and stay alone, as does
     everything in a table without similar texts.  Repeated rows each get the
-    same group.  Ids are whole numbers; other columns are ignored."""
-    picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
+    same group.  Ids are of any type that can be ordered; a text that only rows
+    without an id have is linked with equal texts alone.  Other columns are
+    ignored.
+
+    Groups are complete, but links are not counted: a search returns only as
+    many as connect what it found."""
+    kind = docs.schema[id_col].dataType.simpleString()
+    picked = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dealt = Parts(percent)
@@ -289,47 +262,50 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "name", "parts"])
 
-    named = stored(picked.mapInArrow(describe, "id long, n_shingles long, name long, parts array<long>"), "shingle-sets")
-    shared = candidate_parts(named, percent)
-    first = shared.groupBy("part").agg(F.min("name").alias("group"), F.max("name").alias("last")).where("group < last")
-    first = stored(first.select("part", "group"), "shared-parts")
-    near = stored(shared.join(first, "part").where("name != group").groupBy("group", "name").agg(F.count("*").alias("parts")), "candidates")
-    sets = stored(candidate_sets(picked, named, near, words), "candidate-sets")
-    best = near.groupBy("name").agg(F.max(F.struct("parts", "group"))["group"].alias("group")).select("group", "name")
-    links = stored(search_groups(best, best.select("group", F.col("group").alias("name")).distinct(), sets, percent), "links")
-    more = remaining_links(near, links, sets, percent)
-    groups = components(links.unionAll(more)).withColumnRenamed("node", "name")
-    found = named.groupBy("name").agg(F.min("id").alias("first_id")).where("name is not null").join(groups, "name", "left")
-    found = stored(found.select("name", F.coalesce("component", "name").alias("component"), "first_id"), "groups")
-    lowest = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = found.join(lowest, "component").select("name", "component_id")
-    return named.join(labels, "name", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    with Scratch(docs.sparkSession, "near-copies") as scratch:
+        described = scratch.keep(picked.mapInArrow(describe, f"id {kind}, n_shingles long, name long, parts array<long>"))
+        named = scratch.keep(described.drop("parts"))
+        dealt_sets = scratch.keep(described.where("name is not null").select("name", "parts").dropDuplicates(["name"]))
+        scratch.drop(described)
+        shared = shared_parts(scratch, dealt_sets, percent)
+        scratch.drop(dealt_sets)
+        first = shared.groupBy("part").agg(F.min("name").alias("group"), F.max("name").alias("last")).where("group < last").select("part", "group")
+        near = scratch.keep(shared.join(first, "part").where("name != group").groupBy("group", "name").agg(F.count("*").alias("parts")))
+        sets = scratch.keep(candidate_sets(picked, named, near, words))
+        best = near.groupBy("name").agg(F.max(F.struct("parts", "group"))["group"].alias("group")).select("group", "name")
+        links = search_groups(scratch, best, best.select("group", F.col("group").alias("name")).distinct(), sets, percent)
+        groups = components(links.unionAll(remaining_links(scratch, near, links, sets, percent))).withColumnRenamed("node", "name")
+        found = named.where("name is not null").groupBy("name").agg(F.min("id").alias("first_id")).join(groups, "name", "left")
+        found = scratch.keep(found.select("name", F.coalesce("component", "name").alias("component"), "first_id"))
+        lowest = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
+        labels = found.join(lowest, "component").select("name", "component_id")
+        labelled = named.join(labels, "name", "left")
+        return stored(labelled.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")), "near-copy-groups")
 
 
 def candidate_sets(docs: DataFrame, named: DataFrame, near: DataFrame, words: int) -> DataFrame:
     """name, size and shingles of every candidate set, from one document that has it."""
     wanted = near.select("name").unionAll(near.select("group")).distinct()
-    chosen = stored(named.groupBy("name").agg(F.min("id").alias("id")).join(wanted, "name"), "candidate-documents")
-    bits = docs.sparkSession.sparkContext.broadcast(bit_filter(chosen, F.col("id")))
+    chosen = named.groupBy("name").agg(F.min("id").alias("id")).join(wanted, "name")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(b.filter(pa.array(passes(bits.value, b.column(0).to_numpy()))) for b in batches):
+        for batch in slices(batches):
             sets = list(shingle_sets(batch.column(1), words))
             columns = [pa.array([set_name(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "name", "size", "shingles"])
+            yield pa.RecordBatch.from_arrays(columns, names=["name", "size", "shingles"])
 
-    found = docs.where("id is not null").mapInArrow(collect, "id long, name long, size long, shingles binary")
-    return found.join(chosen, ["id", "name"], "left_semi").drop("id").dropDuplicates(["name"])
+    # Rows that repeat an id may hold other texts as well, whose sets no one asks for.
+    found = docs.join(chosen.select("id"), "id", "left_semi").mapInArrow(collect, "name long, size long, shingles binary")
+    return found.join(wanted, "name", "left_semi").dropDuplicates(["name"])
 
 
-def remaining_links(near: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def remaining_links(scratch: Scratch, near: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between candidates that the first search left in different groups.
 
     A zone is what shared parts connect.  In zones with several groups, every
     set outside the largest group searches the whole zone."""
     zones = components(near.select(F.col("group").alias("a"), F.col("name").alias("b"))).withColumnRenamed("component", "zone")
-    groups = components(links)
-    placed = stored(zones.join(groups, "node", "left").select("zone", F.col("node").alias("name"), F.coalesce("component", "node").alias("component")), "zones")
+    placed = scratch.keep(zones.join(components(links), "node", "left").select("zone", F.col("node").alias("name"), F.coalesce("component", "node").alias("component")))
     sizes = placed.groupBy("zone", "component").agg(F.count("*").alias("members"))
     open_zones = (
         sizes.groupBy("zone")
@@ -337,8 +313,8 @@ def remaining_links(near: DataFrame, links: DataFrame, sets: DataFrame, percent:
         # Two sets in a zone have been compared already.
         .where("groups > 1 and members > 2")
     )
-    left = stored(placed.join(open_zones.select("zone", "largest"), "zone"), "open-zones").withColumnRenamed("zone", "group")
-    return stored(search_groups(left.select("group", "name"), left.where("component != largest").select("group", "name"), sets, percent), "more-links")
+    left = scratch.keep(placed.join(open_zones.select("zone", "largest"), "zone")).withColumnRenamed("zone", "group")
+    return search_groups(scratch, left.select("group", "name"), left.where("component != largest").select("group", "name"), sets, percent)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
