@@ -23,6 +23,8 @@ T = TypeVar("T")
 KNOWN_WORDS = 400_000
 """Distinct words, about, that a worker remembers.  Frequent words come early,
 so the first ones are kept and later ones are encoded again when they recur."""
+KNOWN_BYTES = 16 << 20
+"""Bytes, about, of words that a worker remembers, for texts with long words."""
 
 
 class WordEncoder:
@@ -34,6 +36,7 @@ class WordEncoder:
     def __init__(self, encode: Callable[[list[str]], list], split: Callable[[pa.Array], pa.ListArray] = pc.ascii_split_whitespace):
         self.encode, self.split = encode, split
         self.places: dict[str, int] = {}
+        self.known_bytes = 0
         self.ids = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
@@ -48,8 +51,9 @@ class WordEncoder:
         starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
         sizes, ids = np.append(self.sizes, sizes), np.append(self.ids, flat)
         at = np.fromiter((added[w] if w in added else self.places[w] for w in words), np.int64, len(words))
-        if len(self.places) < KNOWN_WORDS:
+        if len(self.places) < KNOWN_WORDS and self.known_bytes < KNOWN_BYTES:
             self.places.update(added)
+            self.known_bytes += sum(map(len, new)) + 4 * len(flat)
             self.starts, self.sizes, self.ids = starts, sizes, ids
         return starts[at], sizes[at], ids
 
@@ -81,6 +85,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.stems: dict[str, list[int]] = {}
+        self.stem_bytes = 0
         accented = [c for c in range(0xC0, 0x100) if chr(c).isalpha()]
         splitter = self.tokenizer.pre_tokenizer
         self.letters = {c: splitter.pre_tokenize_str(chr(c))[0][0] for c in accented} if splitter else {}
@@ -98,8 +103,9 @@ class WordTokenizer:
         ids = self.stems.get(text)
         if ids is None:
             ids = [token.id for token in self.model.tokenize(text.translate(self.letters))]
-            if len(self.stems) < KNOWN_WORDS:
+            if len(self.stems) < KNOWN_WORDS and self.stem_bytes < KNOWN_BYTES:
                 self.stems[text] = ids
+                self.stem_bytes += len(text) + 4 * len(ids)
         return ids
 
     def __call__(self, words: list[str]) -> list[list[int]]:

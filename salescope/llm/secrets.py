@@ -29,19 +29,52 @@ MARGIN = 12.0
 PRIOR = 20.0
 """Pairs' worth of trust in the frequency of single characters."""
 CODES = 128
+CODE_WORDS = """
+account action active add address admin all api app array async auth base block buffer build button cache call check child class clear
+client close code color column command config connection content context control count create current data database date debug default
+delete device directory domain element enable error event factory field file filter find first format function get group handler hash
+header height helper host image index info init input instance integration interface internal item job json key label last layout length
+level library link list load local log main manager map max menu message method min mode model module name network next node number object
+option order output package page parameter parent parse path payment plugin point policy pool position prefix process product profile
+project property provider query queue read record remove render request reset resource response result role root run schedule schema
+search section select send server service session set settings size sort source start state static status storage stream string style
+system table target task template test text thread time token total tree type update upload url user util valid value version view width
+window write
+"""
+"""Words that names in programs are made of; prose alone does not teach them."""
+
+
+def joined_names(text: Column) -> Column:
+    """The words of a text, three at a time, joined the ways that names in
+    programs and paths are: ``OneTwoThree``, ``one_two_three``,
+    ``ONE_TWO_THREE``, ``one-two-three`` and ``one/two/three``."""
+
+    def joined(text: Column, mark: str) -> Column:
+        word = "[A-Za-z]{2,}"
+        merged = F.regexp_replace(text, f"({word}) ({word}) ({word})", f"$1{mark}$2{mark}$3")
+        return F.regexp_extract_all(merged, F.lit(f"[A-Za-z{mark}]{{2,}}"), F.lit(0))
+
+    low = F.lower(text)
+    return F.concat(joined(F.initcap(low), ""), joined(low, "_"), joined(F.upper(text), "_"), joined(low, "-"), joined(low, "/"))
 
 
 def labelled_strings(docs: DataFrame, sample_rows: int = TRAINING_DOCUMENTS, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Training strings (value, is_random) from about ``sample_rows``
-    documents: their words of letters, as they are and in capitals, and digests
-    of their ids written in the alphabets that keys use."""
+    """Training strings (value, is_random) from about ``sample_rows`` documents.
+
+    Ordinary ones are the documents' words of letters, as they are, in capitals
+    and joined to names, and names made of CODE_WORDS; random ones are digests
+    of the documents' ids written in the alphabets that keys use."""
     share = min(1.0, sample_rows / max(docs.count(), 1))
     sample = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text).alias("text")).sample(fraction=share, seed=11)
     digest = F.sha2(F.coalesce("id", F.lit("")), 256)
     random = F.array(F.base64(F.unhex(digest)), F.substring(digest, 1, 40), F.upper(F.substring(F.base64(F.unhex(digest)), 1, 20)))
+    # In another order for every document, so that each brings other names.
+    code = F.sort_array(F.transform(F.array(*map(F.lit, CODE_WORDS.split())), lambda w: F.struct(F.xxhash64(w, "id"), w.alias("word"))))["word"]
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[A-Za-z_-]{2,}"), F.lit(0))
+    names = joined_names(F.concat_ws(" ", "text", F.array_join(code, " ")))
+    ordinary = F.concat(words, F.transform(words, F.upper), names)
     return sample.select(F.explode(random).alias("value"), F.lit(True).alias("is_random")).unionAll(
-        sample.select(F.explode(F.concat(words, F.transform(words, F.upper))).alias("value"), F.lit(False).alias("is_random"))
+        sample.select(F.explode(ordinary).alias("value"), F.lit(False).alias("is_random"))
     )
 
 
@@ -131,14 +164,12 @@ def find_secrets(docs: DataFrame, table: list[float], margin: float = MARGIN, te
     other, except that a random token never overlaps a span found by pattern.
     Columns of these two names are replaced; all others stay."""
     by_pattern, random = secret_spans(F.coalesce(F.col(text), F.lit("")), table, margin)
-    free = F.filter(
-        "_random", lambda r: ~F.exists("pattern_spans", lambda p: (p["start"] < r["end"]) & (r["start"] < p["end"]))
-    )
-    return (
-        docs.withColumns({"pattern_spans": by_pattern, "_random": random})
-        .withColumn("spans", F.when(F.size("_random") == 0, F.col("pattern_spans")).otherwise(F.array_sort(F.concat("pattern_spans", free))))
-        .drop("_random")
-    )
+    free = F.filter("random", lambda r: ~F.exists("pattern_spans", lambda p: (p["start"] < r["end"]) & (r["start"] < p["end"])))
+    spans = F.when(F.size("random") == 0, F.col("pattern_spans")).otherwise(F.array_sort(F.concat("pattern_spans", free)))
+    # All other columns travel in one, so that none can clash with a helper's name.
+    document = F.struct(*[c for c in docs.columns if c not in ("pattern_spans", "spans")]).alias("document")
+    found = docs.select(document, by_pattern.alias("pattern_spans"), random.alias("random"))
+    return found.select("document", "pattern_spans", spans.alias("spans")).select("document.*", "pattern_spans", "spans")
 
 
 def span_text(spans: Column) -> Column:

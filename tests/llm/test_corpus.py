@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.llm import (
+    encoding,
     languages,
     lengths,
     mixing,
@@ -78,6 +80,17 @@ def test_secrets_match_a_plain_version(spark):
     assert found[8]["spans"] == [] and found[4]["hidden"] == "[secret] [secret]"
 
 
+def test_names_in_programs_are_no_secrets(spark):
+    # Names and random strings are made up for the test.
+    names = ["getUserAccountSettings", "org/apache/spark/sql/catalyst", "AbstractSingletonProxyFactoryBean", "MAX_CONNECTION_TIMEOUT_SECONDS"]
+    names += ["test_pieces_round_trip_and_score_best", "/usr/share/python3/dist-packages", "XMLHttpRequestEventTarget", "node-exporter-full-dashboard"]
+    rng = random.Random(6)
+    strings = ["".join(rng.choices("ABCDEFGHKMNPQRSTabcdefghkmnpqrst23456789", k=n)) for n in (20, 24, 32, 40) * 5]
+    training = spark.createDataFrame([(i, "some plain words of prose stand in here") for i in range(100)], "doc_id long, text string")
+    found = by_id(secrets.find_secrets(spark.createDataFrame(list(enumerate(names + strings)), "doc_id long, text string"), secrets.train_markov(secrets.labelled_strings(training))))
+    assert [len(found[i]["spans"]) for i in range(len(found))] == [0] * len(names) + [1] * len(strings)
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(spark):
     # All personal data below is made up for the test.
     texts = ["to ann.7@mail.example.com, +1 (988) 555-2485", "ann.7@mail.example.com", "4041894974608795 4041894974608796", "2024-02-29 2023-02-30 10.0.0.255 10.0.0.256", None, ""]
@@ -116,14 +129,42 @@ def test_token_files_return_what_the_tokenizer_gives(spark, docs, rows, tmp_path
 
 
 def test_wavelet_matrix_answers_like_the_sequence():
-    values = np.random.default_rng(1).integers(0, 11, 300)
+    values = np.random.default_rng(1).integers(0, 11, 3000)
     matrix = token_files.WaveletMatrix.build(values)
-    assert matrix.values().tolist() == values.tolist() == [matrix.token(i) for i in range(300)]
+    assert matrix.values().tolist() == values.tolist() == [matrix.token(i) for i in range(3000)]
     for value in (0, 7, 10, 15, 99):
-        assert matrix.places(value) == np.flatnonzero(values == value).tolist()
+        assert matrix.places(value).tolist() == np.flatnonzero(values == value).tolist()
         assert matrix.count(value, 123) == int((values[:123] == value).sum())
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_token_files_are_searched_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_TOKENS", 20)
+    texts = ["one two one three"] * 12 + ["two", None, "", "one"]
+    docs = spark.createDataFrame([(5 if i < 12 else i, text) for i, text in enumerate(texts)], "doc_id long, text string").repartition(3)
+    token_files.write_token_files(docs, f"{tmp_path}/ids", WORD_FILE, end_id=2)
+    # Equal rows over several shards come back as often as they were written.
+    rows = token_files.read_token_files(spark, f"{tmp_path}/ids").collect()
+    assert sorted(r["doc_id"] for r in rows) == [5] * 12 + [12, 13, 14, 15]
+    ends = sorted((r["start"], r["start"] + r["n_tokens"]) for r in rows)
+    assert ends[0][0] == 0 and all(a[1] == b[0] for a, b in zip(ends, ends[1:]))
+    one = next(r["ids"][0] for r in rows if r["doc_id"] == 15)
+    wanted = Counter((r["doc_id"], i) for r in rows for i, token in enumerate(r["ids"]) if token == one)
+    assert Counter(map(tuple, token_files.find_token(spark, f"{tmp_path}/ids", one).collect())) == wanted
+    counts = {r["token"]: r["occurrences"] for r in token_files.count_tokens(spark, f"{tmp_path}/ids", [one, 2, 40_000]).collect()}
+    assert counts == {one: 25, 2: 16, 40_000: 0}
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_encoder_forgets_long_words():
+    # Words of 10 KB each, made up for the test.
+    encoder = encoding.WordEncoder(lambda words: [[len(word)] for word in words])
+    for i in range(0, 4000, 100):
+        ids, sizes = encoder(pa.array([f"{j:05d}" * 2000 for j in range(i, i + 100)]))
+        assert ids.tolist() == [10_000] * 100 and sizes.tolist() == [1] * 100
+    assert encoder.known_bytes < encoding.KNOWN_BYTES + 2_000_000 and len(encoder.places) < 2000
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
 def test_pieces_round_trip_and_score_best(docs, rows):
     encoded = pieces.encode_pieces(docs, PIECE_FILE)
@@ -139,7 +180,18 @@ def test_pieces_round_trip_and_score_best(docs, rows):
         return top[-1]
 
     for word in ("▁tokenization", "▁the", "abcabc"):
-        assert sum(scores[table.pieces[i]] for i in table.encode([word])[0]) == best(word)
+        assert sum(scores[table.pieces[i]] for i in table.encode([word])[0]) == pytest.approx(best(word))
+    assert [table.pieces[i] for i in table.encode(["▁the"])[0]] == ["▁the"]
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_pieces_are_about_as_few_as_the_library_finds(spark, data_root):
+    from sentencepiece import SentencePieceProcessor
+
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    texts = [r["text"] or "" for r in docs.collect()]
+    found = pieces.encode_pieces(docs, PIECE_FILE).agg(F.sum("n_pieces")).first()[0]
+    assert found <= 1.02 * sum(map(len, SentencePieceProcessor(model_file=PIECE_FILE).encode(texts)))
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
