@@ -44,20 +44,20 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.root = spark, run_path(spark, "llm", name)
-        self.paths: dict[int, str] = {}
+        self.kept: list[tuple[DataFrame, str]] = []
 
     def keep(self, table: DataFrame) -> DataFrame:
-        path = f"{self.root}/{len(self.paths)}"
+        path = f"{self.root}/{len(self.kept)}"
         with tidy_shuffles(self.spark):
-            table.write.parquet(path)
-        kept = self.spark.read.schema(table.schema).parquet(path)
-        self.paths[id(kept)] = path
-        return kept
+            table.write.option("compression", "zstd").parquet(path)
+        self.kept.append((self.spark.read.schema(table.schema).parquet(path), path))
+        return self.kept[-1][0]
 
     def drop(self, *tables: DataFrame) -> None:
         """Delete tables that are no longer needed before the block ends."""
-        for table in tables:
-            self._delete(self.paths[id(table)])
+        for kept, path in self.kept:
+            if any(kept is table for table in tables):
+                self._delete(path)
 
     def _delete(self, path: str) -> None:
         place = self.spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.encoding import load_word_encoder
-from salescope.llm.tables import Scratch
+from salescope.llm.tables import Scratch, tidy_shuffles
 from salescope.llm.words import slices
 from salescope.sources.storage import run_path
 
@@ -216,7 +216,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     with Scratch(docs.sparkSession, "encoded-documents") as scratch:
         # Written first, as dealing by ranges looks at the rows twice.
         encoded = scratch.keep(encode_documents(docs, tokenizer_file, end_id, id_col, text))
-        encoded.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(shards, SHARD_SCHEMA.format(id=kind)).write.parquet(path)
+        with tidy_shuffles(docs.sparkSession):
+            encoded.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(shards, SHARD_SCHEMA.format(id=kind)).write.parquet(path)
 
 
 def open_shard(batch: pa.RecordBatch, row: int) -> WaveletMatrix:
