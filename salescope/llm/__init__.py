@@ -13,6 +13,9 @@ them take and return DataFrames and run as Spark jobs:
 * ``top_vectors``  - exact nearest vectors by inner product
 * ``pieces``       - SentencePiece encoding and decoding
 * ``near_copies``  - groups of documents with nearly the same shingles
+* ``fingerprints`` - hashes of the terms that tell documents apart
+* ``token_links``  - tokens of two tokenizers that cover the same text
+* ``manifest``     - a hash tree over all documents, with a proof for each
 
 The functions that run in Python workers are sent to them with the job, so the
 package need not be installed on the executors.
