@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.cleaning import BUSINESS_COLUMNS, MEASURE_COLUMNS, nan_to_null
@@ -49,6 +51,13 @@ def distinct_lines(invoice_lines: DataFrame) -> DataFrame:
     return nan_to_null(invoice_lines.select(*BUSINESS_COLUMNS)).distinct()
 
 
+def unknown_sales(sales: DataFrame, known: DataFrame) -> DataFrame:
+    """The sales that ``known`` has no row for: all business columns equal, nulls
+    equal, text compared exactly."""
+    same = [F.col(f"_s.{c}").eqNullSafe(F.col(f"_k.{c}")) for c in BUSINESS_COLUMNS]
+    return sales.alias("_s").join(known.select(*BUSINESS_COLUMNS).alias("_k"), reduce(Column.__and__, same), "left_anti")
+
+
 def dedupe_sales_lines(invoice_lines: DataFrame) -> DataFrame:
     """Clean lines with their landing identity and copy count."""
     return clean_lines(invoice_lines, with_copies=True)

@@ -203,6 +203,25 @@ def model_table(
     return months.join(customer_dimensions(customers), "customer_id", "inner").select(*MODEL_TABLE_COLUMNS)
 
 
+def next_month_inputs(lines: DataFrame, customers: DataFrame, target_brand: str = DEFAULT_TARGET) -> DataFrame:
+    """Model inputs of every listed customer for the month after the latest
+    sales: one row per (customer_id, territory, channel), with the history of all
+    months so far and 0 where there is none.
+
+    Only the latest month comes back to the driver."""
+    latest = lines.agg(F.max(valid_month("ym")).alias("month")).first()["month"]
+    target = dated_lines(lines).where(is_target(target_brand))
+    history = target.groupBy("customer_id").agg(F.sum("volume").alias("_volume"), F.sum(F.abs("discount")).alias("_discount"))
+    return customer_dimensions(customers).join(history, "customer_id", "left").select(
+        "customer_id",
+        F.add_months(F.lit(latest).cast("date"), 1).alias("month"),
+        "territory",
+        "channel",
+        F.coalesce("_discount", F.lit(0.0)).cast("double").alias("prior_discount"),
+        F.coalesce("_volume", F.lit(0.0)).cast("double").alias("prior_volume"),
+    )
+
+
 def history_leak_check(same_month: DataFrame, point_in_time: DataFrame) -> DataFrame:
     """Per history definition and label: rows and rows with non-zero features."""
 

@@ -9,6 +9,7 @@ table, so the iterations never recompute the history features.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.operators import features as feat
@@ -37,6 +38,15 @@ class LogisticFit:
     iterations: int
 
 
+def newton_terms() -> list[Column]:
+    """What a pass sums up per row, from its columns x0, x1, y, z and p: the parts
+    of the gradient, of the Hessian and of the loss."""
+    x0, x1, z, p, y = map(F.col, ("x0", "x1", "z", "p", "y"))
+    r, sw = p - y, p * (F.lit(1.0) - p)
+    loss = F.greatest(z, F.lit(0.0)) - z * y + F.log1p(F.exp(-F.abs(z)))
+    return [r, r * x0, r * x1, sw, sw * x0, sw * x1, sw * x0 * x0, sw * x0 * x1, sw * x1 * x1, loss]
+
+
 def _newton_sums(rows: DataFrame, w: np.ndarray, n_t: int, n_c: int) -> list:
     """One pass over the rows at weights ``w``: per (territory, channel) level
     pair, the sums that make up the gradient, the Hessian and the loss.
@@ -55,16 +65,11 @@ def _newton_sums(rows: DataFrame, w: np.ndarray, n_t: int, n_c: int) -> list:
         + F.coalesce(F.element_at(wc, F.col("ci") + 1), F.lit(0.0))
     )
     scored = rows.withColumn("z", z).withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z"))))
-    r = F.col("p") - F.col("y")
-    sw = F.col("p") * (F.lit(1.0) - F.col("p"))
-    x0, x1 = F.col("x0"), F.col("x1")
-    loss = F.greatest(F.col("z"), F.lit(0.0)) - F.col("z") * F.col("y") + F.log1p(F.exp(-F.abs(F.col("z"))))
-    sums = [r, r * x0, r * x1, sw, sw * x0, sw * x1, sw * x0 * x0, sw * x0 * x1, sw * x1 * x1, loss]
-    grouped = scored.groupBy("ti", "ci").agg(*[F.sum(e).alias(f"m{i}") for i, e in enumerate(sums)])
+    grouped = scored.groupBy("ti", "ci").agg(*[F.sum(e).alias(f"m{i}") for i, e in enumerate(newton_terms())])
     return grouped.collect()
 
 
-def _assemble(groups: list, w: np.ndarray, n_t: int, n_c: int, l2: float):
+def assemble(groups: list, w: np.ndarray, n_t: int, n_c: int, l2: float):
     d = 2 + n_t + n_c
     g = np.zeros(d + 1)
     H = np.zeros((d + 1, d + 1))
@@ -100,32 +105,56 @@ def _assemble(groups: list, w: np.ndarray, n_t: int, n_c: int, l2: float):
     return g, H, loss + 0.5 * l2 * float(w[:d] @ w[:d])
 
 
-def newton_logistic(rows: DataFrame, n_t: int, n_c: int, l2: float = 1.0, max_iter: int = 100, tol: float = 1e-12):
+Point = tuple[np.ndarray, np.ndarray, float]
+"""Gradient, Hessian and value of an objective at some weights."""
+
+
+def minimise(
+    evaluate: Callable[[dict[int, np.ndarray]], dict[int, Point]], names: list[int], size: int, max_iter: int = 200, tol: float = 1e-12
+) -> dict[int, tuple[np.ndarray, int]]:
+    """Minimise several convex objectives at once by Newton's method.
+
+    ``evaluate`` takes the weights of every objective still open and judges all
+    of them in one pass over the data.  A step that raises an objective is
+    halved.  Returns the weights and the passes that each took; an objective
+    that does not settle raises an ``ArithmeticError``."""
+    weights = {name: np.zeros(size) for name in names}
+    points, steps, scales, done = evaluate(weights) if names else {}, {}, {}, {}
+    for passes in range(1, max_iter + 1):
+        for name in [n for n in weights if n not in steps]:
+            steps[name], scales[name] = np.linalg.solve(points[name][1], points[name][0]), 1.0
+        if not weights:
+            return done
+        tried = {name: w - scales[name] * steps[name] for name, w in weights.items()}
+        for name, point in evaluate(tried).items():
+            value, largest = points[name][2], max(1.0, float(np.max(np.abs(tried[name]))))
+            moved = float(np.max(np.abs(scales[name] * steps[name])))
+            if point[2] > value + 1e-12 * max(1.0, abs(value)) and moved > 1e-9 * largest:
+                scales[name] /= 2
+                continue
+            weights[name], points[name] = tried[name], point
+            del steps[name]
+            if moved <= tol * largest:
+                done[name] = (weights.pop(name), passes)
+    if not weights:
+        return done
+    raise ArithmeticError(f"the fit has not settled after {max_iter} passes; are all labels equal?")
+
+
+def newton_logistic(rows: DataFrame, n_t: int, n_c: int, l2: float = 1.0, max_iter: int = 200, tol: float = 1e-12):
     """Minimise ``sum log(1 + exp(-s (b + w.x))) + l2 / 2 * |w|^2`` exactly by
     Newton's method; the intercept ``b`` is not penalised.
 
     ``rows`` holds the scaled numerics ``x0``, ``x1``, the level indices
     ``ti``, ``ci`` and the label ``y``.  Each iteration is one grouped
     aggregate; the driver solves a linear system of ``3 + n_t + n_c``
-    unknowns.  A step that raises the objective is halved."""
-    d = 2 + n_t + n_c
-    w = np.zeros(d + 1)
-    g, H, objective = _assemble(_newton_sums(rows, w, n_t, n_c), w, n_t, n_c, l2)
-    iterations = 0
-    for iterations in range(1, max_iter + 1):
-        step = np.linalg.solve(H, g)
-        scale = 1.0
-        while True:
-            candidate = w - scale * step
-            g_new, H_new, obj_new = _assemble(_newton_sums(rows, candidate, n_t, n_c), candidate, n_t, n_c, l2)
-            if obj_new <= objective + 1e-12 * max(1.0, abs(objective)) or scale < 1e-6:
-                break
-            scale /= 2
-        w = candidate
-        g, H, objective = g_new, H_new, obj_new
-        if np.max(np.abs(scale * step)) <= tol * max(1.0, float(np.max(np.abs(w)))):
-            break
-    return w[:d], float(w[d]), iterations
+    unknowns."""
+
+    def evaluate(weights: dict[int, np.ndarray]) -> dict[int, Point]:
+        return {name: assemble(_newton_sums(rows, w, n_t, n_c), w, n_t, n_c, l2) for name, w in weights.items()}
+
+    w, iterations = minimise(evaluate, [0], 3 + n_t + n_c, max_iter, tol)[0]
+    return w[:-1], float(w[-1]), iterations
 
 
 def logistic_scoring_stage(names: list[str], weights, intercept: float, levels: dict[str, list[str]]) -> SQLTransformer:

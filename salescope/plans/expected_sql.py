@@ -875,6 +875,32 @@ GROUP BY p.source_file
 )
 
 
+STANDARD_SPELLINGS = """
+WITH clean AS (
+    SELECT DISTINCT customer_id, ym, brand, segment,
+           CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+           CASE WHEN isnan(net_revenue) THEN NULL ELSE net_revenue END AS net_revenue,
+           CASE WHEN isnan(discount) THEN NULL ELSE discount END AS discount
+    FROM invoice_lines
+),
+customers AS (SELECT DISTINCT * FROM customer_master),
+texts AS (
+    SELECT 'brand' AS column_name, brand AS value FROM clean
+    UNION ALL SELECT 'segment', segment FROM clean
+    UNION ALL SELECT 'territory', territory FROM customers
+    UNION ALL SELECT 'channel', channel FROM customers
+),
+counted AS (
+    SELECT column_name, value, lower(trim(value, ' ')) AS name, count(*) AS n
+    FROM texts WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT column_name, value,
+       first_value(value) OVER (PARTITION BY column_name, name ORDER BY n DESC, value) AS standard,
+       n AS "rows"
+FROM counted
+"""
+
+
 QUERIES = {
     "dedupe_sales_lines": DEDUPE_SALES_LINES,
     "dedupe_customers": DEDUPE_CUSTOMERS,
@@ -928,4 +954,5 @@ QUERIES = {
     "brand_month_trend": BRAND_MONTH_TREND,
     "late_loaded_lines": LATE_LOADED_LINES,
     "resent_lines_by_file": RESENT_LINES_BY_FILE,
+    "standard_spellings": STANDARD_SPELLINGS,
 }

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from salescope.functions.scores import apply_threshold as apply_threshold_col
 from salescope.functions.scores import prior_volume_score
-from salescope.operators import cleaning, enrich, evaluate, features, history, loads, models, profile, reports
+from salescope.operators import backtest, cleaning, enrich, evaluate, features, history, loads, models, profile, reports, spellings
 from salescope.sources import models as model_io
-from salescope.sources import csv_files, manifest, run_table, storage, tables, workbooks
+from salescope.sources import csv_files, manifest, run_table, sales_table, storage, tables, workbooks
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +60,16 @@ def line_discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.line_discount_bands(_clean(spark, data_dir))
 
 
+def standard_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a brand, segment, territory or channel with the standard
+    one of its name and the rows that hold it, written as a table."""
+    customers = cleaning.dedupe_customers(tables.customer_master(spark, data_dir))
+    counts = spellings.spelling_counts(_values(spark, data_dir), ["brand", "segment"]).unionByName(spellings.spelling_counts(customers, ["territory", "channel"]))
+    path = storage.run_path(spark, "spellings")
+    spellings.standard_spellings(counts).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- joins --------------------------------------------------------------------
 
 
@@ -191,8 +201,9 @@ def history_leak_check(spark: SparkSession, data_dir: str, target_brand: str = h
 def base_table(
     spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET, keep_order: bool = False
 ) -> DataFrame:
-    """The line-level analytical base table with point-in-time history."""
-    clean = _clean(spark, data_dir)
+    """The line-level analytical base table with point-in-time history.  Only
+    ``keep_order`` needs to read when and where each line landed."""
+    clean = _clean(spark, data_dir) if keep_order else _values(spark, data_dir)
     enriched = enrich.enrich_lines(clean, tables.customer_master(spark, data_dir))
     return history.base_table(enriched, clean, target_brand, keep_order=keep_order)
 
@@ -297,12 +308,14 @@ def run_metrics_table(
     spark: SparkSession, data_dir: str, run_id: str | None = None, experiment: str = "propensity"
 ) -> DataFrame:
     """Append the five evaluation metrics of one run to the run table and
-    return the appended rows.  A run id is generated when none is given."""
+    return the appended rows.  A run id is generated when none is given; one that
+    an earlier run has is rejected."""
     run_id = run_id or uuid.uuid4().hex
+    path = storage.work_path(spark, "runs", "table")
+    run_table.claim_run(spark, path, run_id)
     counts = evaluate.confusion_counts(scored_model_rows(spark, data_dir))
     metrics = evaluate.hard_label_auc_from_counts(evaluate.positive_metrics(counts))
     rows = run_table.metric_rows(metrics, experiment, run_id, RUN_METRICS)
-    path = storage.work_path(spark, "runs", "table")
     run_table.append_run(rows, path)
     return run_table.read_run(spark, path, run_id)
 
@@ -350,9 +363,8 @@ def _checkpointed_model_table(
     spread over the cluster's cores first: its readers are iterative,
     CPU-bound fits, and adaptive execution would otherwise pack a small table
     into very few partitions."""
-    rows = history.model_table(
-        _clean(spark, data_dir), tables.customer_master(spark, data_dir), target_brand, history=history_kind
-    )
+    lines = _clean(spark, data_dir) if history_kind == "same_month" else _values(spark, data_dir)
+    rows = history.model_table(lines, tables.customer_master(spark, data_dir), target_brand, history=history_kind)
     storage.ensure_checkpoint_dir(spark)
     return rows.repartition(spark.sparkContext.defaultParallelism).checkpoint(eager=True)
 
@@ -542,22 +554,62 @@ def boosted_early_stopping(
     return models.boosting_rounds(spark, fit)
 
 
+PROPENSITY_SCHEMA = (
+    "customer_id bigint, month date, territory string, channel string, prior_discount double, prior_volume double, label int, is_test boolean, probability double"
+)
+
+
+def _propensity_name(data_dir: str, target_brand: str) -> str:
+    return f"customer-month-propensity-{storage.stable_key(data_dir, target_brand)}"
+
+
+def _stored_scores(spark: SparkSession, scores: DataFrame) -> DataFrame:
+    path = storage.run_path(spark, "propensity", "scores")
+    scores.write.parquet(path)
+    return spark.read.schema(scores.schema).parquet(path)
+
+
 def customer_month_propensity(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
     """Chance that each customer buys the target brand in each month, judged by
     earlier months only, with territory and channel.
 
-    Fits the logistic model on the training customer-months and writes it and
-    the scores of all customer-months to a new folder of the run."""
+    Fits the logistic model on the training customer-months, saves it as the
+    latest one for this data and brand, and writes the scores of all
+    customer-months as a table.  Without customer-months there is no model and
+    no score."""
     rows = features.with_split(_checkpointed_model_table(spark, data_dir, target_brand, "point_in_time"))
     train = rows.where(~F.col("is_test"))
+    if train.isEmpty():
+        return spark.createDataFrame([], PROPENSITY_SCHEMA)
     fit = models.fit_logistic(train, features.fit_feature_pipeline(train))
-    folder = storage.run_path(spark, "propensity")
-    model_io.save_model(fit.model, f"{folder}/model")
+    model_io.save_named(spark, fit.model, _propensity_name(data_dir, target_brand))
     scores = models.score(fit.model, rows).select(
         *features.KEY_COLUMNS, *features.HISTORY_FEATURES, "label", "is_test", "probability"
     )
-    scores.write.parquet(f"{folder}/scores")
-    return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
+    return _stored_scores(spark, scores)
+
+
+def next_month_propensity(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
+    """Chance that each listed customer buys the target brand in the month after
+    the latest sales, for planning ahead, written as a table.
+
+    Scores with the model that ``customer_month_propensity`` saved last; only if
+    it never ran for this data, it runs first."""
+    name = _propensity_name(data_dir, target_brand)
+    model = model_io.load_latest(spark, name)
+    if model is None:
+        customer_month_propensity(spark, data_dir, target_brand)
+        model = model_io.load_latest(spark, name)
+    inputs = history.next_month_inputs(_values(spark, data_dir), tables.customer_master(spark, data_dir), target_brand)
+    if model is None:
+        return inputs.withColumn("probability", F.lit(None).cast("double")).where("false")
+    return _stored_scores(spark, models.score(model, inputs).select(*inputs.columns, "probability"))
+
+
+def propensity_backtest(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
+    """Year by year, how well the propensity model fitted on all earlier years
+    predicts who buys the target brand."""
+    return backtest.yearly_backtest(_checkpointed_model_table(spark, data_dir, target_brand, "point_in_time"))
 
 
 def slice_monthly_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -653,6 +705,33 @@ def ingest_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/sales_rows")
 
 
+def load_verified_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales of landed workbooks that match their manifest pin into the
+    stored clean sales table, and return those that ``invoice_lines`` lacks.
+
+    Files that do not match, have no pin or cannot be read go to the quarantine
+    table with their reason.  The clean table starts from ``invoice_lines`` and
+    takes every sale once, so running the job again changes nothing."""
+    root = storage.work_path(spark, "verified", storage.stable_key(data_dir))
+    landed, lines = tables.landed_files(spark, data_dir), tables.invoice_lines(spark, data_dir)
+    status = manifest.audit_landed_files(landed, tables.file_manifest(spark, data_dir)).select("path", "status")
+    verified = landed.join(status.where("status = 'ok'"), "path", "left_semi")
+    storage.ensure_checkpoint_dir(spark)
+    parsed = workbooks.parse_landed_files(verified).checkpoint(eager=True)
+    unverified = status.where("status in ('mismatch', 'unpinned')").select("path", F.col("status").alias("reason"))
+    workbooks.quarantined_files(parsed).unionByName(unverified).write.mode("overwrite").parquet(f"{root}/quarantine")
+    sales = workbooks.landed_sales(workbooks.sales_rows(parsed), landed)
+    new = cleaning.unknown_sales(cleaning.clean_lines(sales), cleaning.distinct_lines(lines))
+    path = storage.run_path(spark, "verified", "new_sales")
+    new.write.parquet(path)
+    new = spark.read.schema(new.schema).parquet(path)
+    clean_sales = f"{root}/clean_sales"
+    if not sales_table.version(spark, clean_sales):
+        sales_table.merge_sales(lines, clean_sales)
+    sales_table.merge_sales(new, clean_sales)
+    return new.drop("line_id")
+
+
 def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every landed or pinned path against the manifest, written as a table."""
     audit = manifest.audit_landed_files(tables.landed_files(spark, data_dir), tables.file_manifest(spark, data_dir))

@@ -2,7 +2,8 @@
 
 Runs are appended, never overwritten; each run writes its rows in one
 append, so a failed run leaves no partial rows visible to readers of the
-committed files.
+committed files.  A run claims its id before it starts, so that an id never
+names two runs.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.sources.storage import publish, stable_key
+
 RUN_TABLE_SCHEMA = "experiment string, run_id string, kind string, name string, value double"
 RUN_COLUMNS = ("experiment", "run_id", "kind", "name", "value")
 
@@ -32,6 +35,15 @@ def param_rows(spark: SparkSession, params: dict[str, float | None], experiment:
     return spark.createDataFrame(rows, RUN_TABLE_SCHEMA)
 
 
+def claim_run(spark: SparkSession, table_path: str, run_id: str) -> None:
+    """Reserve a run id for one run; a used id raises a ``ValueError``, also
+    where two runs ask for it at once."""
+    try:
+        publish(spark, f"{table_path}-ids/{stable_key(run_id)}", run_id)
+    except FileExistsError:
+        raise ValueError(f"run id {run_id!r} has been used; every run needs its own") from None
+
+
 def append_run(rows: DataFrame, table_path: str) -> None:
     rows.select(*RUN_COLUMNS).write.mode("append").parquet(table_path)
 

@@ -11,6 +11,7 @@ import hashlib
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +64,34 @@ def stable_key(*values: object) -> str:
     """A short deterministic key for naming artefacts derived from inputs."""
     text = "|".join(str(v) for v in values)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
+
+
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file whole, in one step.  Of several jobs that publish the
+    same path only one succeeds; the others get a ``FileExistsError``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    place, conf = hadoop.Path(path), spark._jsc.hadoopConfiguration()
+    draft = hadoop.Path(place.getParent(), f"_{uuid.uuid4().hex}")
+    stream = place.getFileSystem(conf).create(draft, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    without_overwriting = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(place.toUri(), conf).rename(draft, place, without_overwriting)
+    except Py4JJavaError as error:
+        place.getFileSystem(conf).delete(draft, False)
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            raise FileExistsError(path) from None
+        raise
+
+
+def published(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files published in a folder, in order; none if it is missing."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in files.listStatus(place)] if files.exists(place) else []
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def read_published(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()["value"]
