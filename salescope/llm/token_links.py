@@ -14,7 +14,9 @@ such spaces, and every distinct part is aligned once per worker.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -38,26 +40,13 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Part:
-    """One aligned part of a text: token counts, its groups as text, and a
-    number ``a * size_b + b`` for every link.  ``groups`` is None if a
-    tokenizer does not give the part's bytes back."""
-
-    __slots__ = ("n_a", "n_b", "n_groups", "groups", "links")
-
-    def __init__(self, a: list[int], b: list[int], ends_a: list[int], ends_b: list[int], size_b: int):
-        self.n_a, self.n_b = len(a), len(b)
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted(set(ends_a) & set(ends_b)):
-            # Tokens without bytes end where the one before them does.
-            first_i, first_j = i, j
-            while i < len(a) and ends_a[i] <= end:
-                i += 1
-            while j < len(b) and ends_b[j] <= end:
-                j += 1
-            groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-            links += [x * size_b + y for x, at in zip(a[first_i:i], ends_a[first_i:i]) if at == end for y, to in zip(b[first_j:j], ends_b[first_j:j]) if to == end]
-        self.n_groups, self.groups, self.links = len(groups), ";".join(groups), np.array(links, np.int64)
+Part = tuple[int, int, int, str, bytes]
+"""One aligned part of a text: tokens of both kinds, groups, the groups as text,
+and for every link ``a * pieces + b`` as a 64-bit number.  ``(-1, 0, 0, "", b"")``
+if a tokenizer does not give the part's bytes back."""
+UNALIGNED: Part = (-1, 0, 0, "", b"")
+BLOCK_PARTS = 5000
+"""Parts that the libraries encode at a time; what they return is large."""
 
 
 class Aligner:
@@ -76,48 +65,70 @@ class Aligner:
         self.size_b = self.b.get_piece_size()
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.size_b)]
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
-        self.known: dict[str, Part | None] = {}
+        self.names = [str(i) for i in range(max(self.size_b, 1 + max(self.bytes_a)))]
+        self.known: dict[str, Part] = {}
         self.known_bytes = 0
 
-    @staticmethod
-    def ends(spans: list[int], written: list[bytes], plain: bool) -> list[int]:
-        """Byte at which every token ends.  In a part of one-byte characters
-        those are the library's offsets."""
-        return spans if plain else np.cumsum([len(w) for w in written]).tolist()
-
-    def align(self, parts: list[str]) -> list[Part | None]:
+    def align(self, parts: list[str]) -> list[Part]:
         """Align distinct parts, each with a leading space."""
-        found = []
+        encoded_a = self.a.encode_batch(parts, add_special_tokens=False)
         encoded_b = self.b.encode([part[1:] for part in parts], return_type="proto", num_threads=1)
-        for part, a, b in zip(parts, self.a.encode_batch(parts, add_special_tokens=False), encoded_b):
-            ids_b, spans_b = [], []
-            for piece in b.pieces:
-                ids_b.append(piece.id)
-                spans_b.append(piece.end + 1)
-            written_a, written_b = [self.bytes_a[i] for i in a.ids], [self.bytes_b[i] for i in ids_b]
+        found = []
+        for part, a, b in zip(parts, encoded_a, encoded_b):
+            ids_a, pieces = a.ids, b.pieces
+            ids_b = [piece.id for piece in pieces]
+            written_a, written_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
             data = part.encode()
             if b"".join(written_a) != data or b"".join(written_b) != data:
-                found.append(None)
-                continue
-            plain = part.isascii()
-            ends_a = self.ends([end for _, end in a.offsets], written_a, plain)
-            found.append(Part(a.ids, ids_b, ends_a, self.ends(spans_b, written_b, plain), self.size_b))
+                found.append(UNALIGNED)
+            elif len(data) == len(part):
+                # One byte a character: the libraries' offsets are the places of the bytes.
+                found.append(self.cut(ids_a, ids_b, [end for _, end in a.offsets], [piece.end + 1 for piece in pieces]))
+            else:
+                found.append(self.cut(ids_a, ids_b, list(accumulate(map(len, written_a))), list(accumulate(map(len, written_b)))))
         return found
 
-    def __call__(self, texts: pa.StringArray) -> Iterator[list[Part | None]]:
-        """The parts of every text."""
+    def cut(self, ids_a: list[int], ids_b: list[int], ends_a: list[int], ends_b: list[int]) -> Part:
+        """Cut both lists of tokens wherever tokens of both end together.  Every
+        token has a byte at least, so a cut links one pair."""
+        names, groups, links = self.names, [], []
+        i = j = first_i = first_j = 0
+        while i < len(ids_a):
+            if ends_a[i] < ends_b[j]:
+                i += 1
+            elif ends_a[i] > ends_b[j]:
+                j += 1
+            else:
+                links.append(ids_a[i] * self.size_b + ids_b[j])
+                i, j = i + 1, j + 1
+                groups.append(",".join([names[x] for x in ids_a[first_i:i]]) + "|" + ",".join([names[x] for x in ids_b[first_j:j]]))
+                first_i, first_j = i, j
+        return len(ids_a), len(ids_b), len(links), ";".join(groups), array("q", links).tobytes()
+
+    def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, list[str], list[bytes]]:
+        """For every text: token counts of both kinds and groups as one row of
+        numbers, the groups as text, and the links."""
         cut = split_parts(texts)
         coded = cut.flatten().dictionary_encode()
         parts = coded.dictionary.to_pylist()
         new = [part for part in parts if part not in self.known]
-        added = dict(zip(new, self.align(new)))
+        added = {}
+        for start in range(0, len(new), BLOCK_PARTS):
+            some = new[start : start + BLOCK_PARTS]
+            added.update(zip(some, self.align(some)))
         aligned = [added[part] if part in added else self.known[part] for part in parts]
         if len(self.known) < KNOWN_WORDS // 2 and self.known_bytes < KNOWN_BYTES:
             self.known |= added
-            self.known_bytes += sum(8 * len(part) for part in new)
-        places, ends = coded.indices.to_pylist(), (cut.offsets.to_numpy() - cut.offsets[0].as_py()).tolist()
-        for start, end in zip(ends, ends[1:]):
-            yield [aligned[i] for i in places[start:end]]
+            self.known_bytes += sum(map(len, new))
+        places = coded.indices.to_numpy()
+        ends = cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        counts = np.array([part[:3] for part in aligned], np.int64).reshape(-1, 3)
+        failed = np.diff(np.append(0, np.cumsum(counts[places, 0] < 0))[ends]) > 0
+        totals = np.diff(np.vstack([np.zeros((1, 3), np.int64), np.cumsum(counts[places], axis=0)])[ends], axis=0)
+        kept = ~failed & (pc.binary_length(texts).to_numpy() > 0)
+        groups, links = [part[3] for part in aligned], [part[4] for part in aligned]
+        of_text = [places[a:b].tolist() if keep else [] for a, b, keep in zip(ends[:-1].tolist(), ends[1:].tolist(), kept.tolist())]
+        return totals * kept[:, None], [";".join([groups[i] for i in held]) for held in of_text], [b"".join([links[i] for i in held]) for held in of_text]
 
 
 def split_parts(texts: pa.StringArray) -> pa.ListArray:
@@ -147,16 +158,12 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str, id_col: st
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = once_per_worker(f"links of {byte_file} and {piece_file}", lambda: Aligner(byte_file, piece_file))
         for batch in slices(batches, most=SLICE_BYTES):
-            rows = []
-            for parts, size in zip(aligner(batch.column(1)), pc.binary_length(batch.column(1)).to_pylist()):
-                parts = parts if size and None not in parts else []
-                links = np.concatenate([p.links for p in parts]) if parts else np.zeros(0, np.int64)
-                counts = [sum(getattr(p, name) for p in parts) for name in ("n_a", "n_b", "n_groups")]
-                rows.append((*counts, len(links), ";".join([p.groups for p in parts]), links))
-            names = ["n_a", "n_b", "n_groups", "n_links", "groups", "links"]
-            columns = [pa.array(column, pa.int64()) for column in list(zip(*rows))[:4]]
-            columns += [pa.array([r[4] for r in rows], pa.string()), pa.array([r[5] for r in rows], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", *names])
+            totals, groups, links = aligner(batch.column(1))
+            sizes = np.array([len(held) // 8 for held in links], np.int64)
+            flat = pa.array(np.frombuffer(b"".join(links), np.int64))
+            columns = [pa.array(column) for column in (*np.ascontiguousarray(totals.T), sizes)]
+            columns += [pa.array(groups, pa.string()), pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), flat)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 
     picked = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     return picked.mapInArrow(align, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>").withColumnRenamed("id", id_col)
