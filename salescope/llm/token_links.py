@@ -29,7 +29,8 @@ from salescope.llm.tables import stored
 from salescope.llm.words import slices
 
 CUT = "\x00"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
+"""Bytes of text, about, aligned at a time: the larger, the fewer parts are aligned again."""
 
 
 def byte_letters() -> dict[str, int]:
@@ -45,7 +46,7 @@ Part = tuple[int, int, int, str, bytes]
 and for every link ``a * pieces + b`` as a 64-bit number.  ``(-1, 0, 0, "", b"")``
 if a tokenizer does not give the part's bytes back."""
 UNALIGNED: Part = (-1, 0, 0, "", b"")
-BLOCK_PARTS = 5000
+BLOCK_PARTS = 1000
 """Parts that the libraries encode at a time; what they return is large."""
 
 
@@ -77,7 +78,7 @@ class Aligner:
         for part, a, b in zip(parts, encoded_a, encoded_b):
             ids_a, pieces = a.ids, b.pieces
             ids_b = [piece.id for piece in pieces]
-            written_a, written_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
+            written_a, written_b = list(map(self.bytes_a.__getitem__, ids_a)), list(map(self.bytes_b.__getitem__, ids_b))
             data = part.encode()
             if b"".join(written_a) != data or b"".join(written_b) != data:
                 found.append(UNALIGNED)
