@@ -77,24 +77,31 @@ def ngram_counts(texts: pa.StringArray) -> np.ndarray:
     return out
 
 
+SLICE_ROWS = 500
+"""Texts scored at a time; each takes a row of n-gram counts, however short it is."""
+
+
 def has_letter(texts: pa.StringArray) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
 
 
 def train_languages(labelled: DataFrame, rows: int = TRAINING_ROWS, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit the bit classifiers on about ``rows`` of the labelled documents.
+    """Fit the bit classifiers on at most about ``rows`` of the labelled documents,
+    dealt evenly to the languages, so that rare ones keep theirs.
 
     Tasks add up n-gram counts by language; one row of counts per language and
     task comes back, so what the driver holds depends on the number of
     languages alone.  Every document counts with its n-gram shares, so long
     ones don't outweigh others.  Rows without a language or text are skipped."""
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, rows / max(labelled.count(), 1))
-    sample = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).sample(fraction=share, seed=5)
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy(F.col(lang).alias("lang")).count().collect()}
+    shares = {name: min(1.0, rows / len(counts) / count) for name, count in counts.items()}
+    sample = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    sample = sample.sampleBy("lang", shares, seed=5) if shares else sample
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in slices(batches, most=1 << 19):
+        for batch in slices(batches, most=1 << 19, rows=SLICE_ROWS):
             counts = ngram_counts(batch.column(0))
             counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
             langs = np.array(batch.column(1).to_pylist(), object)
@@ -140,7 +147,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in slices(batches, most=1 << 19):
+        for batch in slices(batches, most=1 << 19, rows=SLICE_ROWS):
             texts = batch.column(1)
             counts = ngram_counts(texts)
             sizes = np.maximum(counts.sum(axis=1, keepdims=True), 1) / SHARPNESS

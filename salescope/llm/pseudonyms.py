@@ -72,8 +72,23 @@ def permute_text(value: Column, key: str) -> Column:
     return F.concat(left, right)
 
 
+def with_digits(value: Column, digits: Column) -> Column:
+    """The value with its digits replaced by others, in order."""
+
+    def put(digits: Column) -> Column:
+        def step(state: Column, char: Column) -> Column:
+            number = char.rlike("[0-9]")
+            new = F.when(number, digits.substr(state["at"] + 1, F.lit(1))).otherwise(char)
+            return F.struct((state["at"] + number.cast("int")).alias("at"), F.concat(state["out"], new).alias("out"))
+
+        return F.aggregate(F.split(value, ""), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda state: state["out"])
+
+    # As an array's only element, the new digits are worked out once.
+    return F.transform(F.array(digits), put)[0]
+
+
 def card_pseudonym(card: Column, key: str) -> Column:
-    """Keeps the first digit and the separators, and ends in the right check digit."""
+    """Of a card's digits: keeps the first and ends in the right check digit."""
     moved = F.concat(card.substr(1, 1), permute_text(card.substr(F.lit(2), F.length(card) - 2), key))
     digits = F.regexp_replace(moved, "[^0-9]", "")
     fitting = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(digits, d.cast("string"))))
@@ -102,13 +117,15 @@ def pseudonym(value: Column, key: str) -> Column:
     octets = F.forall(F.split(value, r"\."), lambda p: p.try_cast("int") < 256)
     name = F.regexp_extract(value, r"^(.*)(\.[A-Za-z]+)$", 1)
     prefix = F.regexp_extract(value, r"^(\+[0-9]{1,3}[ -]?)?", 1)
-    phone = F.concat(prefix, permute_text(value.substr(F.length(prefix) + 1, F.length(value)), key))
+    number = value.substr(F.length(prefix) + 1, F.length(value))
+    digits = F.regexp_replace(number, "[^0-9]", "")
+    phone = F.concat(prefix, with_digits(number, permute_text(digits, key)))
     return (
         F.when(value.contains("@"), F.concat(permute_text(name, key), value.substr(F.length(name) + 1, F.length(value))))
         .when(value.rlike(f"^{DATE}$"), F.when(date.isNotNull(), date_pseudonym(date, key)).otherwise(value))
         .when(value.rlike(f"^{ADDRESS}$"), F.when(octets, address_pseudonym(value, key)).otherwise(value))
         .when(value.rlike(f"^{PHONE}$"), phone)
-        .when(F.call_function("luhn_check", F.regexp_replace(value, "[ -]", "")), card_pseudonym(value, key))
+        .when(F.call_function("luhn_check", F.regexp_replace(value, "[ -]", "")), with_digits(value, card_pseudonym(F.regexp_replace(value, "[ -]", ""), key)))
         .otherwise(value)
     )
 
@@ -117,6 +134,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """Replace personal data in ``text`` and count the replaced values in
     ``n_replaced``.
 
+    Cards and phone numbers get the same digits however they are separated.
+
     A null text stays null with count 0.  All other columns stay, except that
     one named ``n_replaced`` is overwritten.  Repeated rows stay equal."""
     value = F.col(text)

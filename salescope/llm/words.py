@@ -31,9 +31,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds about ``most`` bytes of text (one
-    longer text stays whole).  Null texts become empty ones."""
+    longer text stays whole) and at most ``rows`` texts.  Null texts become empty ones."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -46,7 +46,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SL
         start = 0
         while start < len(ends):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+            stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, before + most, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -103,6 +103,11 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert sum(digits[::2]) % 10 == (-sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 and wrong == "4041894974608796"
     assert found[3]["text"].split()[1::2] == ["2023-02-30", "10.0.0.256"] and found[3]["n_replaced"] == 2
     assert (found[4]["text"], found[4]["n_replaced"], found[5]["text"]) == (None, 0, "")
+    same = ["4041894974608795", "4041 8949 7460 8795", "4041-8949-7460-8795", "988 555-2485", "988-555-2485", "(988) 555-2485"]
+    spelt = by_id(pseudonyms.replace_personal_data(spark.createDataFrame(list(enumerate(same)), "doc_id long, text string"), "key"))
+    digits = [re.sub("[^0-9]", "", spelt[i]["text"]) for i in range(6)]
+    assert len(set(digits[:3])) == len(set(digits[3:])) == 1 and digits[0] != "4041894974608795" and digits[3] != "9885552485"
+    assert [re.sub("[0-9]", "0", r) for r in same] == [re.sub("[0-9]", "0", spelt[i]["text"]) for i in range(6)]
     values = spark.range(20_000).select(F.lpad(F.col("id").cast("string"), 5, "0").alias("v"))
     assert values.select(pseudonyms.permute_text(F.col("v"), "key")).distinct().count() == 20_000
 
@@ -194,6 +199,13 @@ def test_pieces_are_about_as_few_as_the_library_finds(spark, data_root):
     assert found <= 1.02 * sum(map(len, SentencePieceProcessor(model_file=PIECE_FILE).encode(texts)))
 
 
+def test_a_rare_language_is_learnt(spark):
+    made = [(i, "abcde abc " * 5, "aa") for i in range(3000)] + [(i, "xyzw zyx " * 5, "zz") for i in range(3000, 3010)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    found = languages.predict_languages(docs, languages.train_languages(docs, rows=40))
+    assert {(r["lang_pred"], r["count"]) for r in found.groupBy("lang_pred").count().collect()} == {("aa", 3000), ("zz", 10)}
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
 def test_document_pieces_come_with_the_text_they_decode_to(spark, docs, rows, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
