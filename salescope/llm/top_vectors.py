@@ -1,20 +1,23 @@
 """Exact nearest vectors by inner product, in three phases.
 
 The components of all vectors are dealt to a few lists, and an inner product is
-the sum of its parts by list.  First, each list names the candidates with its
-highest parts; the k-th best full score among them is a safe cutoff, as at
-least k candidates reach it.  Second, a candidate whose parts all stay below
-the cutoff divided by the number of lists can't reach the cutoff, so each list
-passes on only entries from there up.  Third, the full scores of what was
-passed on are resolved exactly.
-
-Vectors are packed in blocks of bounded size.  Every block of queries meets
-every block of candidates, and a block returns at most k entries per query.
+the sum of its parts by list.  First, each list names those with its highest
+parts among every sixteenth candidate; the k-th best full score of them is a safe
+cutoff, as at least k candidates reach it.  Second, a candidate whose parts all
+stay below the cutoff divided by the number of lists can't reach the cutoff, so
+each list passes on only entries from there up.  Third, the full scores of what
+was passed on are resolved exactly.
+
+Vectors are packed in blocks of bounded size, similar ones together.  A block of
+queries meets one block of candidates after the other, keeps its best k entries,
+raises its cutoffs with them, and skips blocks that can't hold a better one.  So a
+task returns at most k entries per query.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,10 @@ from salescope.llm.tables import stored
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 2048
 LISTS = 2
-EXACT = 2.0**53
-"""Below it, floating-point sums of whole numbers are exact."""
+NAMED = 16
+"""The first phase looks at one candidate in so many."""
+EXACT = {np.float32: 2.0**24, np.float64: 2.0**53}
+"""Below them, floating-point sums of whole numbers are exact."""
 LOWEST = -(2**60)
 """Cutoff of a query that every candidate reaches."""
 
@@ -41,6 +46,12 @@ def quantized(vectors: DataFrame, id_col: str, vector: str, scale: int) -> DataF
     return vectors.where(F.col(vector).isNotNull() & finite).select(F.col(id_col).cast("long").alias("id"), whole.alias("vector"))
 
 
+def similar_together(rows: DataFrame) -> DataFrame:
+    """Sort the vectors of each partition by the signs of their first components."""
+    signs = F.transform(F.slice("vector", 1, 16), lambda x: x >= 0)
+    return rows.sortWithinPartitions(signs)
+
+
 def packed(rows: DataFrame, size: int) -> DataFrame:
     """Pack vectors of equal length in blocks of up to ``size``: their ids and
     their numbers row by row, in the smallest type that holds them."""
@@ -74,10 +85,13 @@ def packed(rows: DataFrame, size: int) -> DataFrame:
 
 def unpack(ids: bytes, numbers: bytes, kind: str) -> tuple[np.ndarray, np.ndarray]:
     found = np.frombuffer(ids, np.int64)
-    return found, np.frombuffer(numbers, kind).reshape(len(found), -1).astype(np.int64)
+    return found, np.frombuffer(numbers, kind).reshape(len(found), -1)
+
+
+Meeting = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[Meeting]:
     """Blocks that meet and hold vectors of equal length: query ids, cutoffs,
     queries, candidate ids, candidates."""
     for batch in batches:
@@ -86,49 +100,99 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ..
             query_ids, queries = unpack(row["query_ids"], row["queries"], row["query_kind"])
             ids, candidates = unpack(row["ids"], row["numbers"], row["kind"])
             if queries.shape[1] == candidates.shape[1] + 1:
-                yield query_ids, queries[:, 0], queries[:, 1:], ids, candidates
+                yield query_ids, queries[:, 0].astype(np.int64), queries[:, 1:], ids, candidates
+
+
+def by_queries(met: Iterator[Meeting]) -> Iterator[Iterator[Meeting]]:
+    """Successive meetings of the same block of queries."""
+    return (group for _, group in groupby(met, lambda meeting: meeting[0].tobytes()))
+
+
+def largest(numbers: np.ndarray) -> float:
+    return max(float(numbers.max(initial=0)), -float(numbers.min(initial=0)))
+
+
+def highest_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """A score per query that no candidate of the block exceeds, from the range of each component."""
+    low, high = (edge.astype(np.int64) for edge in (candidates.min(axis=0), candidates.max(axis=0)))
+    return np.maximum(queries, 0) @ high + np.minimum(queries, 0) @ low
 
 
 class BlockPair:
     """Partial inner products of a block of queries with a block of candidates."""
 
     def __init__(self, queries: np.ndarray, candidates: np.ndarray, lists: int):
-        bound = float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * max(1, queries.shape[1])
-        kind = np.float64 if bound < EXACT else np.int64
+        bound = largest(queries) * largest(candidates) * max(1, queries.shape[1]) * lists
+        kind = next((kind for kind, limit in EXACT.items() if bound < limit), np.int64)
         edges = np.linspace(0, queries.shape[1], lists + 1).astype(int)
         self.parts = [
             queries[:, a:b].astype(kind) @ candidates[:, a:b].astype(kind).T for a, b in zip(edges[:-1], edges[1:])
         ]
 
-    def named(self, k: int, skip: np.ndarray) -> list[np.ndarray]:
-        """For every query, the full scores of the candidates that lead a list."""
-        total = sum(self.parts)
+    def named(self, k: int, skip: np.ndarray) -> np.ndarray:
+        """For every query, the full scores of the candidates that lead a list;
+        the lowest number stands for all others."""
+        total = sum(self.parts).astype(np.int64)
         leaders = np.zeros(total.shape, bool)
         for part in self.parts:
             part = np.where(skip, part.min(initial=0) - 1, part)
             top = np.argpartition(part, -k, axis=1)[:, -k:] if part.shape[1] > k else np.arange(part.shape[1])[None, :]
             np.put_along_axis(leaders, np.broadcast_to(top, (len(part), top.shape[1])), True, axis=1)
-        return [np.sort(row[lead])[::-1][:k].astype(np.int64) for row, lead in zip(total, leaders & ~skip)]
+        return np.where(leaders & ~skip, total, LOWEST)
 
     def resolved(self, cutoffs: np.ndarray, skip: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, candidate and full score of all entries that reach the query's cutoff."""
-        passed = self.parts[0] * len(self.parts) >= cutoffs[:, None]
+        share = np.ceil(cutoffs / len(self.parts))[:, None]
+        passed = self.parts[0] >= share
         for part in self.parts[1:]:
-            passed |= part * len(self.parts) >= cutoffs[:, None]
+            passed |= part >= share
         query, candidate = np.nonzero(passed & ~skip)
         scores = sum(part[query, candidate] for part in self.parts).astype(np.int64)
         enough = scores >= cutoffs[query]
         return query[enough], candidate[enough], scores[enough]
 
 
+def named_scores(met: Iterator[Meeting], k: int, lists: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First phase: query ids, and for each the k highest full scores of candidates that lead a list."""
+    for group in by_queries(met):
+        best = None
+        for query_ids, _, queries, ids, candidates in group:
+            scores = BlockPair(queries, candidates, lists).named(k, query_ids[:, None] == ids[None, :])
+            best = scores if best is None else np.concatenate([best, scores], axis=1)
+            best = np.partition(best, -k, axis=1)[:, -k:] if best.shape[1] > k else best
+        yield query_ids, best
+
+
+def best_entries(met: Iterator[Meeting], k: int, lists: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Second and third phase: query ids, candidate ids and scores of the k best
+    entries per query that reach its cutoff, smaller ids first among equal scores."""
+    for group in by_queries(met):
+        query = found = score = np.empty(0, np.int64)
+        raised = None
+        for query_ids, cutoffs, queries, ids, candidates in group:
+            raised = cutoffs if raised is None else raised
+            open_ = np.flatnonzero(highest_scores(queries, candidates) >= raised)
+            if not len(open_):
+                continue
+            pair = BlockPair(queries[open_], candidates, lists)
+            row, column, more = pair.resolved(raised[open_], query_ids[open_, None] == ids[None, :])
+            query, found, score = (np.concatenate(x) for x in ((query, open_[row]), (found, ids[column]), (score, more)))
+            order = np.lexsort((found, -score, query))
+            query, found, score = query[order], found[order], score[order]
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            last = place == k - 1
+            raised = raised.copy()
+            raised[query[last]] = np.maximum(raised[query[last]], score[last])
+            query, found, score = query[place < k], found[place < k], score[place < k]
+        yield query_ids[query], found, score
+
+
 def local_scores(met: DataFrame, k: int, lists: int) -> DataFrame:
-    """First phase: per query and candidate block, the full scores of the
-    candidates that lead a list."""
+    """Per task and query, the highest full scores of the candidates that lead a list."""
 
     def phase(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for query_ids, _, queries, ids, candidates in meetings(batches):
-            scores = BlockPair(queries, candidates, lists).named(k, query_ids[:, None] == ids[None, :])
-            columns = [pa.array(query_ids), pa.array(scores, pa.list_(pa.int64()))]
+        for query_ids, scores in named_scores(meetings(batches), k, lists):
+            columns = [pa.array(query_ids), pa.array(list(scores), pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, names=["query_id", "scores"])
 
     return met.mapInArrow(phase, "query_id long, scores array<long>")
@@ -136,23 +200,16 @@ def local_scores(met: DataFrame, k: int, lists: int) -> DataFrame:
 
 def safe_cutoffs(scores: DataFrame, k: int) -> DataFrame:
     """The k-th highest score named for each query; without k of them, the lowest number."""
-    best = scores.select("query_id", F.explode_outer("scores").alias("score"))
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc_nulls_last()))
-    kth = F.max(F.when(F.col("place") == k, F.col("score")))
-    return best.withColumn("place", place).where(F.col("place") <= k).groupBy("query_id").agg(F.coalesce(kth, F.lit(LOWEST)).alias("cutoff"))
+    best = scores.select("query_id", F.explode("scores").alias("score"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
+    return best.withColumn("place", place).where(F.col("place") == k).select("query_id", F.col("score").alias("cutoff"))
 
 
 def sufficient_entries(met: DataFrame, k: int, lists: int) -> DataFrame:
-    """Second and third phase: entries that reach the cutoff, at most ``k`` per
-    query from each candidate block, smaller ids first among equal scores."""
+    """Per task, the best entries that reach the cutoff, at most ``k`` per query."""
 
     def phase(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for query_ids, cutoffs, queries, ids, candidates in meetings(batches):
-            query, candidate, score = BlockPair(queries, candidates, lists).resolved(cutoffs, query_ids[:, None] == ids[None, :])
-            order = np.lexsort((ids[candidate], -score, query))
-            query, candidate, score = query[order], candidate[order], score[order]
-            kept = np.arange(len(query)) - np.searchsorted(query, query) < k
-            columns = [query_ids[query[kept]], ids[candidate[kept]], score[kept]]
+        for columns in best_entries(meetings(batches), k, lists):
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
     return met.mapInArrow(phase, "query_id long, vec_id long, score long")
@@ -169,19 +226,22 @@ def top_vectors(
     other vectors gets all of them.  Vectors of different length don't meet, and
     those that are null or hold null or non-finite components take no part.
     Ids are whole numbers, one per vector.  Extra columns are ignored."""
-    candidates = stored(packed(quantized(vectors, id_col, vector, scale), CANDIDATE_BLOCK), "candidate-blocks")
+    whole = quantized(vectors, id_col, vector, scale)
+    candidates = stored(packed(similar_together(whole), CANDIDATE_BLOCK), "candidate-blocks")
+    named = stored(packed(whole.where(F.pmod(F.xxhash64("id"), F.lit(NAMED)) == 0), CANDIDATE_BLOCK), "named-blocks")
     queries = stored(quantized(vectors.where(is_query), id_col, vector, scale), "queries")
 
-    def meet(cutoff: Column, rows: DataFrame) -> DataFrame:
-        """All pairs of a query block and a candidate block; a query's cutoff
-        travels as the first number of its vector."""
-        led = rows.select("id", F.concat(F.array(cutoff.cast("long")), "vector").alias("vector"))
+    def meet(cutoff: Column, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Every query block with one candidate block after the other; a query's
+        cutoff travels as the first number of its vector.  The hint keeps that
+        order and needs no broadcast."""
+        led = similar_together(rows).select("id", F.concat(F.array(cutoff.cast("long")), "vector").alias("vector"))
         blocks = stored(packed(led, QUERY_BLOCK), "query-blocks").toDF("query_ids", "queries", "query_kind")
-        return candidates.crossJoin(blocks)
+        return blocks.crossJoin(others.hint("shuffle_replicate_nl"))
 
-    cutoffs = safe_cutoffs(local_scores(meet(F.lit(0), queries), k, lists), k)
+    cutoffs = safe_cutoffs(local_scores(meet(F.lit(0), queries, named), k, lists), k)
     bounded = queries.join(cutoffs, F.col("id") == F.col("query_id"), "left")
-    entries = sufficient_entries(meet(F.coalesce("cutoff", F.lit(LOWEST)), bounded), k, lists)
+    entries = sufficient_entries(meet(F.coalesce("cutoff", F.lit(LOWEST)), bounded, candidates), k, lists)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return entries.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

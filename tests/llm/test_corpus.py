@@ -276,6 +276,26 @@ def test_top_vectors_match_brute_force(spark):
         assert got == [(i, -s) for s, i in scores]
 
 
+def test_vector_blocks_below_the_cutoff_are_skipped(monkeypatch):
+    rng = np.random.default_rng(5)
+    near, far = (rng.integers(50, 64, (40, 8)) * sign for sign in (1, -1))
+    multiplied = []
+
+    class Counted(top_vectors.BlockPair):
+        def __init__(self, queries, candidates, lists):
+            multiplied.append(candidates is near)
+            super().__init__(queries, candidates, lists)
+
+    monkeypatch.setattr(top_vectors, "BlockPair", Counted)
+    query_ids, lowest = np.arange(100, 103), np.full(3, top_vectors.LOWEST)
+    blocks = [(query_ids, lowest, near[:3], np.arange(40), near)] + [(query_ids, lowest, near[:3], np.arange(40, 80), far)] * 3
+    ((queries, found, scores),) = top_vectors.best_entries(iter(blocks), 5, 2)
+    assert multiplied == [True]
+    full = near[:3] @ near.T
+    expected = [(100 + q, i, full[q, i]) for q in range(3) for i in sorted(range(40), key=lambda i: (-full[q, i], i))[:5]]
+    assert list(zip(queries, found, scores)) == expected
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (1, 50)])
 def test_near_copies_match_brute_force(docs, rows, words, percent):
     found = by_id(near_copies.near_copies(docs, words, percent))
