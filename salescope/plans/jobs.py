@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.scores import apply_threshold as apply_threshold_col
 from salescope.functions.scores import prior_volume_score
-from salescope.operators import backtest, cleaning, enrich, evaluate, features, history, loads, models, profile, reports, spellings
+from salescope.operators import backtest, cleaning, enrich, evaluate, features, history, level_rates, loads, models, profile, reports, spellings
 from salescope.sources import models as model_io
 from salescope.sources import csv_files, manifest, run_table, sales_table, storage, tables, workbooks
 
@@ -612,6 +612,26 @@ def propensity_backtest(spark: SparkSession, data_dir: str, target_brand: str =
     return backtest.yearly_backtest(_checkpointed_model_table(spark, data_dir, target_brand, "point_in_time"))
 
 
+def many_level_propensity(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
+    """Chance that each customer buys the target brand in each month, learnt also
+    from who the customer is, whatever the number of customers.
+
+    Customer, territory and channel enter as their rates of purchase in earlier
+    months.  The model is saved as the latest one for this data and brand, with
+    the counts behind the rates beside it.  Without training rows there is no
+    model and no score."""
+    rows = features.with_split(_checkpointed_model_table(spark, data_dir, target_brand, "point_in_time"))
+    rated = level_rates.with_earlier_rates(rows).checkpoint(eager=True)
+    columns = [*features.KEY_COLUMNS, *features.HISTORY_FEATURES, "label", "is_test", *level_rates.RATES.values()]
+    train = rated.where(~F.col("is_test"))
+    if train.isEmpty():
+        return train.select(*columns, F.lit(None).cast("double").alias("probability"))
+    model = level_rates.fit_on_rates(train)
+    path = model_io.save_named(spark, model, f"many-level-propensity-{storage.stable_key(data_dir, target_brand)}")
+    level_rates.level_counts(rows).write.parquet(f"{path}-levels")
+    return _stored_scores(spark, models.score(model, rated).select(*columns, "probability"))
+
+
 def slice_monthly_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every (territory, channel, brand) slice of the base table: scale the
     history features over the slice, score with the saved boosted model and
@@ -653,13 +673,19 @@ def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe_all(rows, ["territory", "channel"], ["prior_discount", "prior_volume", "label"])
 
 
-def profiled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched clean lines with ratio and bands, written once to the shared
-    checkpoint folder because every profile reads them several times."""
+def _profiled_values(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = reports.with_ratio_and_bands(_values(spark, data_dir))
-    enriched = enrich.enrich_lines(clean, tables.customer_master(spark, data_dir))
-    storage.ensure_checkpoint_dir(spark)
-    return profile.profiled_table(enriched).checkpoint(eager=True)
+    return profile.profiled_table(enrich.enrich_lines(clean, tables.customer_master(spark, data_dir)))
+
+
+def profiled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched clean lines with ratio and bands, written once below the shared
+    checkpoint folder, by column, because profiles read them several times and
+    only some columns at a time."""
+    lines = _profiled_values(spark, data_dir)
+    path = storage.run_path(spark, "profiled_lines")
+    lines.write.parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -689,7 +715,7 @@ def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles and distinct counts of the numeric profiled columns."""
-    return profile.approx_column_profile(profiled_lines(spark, data_dir))
+    return profile.approx_column_profile(_profiled_values(spark, data_dir))
 
 
 # --- files --------------------------------------------------------------------

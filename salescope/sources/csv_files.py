@@ -9,6 +9,8 @@ written as a quoted empty field and reads back as empty text.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,19 +37,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-# Read-side null marker: no exported field consists of this single control
-# character, so only unquoted empty fields read as null and a quoted empty
-# field stays empty text.
-_READ_NULL_MARKER = "\u0001"
-
-
 def read_base_table_csv(spark: SparkSession, path: str, schema: str = BASE_TABLE_SCHEMA) -> DataFrame:
     """Read an exported base table with its declared schema; the month is
-    parsed from its ISO date text and its label rebuilt as ``YYYY-MM``."""
+    parsed from its ISO date text and its label rebuilt as ``YYYY-MM``.
+
+    Only unquoted empty fields are null.  Spark also takes any text that equals
+    its null marker as null, so each read draws a marker that no file can hold."""
     df = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
-        .option("nullValue", _READ_NULL_MARKER)
+        .option("nullValue", uuid.uuid4().hex)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -15,6 +15,7 @@ ROWS = [
     ("Norte ", "Tienda\nEsquina", -1234.5, "alta pils", dt.date(2023, 2, 1), 900000000001, 0.1 + 0.2, 0, 1e-12, 123456789.125, "2023-02"),
     (None, "", None, None, dt.date(2024, 12, 1), 3, None, 0, 5.0, 7.0, "2024-12"),
     (" Sur", "Bar", 3.0, "B" * 5000, dt.date(2019, 7, 1), 4, -2.0, 1, 0.3, 0.7, "2019-07"),
+    ("\u0001", "\u0000", 3.0, "null", dt.date(2019, 8, 1), 5, -2.0, 1, 0.3, 0.7, "2019-08"),
 ]
 
 
