@@ -900,6 +900,71 @@ SELECT column_name, value,
 FROM counted
 """
 
+# Cosine similarity of brands by customers, summed over the brands bought.
+BRAND_RECOMMENDATIONS = f"""
+WITH spellings AS ({STANDARD_SPELLINGS}),
+bought AS (
+    SELECT DISTINCT customer_id, standard AS brand
+    FROM invoice_lines JOIN spellings ON column_name = 'brand' AND value = brand
+    WHERE customer_id IS NOT NULL
+),
+sizes AS (SELECT brand, count(*) AS n FROM bought GROUP BY brand),
+common AS (
+    SELECT a.brand, b.brand AS other, count(*) AS n
+    FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.brand <> b.brand GROUP BY ALL
+),
+scores AS (
+    SELECT customer_id, other AS brand, round(sum(c.n / sqrt(s.n::DOUBLE * o.n)), 9) AS score
+    FROM bought JOIN common c USING (brand) JOIN sizes s USING (brand) JOIN sizes o ON o.brand = c.other
+    WHERE NOT EXISTS (FROM bought h WHERE h.customer_id = bought.customer_id AND h.brand = c.other)
+    GROUP BY ALL
+)
+SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, brand))::INT AS "rank", brand, score
+FROM scores WHERE score > 0 QUALIFY "rank" <= 3
+"""
+
+# Lines priced over five times, or under a fifth of, their brand's median price.
+SUSPECT_PRICES = _with(
+    f"""
+, spellings AS ({STANDARD_SPELLINGS}),
+priced AS (
+    SELECT line_id, source_file, source_row, customer_id, standard AS brand, (net_revenue + abs(discount)) / volume AS unit_price
+    FROM clean JOIN spellings ON column_name = 'brand' AND value = brand
+    WHERE volume > 0 AND net_revenue >= 0 AND discount IS NOT NULL
+),
+usual AS (SELECT brand, median(unit_price) AS usual_price FROM priced GROUP BY brand)
+SELECT priced.*, usual_price FROM priced JOIN usual USING (brand)
+WHERE unit_price > 5 * usual_price OR unit_price < usual_price / 5
+"""
+)
+
+# Slope of ln(volume) on the discount ratio within customer and brand.
+DISCOUNT_RESPONSE = _with(
+    f"""
+, spellings AS ({STANDARD_SPELLINGS}),
+used AS (
+    SELECT s.standard AS segment, b.standard AS brand, customer_id, ln(volume) AS v,
+           abs(discount) / nullif(abs(discount) + net_revenue, 0) AS r
+    FROM clean JOIN spellings b ON b.column_name = 'brand' AND b.value = clean.brand
+    JOIN spellings s ON s.column_name = 'segment' AND s.value = clean.segment
+    WHERE customer_id IS NOT NULL AND volume > 0 AND r BETWEEN 0 AND 1
+),
+away AS (
+    SELECT segment, brand, customer_id, v - avg(v) OVER g AS dv,
+           CASE WHEN min(r) OVER g < max(r) OVER g THEN r - avg(r) OVER g ELSE 0 END AS dr
+    FROM used WINDOW g AS (PARTITION BY segment, brand, customer_id)
+),
+slopes AS (
+    SELECT segment, count(*) AS n, count(DISTINCT (brand, customer_id)) AS g,
+           sum(dr * dv) / nullif(sum(dr * dr), 0) AS slope, sum(dr * dr) AS rr
+    FROM away GROUP BY segment
+)
+SELECT segment, n AS lines, g AS "groups", slope AS response,
+       CASE WHEN n - g >= 2 THEN sqrt(sum((dv - slope * dr) ** 2) / nullif(n - g - 1, 0) / nullif(rr, 0)) END AS standard_error
+FROM away JOIN slopes USING (segment) GROUP BY segment, n, g, slope, rr
+"""
+)
+
 
 QUERIES = {
     "dedupe_sales_lines": DEDUPE_SALES_LINES,
@@ -955,4 +1020,7 @@ QUERIES = {
     "late_loaded_lines": LATE_LOADED_LINES,
     "resent_lines_by_file": RESENT_LINES_BY_FILE,
     "standard_spellings": STANDARD_SPELLINGS,
+    "brand_recommendations": BRAND_RECOMMENDATIONS,
+    "suspect_prices": SUSPECT_PRICES,
+    "discount_response": DISCOUNT_RESPONSE,
 }

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from salescope.functions.scores import apply_threshold as apply_threshold_col
 from salescope.functions.scores import prior_volume_score
-from salescope.operators import backtest, cleaning, enrich, evaluate, features, history, level_rates, loads, models, profile, reports, spellings
+from salescope.operators import backtest, cleaning, enrich, evaluate, features, history, level_rates, loads, models, prices, profile, recommendations, reports, spellings
+from salescope.operators import customer_groups as grouping
 from salescope.sources import models as model_io
 from salescope.sources import csv_files, manifest, run_table, sales_table, storage, tables, workbooks
 
@@ -70,6 +71,54 @@ def standard_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _written(table: DataFrame, *name: str) -> DataFrame:
+    """Write a result below the shared folder and read it back."""
+    path = storage.run_path(table.sparkSession, *name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _standardised(rows: DataFrame, values: DataFrame, *columns: str) -> DataFrame:
+    """Rows with brand or segment in the standard spelling, as ``standard_spellings`` has it."""
+    return spellings.standardise(rows, spellings.standard_spellings(spellings.spelling_counts(values, columns)), columns)
+
+
+def brand_recommendations(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Per customer the brands not yet bought that go best with those bought, written as a table."""
+    bought = tables.invoice_lines(spark, data_dir).select("customer_id", "brand").distinct()
+    lines = _standardised(bought, _values(spark, data_dir), "brand")
+    baskets = _written(recommendations.customer_baskets(lines), "recommendations", "baskets")
+    return _written(recommendations.recommend_brands(baskets, top), "recommendations", "brands")
+
+
+def customer_groups(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:
+    """Every customer's buying habits and group, from the best customers down.
+
+    Saves the fitted grouping as the latest for this data, with the groups'
+    numbers and means beside it, so that new customers can be assigned."""
+    habits = _written(grouping.buying_habits(_values(spark, data_dir)), "customer_groups", "habits")
+    if habits.isEmpty():
+        return habits.withColumn("customer_group", F.lit(None).cast("int"))
+    model = grouping.fit_groups(habits, groups)
+    path = model_io.save_named(spark, model, f"customer-groups-{storage.stable_key(data_dir, groups)}")
+    assigned = model.transform(habits)
+    grouping.group_means(assigned).write.parquet(f"{path}-means")
+    means = spark.read.parquet(f"{path}-means").select("cluster", "customer_group")
+    return assigned.join(F.broadcast(means), "cluster").select(*habits.columns, "customer_group")
+
+
+def suspect_prices(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Sales lines whose unit price is far from the brand's median, written as a table for review."""
+    lines = _standardised(prices.unit_prices(_clean(spark, data_dir)), _values(spark, data_dir), "brand")
+    return _written(prices.far_from_usual(_written(lines, "prices", "units"), factor), "prices", "suspects")
+
+
+def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, how a customer's volume of a brand changes with the discount."""
+    values = _values(spark, data_dir)
+    return prices.discount_response(_standardised(values, values, "brand", "segment"))
+
+
 # --- joins --------------------------------------------------------------------
 
 
