@@ -27,7 +27,7 @@ CATEGORY_FEATURES = ("territory", "channel")
 KEY_COLUMNS = ("customer_id", "month", "territory", "channel")
 
 
-def split_hash(seed: int = 0) -> Column:
+def split_hash(seed: int | str = 0) -> Column:
     """First 8 hex digits of ``md5('seed|customer_id|yyyy-MM-dd')`` as an
     unsigned number: a split key that does not depend on row order or
     partitioning, and keeps all rows of a customer-month together."""

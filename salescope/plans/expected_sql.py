@@ -965,6 +965,48 @@ FROM away JOIN slopes USING (segment) GROUP BY segment, n, g, slope, rr
 """
 )
 
+# Population stability index of each month of the latest year against all earlier rows.
+PROPENSITY_DRIFT = _model(
+    """
+, placed AS (SELECT *, month > (SELECT max(month) FROM model_pit) - INTERVAL 12 MONTH AS checked FROM model_pit),
+numbers AS (
+    SELECT checked, month, 'prior_discount' AS column_name, prior_discount AS value FROM placed
+    UNION ALL SELECT checked, month, 'prior_volume', prior_volume FROM placed
+),
+ranks AS (
+    SELECT column_name, value, count(*) OVER (PARTITION BY column_name ORDER BY value) AS upto,
+           count(*) OVER (PARTITION BY column_name) AS n
+    FROM numbers WHERE NOT checked
+),
+edges AS (
+    SELECT DISTINCT column_name, edge FROM (
+        SELECT column_name, i, min(value) AS edge FROM ranks, range(1, 10) tenths(i) WHERE 10 * upto >= i * n GROUP BY ALL
+    )
+),
+binned AS (
+    SELECT checked, month, column_name, (SELECT count(*) FROM edges e WHERE e.column_name = numbers.column_name AND edge < value)::VARCHAR AS bin FROM numbers
+    UNION ALL SELECT checked, month, 'territory', territory FROM placed
+    UNION ALL SELECT checked, month, 'channel', channel FROM placed
+    UNION ALL SELECT checked, month, 'label', label::VARCHAR FROM placed
+),
+bins AS (
+    SELECT column_name, unnest(range(0, count(*) + 1))::VARCHAR AS bin FROM edges GROUP BY column_name
+    UNION SELECT column_name, bin FROM binned
+),
+latest_year AS (SELECT month, count(*) AS n FROM placed WHERE checked GROUP BY month),
+shares AS (
+    SELECT y.month, b.column_name, y.n,
+           (count(*) FILTER (r.checked AND r.month = y.month) + 0.5) / (y.n + k / 2) AS p,
+           (count(*) FILTER (NOT r.checked) + 0.5) / ((SELECT count(*) FROM placed WHERE NOT checked) + k / 2) AS q
+    FROM (SELECT *, count(*) OVER (PARTITION BY column_name) AS k FROM bins) b JOIN latest_year y ON true
+    LEFT JOIN binned r ON r.column_name = b.column_name AND r.bin IS NOT DISTINCT FROM b.bin
+    GROUP BY y.month, b.column_name, b.bin, y.n, k
+)
+SELECT month, column_name, n AS "rows", sum((p - q) * ln(p / q)) AS drift FROM shares
+WHERE EXISTS (SELECT * FROM placed WHERE NOT checked) GROUP BY ALL
+"""
+)
+
 
 QUERIES = {
     "dedupe_sales_lines": DEDUPE_SALES_LINES,
@@ -1023,4 +1065,5 @@ QUERIES = {
     "brand_recommendations": BRAND_RECOMMENDATIONS,
     "suspect_prices": SUSPECT_PRICES,
     "discount_response": DISCOUNT_RESPONSE,
+    "propensity_drift": PROPENSITY_DRIFT,
 }

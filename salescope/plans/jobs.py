@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.scores import apply_threshold as apply_threshold_col
 from salescope.functions.scores import prior_volume_score
-from salescope.operators import backtest, cleaning, enrich, evaluate, features, history, level_rates, loads, models, prices, profile, recommendations, reports, spellings
+from salescope.operators import backtest, cleaning, drift, enrich, evaluate, features, forecast, history, level_rates, loads, models, prices, profile, recommendations, reports, search, spellings
 from salescope.operators import customer_groups as grouping
 from salescope.sources import models as model_io
 from salescope.sources import csv_files, manifest, run_table, sales_table, storage, tables, workbooks
@@ -79,7 +79,7 @@ def _written(table: DataFrame, *name: str) -> DataFrame:
 
 
 def _standardised(rows: DataFrame, values: DataFrame, *columns: str) -> DataFrame:
-    """Rows with brand or segment in the standard spelling, as ``standard_spellings`` has it."""
+    """Rows with some names in the standard spelling, as ``standard_spellings`` has it."""
     return spellings.standardise(rows, spellings.standard_spellings(spellings.spelling_counts(values, columns)), columns)
 
 
@@ -119,6 +119,16 @@ def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.discount_response(_standardised(values, values, "brand", "segment"))
 
 
+def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume of every segment and territory in the latest year with its
+    forecast, and forecasts for the year after it, written as a table."""
+    values, customers = _values(spark, data_dir), cleaning.dedupe_customers(tables.customer_master(spark, data_dir))
+    bought = _standardised(forecast.customer_months(values), values, "segment")
+    listed = customers.where("territory is not null").select("customer_id", "territory")
+    volumes = forecast.monthly_volumes(bought, _standardised(listed, customers, "territory").distinct())
+    return _written(forecast.volume_forecast(_written(volumes, "forecast", "volumes")), "forecast", "next_year")
+
+
 # --- joins --------------------------------------------------------------------
 
 
@@ -661,6 +671,46 @@ def propensity_backtest(spark: SparkSession, data_dir: str, target_brand: str =
     return backtest.yearly_backtest(_checkpointed_model_table(spark, data_dir, target_brand, "point_in_time"))
 
 
+def propensity_drift(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
+    """Month by month over the latest year, how far the model's inputs and label
+    have moved from earlier years, written as a table.  Above about 0.25 it is
+    time to train again."""
+    return _written(drift.monthly_drift(_checkpointed_model_table(spark, data_dir, target_brand, "point_in_time")), "propensity", "drift")
+
+
+def propensity_search(
+    spark: SparkSession,
+    data_dir: str,
+    experiment: str = "propensity_search",
+    trials: int = 8,
+    folds: int = 3,
+    seed: int = 0,
+    target_brand: str = history.DEFAULT_TARGET,
+) -> DataFrame:
+    """Try random settings of boosted trees by cross-validation and save the
+    model of the best, fitted on all folds.
+
+    Test rows take no part.  Every trial is a run of its own in the run table,
+    and the model is saved under the run of the best one.  Without training
+    rows nothing is tried."""
+    rows = features.with_split(_checkpointed_model_table(spark, data_dir, target_brand, "point_in_time"))
+    train = search.with_fold(rows.where(~F.col("is_test")), folds, seed)
+    if train.isEmpty():
+        return search.trial_rows(spark, [])
+    tried = search.cross_validate(train, search.draw_settings(trials, seed))
+    result, search_id = search.trial_rows(spark, tried), uuid.uuid4().hex
+    best = search.best_trial(tried)
+    model = models.fit_boosted(train, features.fit_min_max(train), tried[best].settings)
+    model_io.save_model(model, storage.work_path(spark, "runs", "models", f"{search_id}-{best + 1}"))
+    values = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("name"), F.col(name).cast("double").alias("value")) for name, kind in SEARCH_VALUES.items()])
+    runs = result.select(F.lit(experiment).alias("experiment"), F.concat(F.lit(f"{search_id}-"), "trial").alias("run_id"), F.explode(values).alias("v"))
+    run_table.append_run(runs.select("experiment", "run_id", "v.*"), storage.work_path(spark, "runs", "table"))
+    return result
+
+
+SEARCH_VALUES = {"iterations": "param", "depth": "param", "learning_rate": "param", "validation_loss": "metric"}
+
+
 def many_level_propensity(spark: SparkSession, data_dir: str, target_brand: str = history.DEFAULT_TARGET) -> DataFrame:
     """Chance that each customer buys the target brand in each month, learnt also
     from who the customer is, whatever the number of customers.
