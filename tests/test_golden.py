@@ -110,6 +110,12 @@ def test_join_fanout(tables):
     assert sum(r["second_join_rows"] for r in rows.values()) == 30
 
 
+def test_join_fanout_of_a_key_account_too_large_for_a_bigint(spark):
+    lines = spark.range(60_000).select(F.lit(1).alias("customer_id"), F.lit(202301).alias("ym"), F.lit(golden.TARGET).alias("brand"))
+    row = history.history_join_fanout(lines, golden.TARGET).first()
+    assert (row["n"], row["k"], row["first_join_rows"], row["second_join_rows"]) == (60_000, 60_000, 60_000**2, None)
+
+
 @pytest.mark.parametrize(
     "threshold, counts",
     [
