@@ -28,7 +28,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.graphs import components
@@ -37,10 +37,10 @@ from salescope.llm.words import mix, slices, text_bytes, window_hashes, word_bou
 
 PROBED = 16
 """Long lists that are probed at a time."""
-GROUP_SHINGLES = 500_000
+GROUP_SHINGLES = 1_000_000
 """Shingles, about, that one search task indexes at a time."""
-GROUP_QUERIES = 500
-"""Queries, about, that one search task answers."""
+GROUP_QUERIES = 2000
+"""Queries, about, that one search task answers.  The more, the fewer copies of sets are shuffled."""
 PRUNINGS = 2
 """Times that sets with too few common parts are taken out, which leaves
 others with fewer."""
@@ -216,21 +216,47 @@ def search_groups(scratch: Scratch, indexed: DataFrame, queries: DataFrame, sets
     return scratch.keep(rows.groupBy("group", "chunk", "turn").applyInArrow(search, "a long, b long"))
 
 
-def shared_parts(scratch: Scratch, dealt_sets: DataFrame, percent: int) -> DataFrame:
-    """(part, name) of the parts by which sets may be linked: those that more
-    than one set has, and of these only sets with enough in one band.
+def dealt_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(part, name) of all parts of every set of shingles.
+
+    A task tells of equal sets once, so a text with very many copies gives few rows."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealt, told = Parts(percent), set()
+        for batch in slices(batches):
+            for_names = {}
+            for shingles in shingle_sets(batch.column(0), words):
+                name = set_name(shingles)
+                if name is not None and name not in told:
+                    told.add(name)
+                    for_names[name] = dealt.hashes(shingles).view(np.int64)
+            names = np.repeat(np.array(list(for_names), np.int64), [len(parts) for parts in for_names.values()])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([names[:0], *for_names.values()])), pa.array(names)], names=["part", "name"])
+
+    return docs.select("text").mapInArrow(deal, "part long, name long")
 
-    ``dealt_sets`` holds every distinct set once, with its parts."""
+
+def shared_by_several(parts: DataFrame) -> DataFrame:
+    """The distinct (part, name) of parts that more than one set has.
+
+    All steps need rows of a part together, so the rows are shuffled once."""
+    same = Window.partitionBy("part")
+    told = parts.select("part", "name", F.min("name").over(same).alias("first"), F.max("name").over(same).alias("last"))
+    return told.where("first < last").select("part", "name").distinct()
+
+
+def shared_parts(scratch: Scratch, parts: DataFrame, percent: int) -> DataFrame:
+    """(part, name) of the parts by which sets may be linked: those that more
+    than one set has, and of these only sets with enough in one band."""
     dealt = Parts(percent)
     enough = F.array(*[F.lit(min(dealt.counts(band)[1], 2**31 - 1)) for band in range(255)])
-    shared = dealt_sets.select(F.explode("parts").alias("part"), "name")
     for _ in range(PRUNINGS):
-        common = shared.groupBy("part").agg(F.count("*").alias("sets")).where("sets > 1").select("part")
-        common = scratch.keep(shared.join(common, "part").withColumn("band", (F.col("part").bitwiseAND(255)).cast("int")))
+        common = scratch.keep(shared_by_several(parts).withColumn("band", (F.col("part").bitwiseAND(255)).cast("int")))
         # The last band number stands for all larger sets, whose parts are not counted.
         able = common.groupBy("name", "band").agg(F.count("*").alias("n")).where((F.col("band") == 255) | (F.col("n") >= F.get(enough, F.col("band"))))
-        shared = scratch.keep(common.join(able.select("name", "band"), ["name", "band"]).select("part", "name"))
-    return shared
+        parts = scratch.keep(common.join(able.select("name", "band"), ["name", "band"]).select("part", "name"))
+        scratch.drop(common)
+    return parts
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -251,24 +277,15 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     picked = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealt = Parts(percent)
         for batch in slices(batches):
             sets = list(shingle_sets(batch.column(1), words))
-            columns = [
-                batch.column(0),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([set_name(s) for s in sets], pa.int64()),
-                pa.array([dealt.hashes(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "name", "parts"])
+            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_name(s) for s in sets], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "name"])
 
     with Scratch(docs.sparkSession, "near-copies") as scratch:
-        described = scratch.keep(picked.mapInArrow(describe, f"id {kind}, n_shingles long, name long, parts array<long>"))
-        named = scratch.keep(described.drop("parts"))
-        dealt_sets = scratch.keep(described.where("name is not null").select("name", "parts").dropDuplicates(["name"]))
-        scratch.drop(described)
-        shared = shared_parts(scratch, dealt_sets, percent)
-        scratch.drop(dealt_sets)
+        named = scratch.keep(picked.mapInArrow(describe, f"id {kind}, n_shingles long, name long"))
+        # Parts take more room than the texts, so they are dealt again rather than kept.
+        shared = shared_parts(scratch, dealt_parts(picked, words, percent), percent)
         first = shared.groupBy("part").agg(F.min("name").alias("group"), F.max("name").alias("last")).where("group < last").select("part", "group")
         near = scratch.keep(shared.join(first, "part").where("name != group").groupBy("group", "name").agg(F.count("*").alias("parts")))
         sets = scratch.keep(candidate_sets(picked, named, near, words))

@@ -207,6 +207,13 @@ def test_pieces_of_a_text_do_not_depend_on_other_documents(spark):
     assert together[0]["pieces"] == alone[0]["pieces"] == pieces.PieceTable(PIECE_FILE).encode(["▁the"])[0]
 
 
+def test_parts_are_shuffled_once_to_find_those_of_several_sets(spark):
+    made = [(1, 10), (1, 11), (1, 11), (2, 10), (2, 10), (3, 12)]
+    shared = near_copies.shared_by_several(spark.createDataFrame(made, "part long, name long"))
+    assert {tuple(r) for r in shared.collect()} == {(1, 10), (1, 11)} and shared.count() == 2
+    assert shared._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+
+
 def test_a_rare_language_is_learnt(spark):
     made = [(i, "abcde abc " * 5, "aa") for i in range(3000)] + [(i, "xyzw zyx " * 5, "zz") for i in range(3000, 3010)]
     docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
