@@ -197,9 +197,8 @@ def fit_logistic(train: DataFrame, feature_pipeline: PipelineModel, l2: float =
         F.col("channel_index").cast("int").alias("ci"),
         F.col("label").cast("double").alias("y"),
     )
-    # Every iteration reads the same rows; spread them over the cluster's
-    # cores once, because the work per row is arithmetic, not bytes.
-    rows = rows.repartition(train.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every iteration reads the same rows.
+    rows = feat.spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         weights, intercept, iterations = newton_logistic(rows, n_t, n_c, l2)
     finally:

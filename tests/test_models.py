@@ -173,3 +173,9 @@ def test_split_hash_matches_definition(spark):
     )
     got = df.select(features.split_hash(0)).first()[0]
     assert got == int(hashlib.md5(b"0|100000012|2021-03-01").hexdigest()[:8], 16)
+
+
+def test_large_stored_tables_keep_their_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    partitions = [features.spread(spark.range(1000, numPartitions=n)).rdd.getNumPartitions() for n in (1, cores, 5 * cores)]
+    assert partitions == [cores, cores, 5 * cores]
