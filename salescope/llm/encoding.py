@@ -9,9 +9,9 @@ every text.
 from __future__ import annotations
 
 import os
-import re
 import sys
 from collections.abc import Callable
+from itertools import chain
 from types import ModuleType
 from typing import TypeVar
 
@@ -27,91 +27,114 @@ KNOWN_BYTES = 16 << 20
 """Bytes, about, of words that a worker remembers, for texts with long words."""
 
 
+Coded = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""Start and size of every word's ids, and the array that holds them."""
+
+
+def gather(starts: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` with the given starts and sizes, end to end."""
+    ends = np.cumsum(sizes)
+    return ids[np.arange(int(sizes.sum())) + np.repeat(starts - (ends - sizes), sizes)]
+
+
 class WordEncoder:
     """Ids of texts, one array for all and the number for each.
 
     ``encode`` maps a list of distinct words to a list of id lists, and
-    ``split`` maps texts to a list array of the words they consist of."""
+    ``split`` maps texts to a list array of the words they consist of.  What
+    encodes whole arrays of words overrides ``encode_new`` instead."""
 
-    def __init__(self, encode: Callable[[list[str]], list], split: Callable[[pa.Array], pa.ListArray] = pc.ascii_split_whitespace):
+    def __init__(self, encode: Callable[[list[str]], list] | None = None, split: Callable[[pa.Array], pa.ListArray] = pc.ascii_split_whitespace):
         self.encode, self.split = encode, split
-        self.places: dict[str, int] = {}
+        self.places = pa.array([], pa.string())
         self.known_bytes = 0
         self.ids = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
 
-    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and size of every word's ids, and the array that holds them."""
-        new = [word for word in words if word not in self.places]
-        found = self.encode(new)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
-        added = dict(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-        starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-        sizes, ids = np.append(self.sizes, sizes), np.append(self.ids, flat)
-        at = np.fromiter((added[w] if w in added else self.places[w] for w in words), np.int64, len(words))
+    def encode_new(self, words: pa.StringArray) -> Coded:
+        return flat(self.encode(words.to_pylist()))
+
+    def look_up(self, words: pa.StringArray) -> Coded:
+        """The ids of distinct words."""
+        at = pc.index_in(words, self.places)
+        new = words.filter(at.is_null())
+        starts, sizes, ids = self.encode_new(new)
+        at = at.fill_null(-1).to_numpy().astype(np.int64)
+        at[at < 0] = len(self.sizes) + np.arange(len(new))
+        starts, sizes, ids = np.append(self.starts, len(self.ids) + starts), np.append(self.sizes, sizes), np.append(self.ids, ids)
         if len(self.places) < KNOWN_WORDS and self.known_bytes < KNOWN_BYTES:
-            self.places.update(added)
-            self.known_bytes += sum(map(len, new)) + 4 * len(flat)
+            self.known_bytes += (pc.sum(pc.binary_length(new)).as_py() or 0) + 4 * (len(ids) - len(self.ids))
+            self.places = pa.concat_arrays([self.places, new])
             self.starts, self.sizes, self.ids = starts, sizes, ids
         return starts[at], sizes[at], ids
 
     def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         words = self.split(texts)
         coded = words.flatten().dictionary_encode()
-        starts, sizes, ids = self.look_up(coded.dictionary.to_pylist())
+        starts, sizes, ids = self.look_up(coded.dictionary)
         places = coded.indices.to_numpy()
         sizes = sizes[places]
-        ends = np.cumsum(sizes)
-        at = np.arange(int(sizes.sum())) + np.repeat(starts[places] - (ends - sizes), sizes)
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-        return ids[at], np.diff(np.append(0, ends)[bounds])
+        return gather(starts[places], sizes, ids), np.diff(np.append(0, np.cumsum(sizes))[bounds])
 
 
-class WordTokenizer:
-    """Ids of single words under a ``tokenizers`` JSON file.
+def flat(lists: list[list[int]]) -> Coded:
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.cumsum(sizes) - sizes, sizes, np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum()))
+
+
+class WordTokenizer(WordEncoder):
+    """Ids of texts under a ``tokenizers`` JSON file.
 
     For plain Latin words the tokenizer's normalizer and splitter only lower
     the case and part the closing punctuation; these go to its merge model
     directly, and each stem once.  All other words take the whole way."""
 
-    PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+    PLAIN = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?]*)$"
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
-        self.stems: dict[str, list[int]] = {}
-        self.stem_bytes = 0
+        self.stems = WordEncoder(self.merge)
         accented = [c for c in range(0xC0, 0x100) if chr(c).isalpha()]
         splitter = self.tokenizer.pre_tokenizer
         self.letters = {c: splitter.pre_tokenize_str(chr(c))[0][0] for c in accented} if splitter else {}
         trial = ["Word", "eau,", "Über...", "niño?!", "x;"]
-        self.short_cut = [self.plain(*self.PLAIN.fullmatch(w).groups()) for w in trial] == self.whole(trial)
+        self.short_cut = gather(*self.plain(pc.extract_regex(pa.array(trial), self.PLAIN))).tolist() == [i for ids in self.whole(trial) for i in ids]
 
     def whole(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
-    def plain(self, stem: str, marks: str) -> list[int]:
-        ids = self.part(stem.lower())
-        return ids + self.part(marks) if marks else ids
-
-    def part(self, text: str) -> list[int]:
-        ids = self.stems.get(text)
-        if ids is None:
-            ids = [token.id for token in self.model.tokenize(text.translate(self.letters))]
-            if len(self.stems) < KNOWN_WORDS and self.stem_bytes < KNOWN_BYTES:
-                self.stems[text] = ids
-                self.stem_bytes += len(text) + 4 * len(ids)
-        return ids
-
-    def __call__(self, words: list[str]) -> list[list[int]]:
-        matches = [self.PLAIN.fullmatch(word) if self.short_cut else None for word in words]
-        rest = iter(self.whole([word for word, match in zip(words, matches) if match is None]))
-        return [self.plain(match[1], match[2]) if match else next(rest) for match in matches]
+    def merge(self, stems: list[str]) -> list[list[int]]:
+        written = "\n".join(stems).translate(self.letters).split("\n")
+        return [[token.id for token in self.model.tokenize(stem)] for stem in written] if stems else []
+
+    def plain(self, words: pa.StructArray) -> Coded:
+        """Ids of words that fell apart into stem and marks."""
+        halves = pa.concat_arrays([pc.utf8_lower(words.field("stem")), words.field("marks")]).dictionary_encode()
+        starts, sizes, ids = self.stems.look_up(halves.dictionary)
+        # Stem and marks of each word side by side.
+        pairs = halves.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids = gather(starts[pairs], sizes[pairs], ids)
+        sizes = sizes[pairs].reshape(-1, 2).sum(axis=1)
+        return np.cumsum(sizes) - sizes, sizes, ids
+
+    def encode_new(self, words: pa.StringArray) -> Coded:
+        if not self.short_cut:
+            return flat(self.whole(words.to_pylist()))
+        parted = pc.extract_regex(words, self.PLAIN)
+        short = parted.is_valid()
+        is_short = short.to_numpy(zero_copy_only=False)
+        starts, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        starts[is_short], sizes[is_short], ids = self.plain(parted.filter(short))
+        others, sizes[~is_short], more = flat(self.whole(words.filter(pc.invert(short)).to_pylist()))
+        starts[~is_short] = len(ids) + others
+        return starts, sizes, np.append(ids, more)
 
 
 def once_per_worker(name: str, make: Callable[[], T]) -> T:
@@ -129,4 +152,4 @@ def once_per_worker(name: str, make: Callable[[], T]) -> T:
 def load_word_encoder(tokenizer_file: str) -> WordEncoder:
     """An encoder over a ``tokenizers`` JSON file whose splitter drops white
     space, without special tokens added."""
-    return once_per_worker(f"words of {tokenizer_file}", lambda: WordEncoder(WordTokenizer(tokenizer_file)))
+    return once_per_worker(f"words of {tokenizer_file}", lambda: WordTokenizer(tokenizer_file))

@@ -170,6 +170,19 @@ def test_encoder_forgets_long_words():
     assert encoder.known_bytes < encoding.KNOWN_BYTES + 2_000_000 and len(encoder.places) < 2000
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_encoders_hold_no_object_per_word():
+    # Texts of random letters, made up for the test.
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("aeéhnst日\U0010ffff", k=rng.randint(1, 9))) + rng.choice(["", ",", "?!"]) for _ in range(300)) for _ in range(20)]
+    for encoder in (pieces.PieceEncoder(pieces.PieceTable(PIECE_FILE)), encoding.WordTokenizer(WORD_FILE)):
+        ids, sizes = map(np.concatenate, zip(*(encoder(pa.array(texts[i : i + 5])) for i in (0, 5, 10, 15, 0))))
+        assert isinstance(encoder.places, pa.StringArray) and len(encoder.places) == len(set(encoder.places.to_pylist())) > 3000
+        assert ids[: sizes[:5].sum()].tolist() == ids[-sizes[-5:].sum() :].tolist() and sizes[:5].tolist() == sizes[-5:].tolist()
+        single = [encoder(pa.array([text]))[0].tolist() for text in texts]
+        assert [i for found in single for i in found] == ids[: sizes[:20].sum()].tolist()
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
 def test_pieces_round_trip_and_score_best(docs, rows):
     encoded = pieces.encode_pieces(docs, PIECE_FILE)
