@@ -16,7 +16,7 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from salescope.operators import features as feat
 
 FEATURE_GROUPS = ("prior_discount", "prior_volume", "territory", "channel")
+BINS = 32
+"""Bins of a history feature between which trees can split, MLlib's default."""
 
 
 @dataclass(frozen=True)
@@ -250,22 +252,63 @@ def fit_boosted(train: DataFrame, scaler, settings: BoostedSettings = BoostedSet
     validation rows are kept; see ``fit_stopping_early``."""
     if settings.early_stopping_rounds is not None:
         return fit_stopping_early(train, scaler, settings).model
+    return PipelineModel(stages=[scaler, *fit_trees(scaler.transform(train), "scaled_", settings).stages])
+
+
+def fit_trees(rows: DataFrame, prefix: str, settings: BoostedSettings, weight: str | None = None) -> PipelineModel:
+    """Index the categories and fit the trees on rows whose history features
+    are prepared under ``prefix``; ``weight`` names a column of row weights."""
     indexer = feat.category_indexer()
     assembler = VectorAssembler(
-        inputCols=[f"scaled_{c}" for c in feat.HISTORY_FEATURES] + [f"{c}_index" for c in feat.CATEGORY_FEATURES],
+        inputCols=[f"{prefix}{c}" for c in feat.HISTORY_FEATURES] + [f"{c}_index" for c in feat.CATEGORY_FEATURES],
         outputCol="tree_features",
     )
-    levels = train.agg(*[F.count_distinct(c).alias(c) for c in feat.CATEGORY_FEATURES]).first()
-    max_bins = max(32, max(levels[c] for c in feat.CATEGORY_FEATURES) + 2)
+    levels = rows.agg(*[F.count_distinct(c).alias(c) for c in feat.CATEGORY_FEATURES]).first()
+    max_bins = max(BINS, max(levels[c] for c in feat.CATEGORY_FEATURES) + 2)
     params = {"featuresCol": "tree_features", "labelCol": "label", "seed": settings.seed, "maxBins": max_bins}
+    if weight is not None:
+        params["weightCol"] = weight
     if settings.iterations is not None:
         params["maxIter"] = settings.iterations
     if settings.depth is not None:
         params["maxDepth"] = settings.depth
     if settings.learning_rate is not None:
         params["stepSize"] = settings.learning_rate
-    gbt = GBTClassifier(**params)
-    return Pipeline(stages=[scaler, indexer, assembler, gbt]).fit(train)
+    return Pipeline(stages=[indexer, assembler, GBTClassifier(**params)]).fit(rows)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Training rows counted by bin of their history features, category levels
+    and label.  ``prepare`` scales and bins raw rows the same way."""
+
+    prepare: PipelineModel
+    rows: DataFrame
+
+    def fit(self, which: Column, settings: BoostedSettings) -> PipelineModel:
+        """Trees fitted on some cells; they score cells as they are."""
+        return fit_trees(self.rows.where(which), "binned_", settings, "weight")
+
+    def whole(self, trees: PipelineModel) -> PipelineModel:
+        """The model with its preprocessing, for raw rows."""
+        return PipelineModel(stages=[*self.prepare.stages, *trees.stages])
+
+
+def count_cells(train: DataFrame, scaler, *kept: str) -> Cells:
+    """Count training rows by what trees can tell apart, apart for each value
+    of the ``kept`` columns.
+
+    Trees split numbers between a few quantiles only.  Binned there once, a
+    table of any size has no more cells than there are bins and levels, so many
+    fits cost two passes over the rows."""
+    names = feat.HISTORY_FEATURES
+    scaled = scaler.transform(train)
+    binning = QuantileDiscretizer(
+        inputCols=[f"scaled_{c}" for c in names], outputCols=[f"binned_{c}" for c in names], numBuckets=BINS, relativeError=0.1 / BINS
+    ).fit(scaled)
+    keys = [*[f"binned_{c}" for c in names], *feat.CATEGORY_FEATURES, "label", *kept]
+    rows = binning.transform(scaled).groupBy(*keys).agg(F.count("*").cast("double").alias("weight"))
+    return Cells(PipelineModel(stages=[scaler, binning]), rows.checkpoint(eager=True))
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import features as feat
-from salescope.operators.models import BoostedSettings, fit_boosted, score
+from salescope.operators.models import BoostedSettings, count_cells, score
 
 TRIALS_SCHEMA = "trial int, iterations int, depth int, learning_rate double, validation_loss double, chosen boolean"
 
@@ -39,28 +39,32 @@ def with_fold(rows: DataFrame, folds: int, seed: int = 0) -> DataFrame:
     return rows.withColumn("fold", (feat.split_hash(f"fold-{seed}") % folds).cast("int"))
 
 
-def log_loss(scored: DataFrame) -> tuple[float, int]:
-    """Sum of -ln(p) over rows with the probability p given to their label, and their number."""
+def log_loss(scored: DataFrame, weight: str | None = None) -> tuple[float, float]:
+    """Sum of -ln(p) over rows with the probability p given to their label, and
+    their number.  ``weight`` names a column that tells how many rows each stands for."""
     p = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
-    total = scored.agg(F.sum(-F.ln(F.greatest(p, F.lit(1e-15)))), F.count("*")).first()
-    return total[0] or 0.0, total[1]
+    times = F.lit(1.0) if weight is None else F.col(weight)
+    total = scored.agg(F.sum(-F.ln(F.greatest(p, F.lit(1e-15))) * times), F.sum(times)).first()
+    return total[0] or 0.0, total[1] or 0.0
 
 
 def cross_validate(rows: DataFrame, settings: list[BoostedSettings], parallelism: int = 4) -> list[Trial]:
     """Mean loss of every setting over all rows, each scored by trees fitted on
     the other folds.
 
-    ``rows`` has a ``fold`` and should be stored.  Several fits run at a time,
-    as a single one leaves much of a cluster idle between its small steps."""
+    ``rows`` has a ``fold`` and should be stored.  They are counted once by what
+    trees can tell apart; all fits and scores use the counts.  Several fits run
+    at a time, as a single one leaves much of a cluster idle between its small
+    steps."""
     folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
     if len(folds) < 2:
         raise ValueError("cross-validation needs rows in two folds at least")
-    scalers = {fold: feat.fit_min_max(rows.where(F.col("fold") != fold)) for fold in folds}
+    cells = count_cells(rows, feat.fit_min_max(rows), "fold")
 
-    def fold_loss(task: tuple[BoostedSettings, int]) -> tuple[float, int]:
+    def fold_loss(task: tuple[BoostedSettings, int]) -> tuple[float, float]:
         setting, fold = task
-        model = fit_boosted(rows.where(F.col("fold") != fold), scalers[fold], setting)
-        return log_loss(score(model, rows.where(F.col("fold") == fold)))
+        model = cells.fit(F.col("fold") != fold, setting)
+        return log_loss(score(model, cells.rows.where(F.col("fold") == fold)), "weight")
 
     with ThreadPool(parallelism) as pool:
         sums = pool.map(inheritable_thread_target(rows.sparkSession)(fold_loss), [(s, fold) for s in settings for fold in folds], chunksize=1)

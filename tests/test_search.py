@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from salescope.operators import features, search
+from salescope.operators import features, models, search
 from salescope.plans import jobs
 from salescope.sources import models as model_io
 from salescope.sources import run_table, storage
@@ -44,3 +44,17 @@ def test_one_fold_is_an_error(spark):
     rows = spark.createDataFrame([(0, 1)], "fold int, label int")
     with pytest.raises(ValueError, match="two folds"):
         search.cross_validate(rows, search.draw_settings(1))
+
+
+def test_trials_do_not_depend_on_how_often_rows_repeat(spark):
+    """A table of 40 times as many rows has the same cells, and the same losses."""
+    one = spark.range(900).selectExpr(
+        "id AS customer_id", "DATE'2024-01-01' AS month", "if(id % 3 = 0, 'A', 'B') AS territory", "'C' AS channel",
+        "id % 20 * 1.0D AS prior_volume", "id % 7 * 1.0D AS prior_discount", "int(id % 20 > 8 OR id % 11 = 0) AS label", "int(id % 3) AS fold",
+    )
+    many = one.crossJoin(spark.range(40)).drop("id")
+    scaler = features.fit_min_max(one)
+    few, more = (models.count_cells(rows, scaler, "fold").rows for rows in (one, many))
+    assert few.count() == more.count() and more.agg({"weight": "sum"}).first()[0] == 36_000
+    settings = search.draw_settings(2)
+    assert [t.loss for t in search.cross_validate(many, settings)] == pytest.approx([t.loss for t in search.cross_validate(one, settings)])
