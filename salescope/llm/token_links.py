@@ -14,22 +14,20 @@ such spaces, and every distinct part is aligned once per worker.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.encoding import KNOWN_BYTES, KNOWN_WORDS, once_per_worker
+from salescope.llm.encoding import KNOWN_BYTES, KNOWN_WORDS, Coded, flat, gather, once_per_worker
 from salescope.llm.tables import stored
-from salescope.llm.words import slices
+from salescope.llm.words import slices, text_bytes
 
 CUT = "\x00"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 """Bytes of text, about, aligned at a time: the larger, the fewer parts are aligned again."""
 
 
@@ -41,17 +39,39 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-Part = tuple[int, int, int, str, bytes]
-"""One aligned part of a text: tokens of both kinds, groups, the groups as text,
-and for every link ``a * pieces + b`` as a 64-bit number.  ``(-1, 0, 0, "", b"")``
-if a tokenizer does not give the part's bytes back."""
-UNALIGNED: Part = (-1, 0, 0, "", b"")
-BLOCK_PARTS = 1000
+BLOCK_PARTS = 10_000
 """Parts that the libraries encode at a time; what they return is large."""
 
 
+class Spelling:
+    """The bytes that the tokens of a vocabulary stand for, by id."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array(list(map(len, tokens)), np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def write(self, ids: np.ndarray) -> np.ndarray:
+        return gather(self.starts[ids], self.sizes[ids], self.data)
+
+    def gives_back(self, coded: Coded, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Which parts, given end to end, their tokens spell byte for byte."""
+        starts, counts, ids = coded
+        ends = np.append(0, np.cumsum(self.sizes[ids]))
+        sizes = ends[starts + counts] - ends[starts]
+        right = sizes == np.diff(bounds)
+        at = np.flatnonzero(right)
+        differs = gather(ends[starts[at]], sizes[at], self.write(ids)) != gather(bounds[at], sizes[at], data)
+        right[np.repeat(at, sizes[at])[differs]] = False
+        return right
+
+
 class Aligner:
-    """Aligns texts part by part and remembers frequent parts."""
+    """Aligns texts part by part and remembers frequent parts.
+
+    Aligned parts are rows of a table: part, tokens of both kinds (-1 if a
+    tokenizer does not give the part's bytes back), groups, the groups as text
+    with ``;`` after each, and for every link ``a * pieces + b``."""
 
     def __init__(self, byte_file: str, piece_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -60,76 +80,80 @@ class Aligner:
 
         self.a = Tokenizer.from_file(byte_file)
         self.a.encode_special_tokens = True
-        letters = byte_letters()
-        self.bytes_a = {i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode() for token, i in self.a.get_vocab().items()}
+        letters, vocabulary = byte_letters(), self.a.get_vocab()
+        tokens = [b""] * (1 + max(vocabulary.values()))
+        for token, i in vocabulary.items():
+            tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
         self.b = SentencePieceProcessor(model_file=piece_file)
         self.size_b = self.b.get_piece_size()
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.size_b)]
-        self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
-        self.names = [str(i) for i in range(max(self.size_b, 1 + max(self.bytes_a)))]
-        self.known: dict[str, Part] = {}
-        self.known_bytes = 0
+        self.bytes_a = Spelling(tokens)
+        self.bytes_b = Spelling([bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces])
+        self.names = Spelling([b"%d," % i for i in range(max(self.size_b, len(tokens)))])
+        self.known = self.align(pa.array([], pa.string()))
 
-    def align(self, parts: list[str]) -> list[Part]:
+    def align(self, parts: pa.StringArray) -> pa.Table:
         """Align distinct parts, each with a leading space."""
-        encoded_a = self.a.encode_batch(parts, add_special_tokens=False)
-        encoded_b = self.b.encode([part[1:] for part in parts], return_type="proto", num_threads=1)
-        found = []
-        for part, a, b in zip(parts, encoded_a, encoded_b):
-            ids_a, pieces = a.ids, b.pieces
-            ids_b = [piece.id for piece in pieces]
-            written_a, written_b = list(map(self.bytes_a.__getitem__, ids_a)), list(map(self.bytes_b.__getitem__, ids_b))
-            data = part.encode()
-            if b"".join(written_a) != data or b"".join(written_b) != data:
-                found.append(UNALIGNED)
-            elif len(data) == len(part):
-                # One byte a character: the libraries' offsets are the places of the bytes.
-                found.append(self.cut(ids_a, ids_b, [end for _, end in a.offsets], [piece.end + 1 for piece in pieces]))
-            else:
-                found.append(self.cut(ids_a, ids_b, list(accumulate(map(len, written_a))), list(accumulate(map(len, written_b)))))
-        return found
-
-    def cut(self, ids_a: list[int], ids_b: list[int], ends_a: list[int], ends_b: list[int]) -> Part:
-        """Cut both lists of tokens wherever tokens of both end together.  Every
-        token has a byte at least, so a cut links one pair."""
-        names, groups, links = self.names, [], []
-        i = j = first_i = first_j = 0
-        while i < len(ids_a):
-            if ends_a[i] < ends_b[j]:
-                i += 1
-            elif ends_a[i] > ends_b[j]:
-                j += 1
-            else:
-                links.append(ids_a[i] * self.size_b + ids_b[j])
-                i, j = i + 1, j + 1
-                groups.append(",".join([names[x] for x in ids_a[first_i:i]]) + "|" + ",".join([names[x] for x in ids_b[first_j:j]]))
-                first_i, first_j = i, j
-        return len(ids_a), len(ids_b), len(links), ";".join(groups), array("q", links).tobytes()
-
-    def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, list[str], list[bytes]]:
+        texts, (data, bounds) = parts.to_pylist(), text_bytes(parts)
+        coded_a = flat([e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)])
+        coded_b = flat(self.b.encode([text[1:] for text in texts], num_threads=1))
+        right = self.bytes_a.gives_back(coded_a, data, bounds) & self.bytes_b.gives_back(coded_b, data, bounds)
+        (ids_a, sizes_a), (ids_b, sizes_b) = ((gather(starts[right], sizes[right], ids), sizes * right) for starts, sizes, ids in (coded_a, coded_b))
+
+        # Both lists of tokens spell the same bytes now.  They are cut wherever tokens
+        # of both end together.  Every token has a byte at least, so a cut links one pair.
+        ends_a, ends_b = np.cumsum(self.bytes_a.sizes[ids_a]), np.cumsum(self.bytes_b.sizes[ids_b])
+        cut_a, cut_b = np.isin(ends_a, ends_b, assume_unique=True), np.isin(ends_b, ends_a, assume_unique=True)
+        last_a, last_b = np.flatnonzero(cut_a), np.flatnonzero(cut_b)
+        links = ids_a[last_a].astype(np.int64) * self.size_b + ids_b[last_b]
+        groups = np.diff(np.append(0, np.cumsum(cut_a))[np.append(0, np.cumsum(sizes_a))])
+
+        # A group's tokens of the first kind stand before those of the second.
+        at_a = np.arange(len(ids_a)) + np.append(0, last_b + 1)[np.cumsum(cut_a) - cut_a]
+        at_b = np.arange(len(ids_b)) + (last_a + 1)[np.cumsum(cut_b) - cut_b]
+        ids = np.empty(len(ids_a) + len(ids_b), np.int64)
+        ids[at_a], ids[at_b] = ids_a, ids_b
+        written, ends = self.names.write(ids), np.append(0, np.cumsum(self.names.sizes[ids]))
+        written[ends[at_a[last_a] + 1] - 1], written[ends[at_b[last_b] + 1] - 1] = ord("|"), ord(";")
+        text_ends = ends[np.append(0, np.cumsum(sizes_a + sizes_b))].astype(np.int32)
+        return pa.table(
+            {
+                "part": parts,
+                "n_a": np.where(right, sizes_a, -1),
+                "n_b": sizes_b,
+                "n_groups": groups,
+                "groups": pa.StringArray.from_buffers(len(parts), pa.py_buffer(text_ends), pa.py_buffer(written)),
+                "links": pa.ListArray.from_arrays(np.append(0, np.cumsum(groups)).astype(np.int32), links),
+            }
+        )
+
+    def look_up(self, parts: pa.StringArray) -> pa.Table:
+        """Distinct parts, aligned, in their order."""
+        at = pc.index_in(parts, self.known["part"].combine_chunks())
+        new = parts.filter(at.is_null())
+        added = pa.concat_tables([self.known, *(self.align(new.slice(start, BLOCK_PARTS)) for start in range(0, len(new), BLOCK_PARTS))]).combine_chunks()
+        at = at.fill_null(-1).to_numpy().copy()
+        at[at < 0] = len(self.known) + np.arange(len(new))
+        if len(self.known) < KNOWN_WORDS // 2 and self.known["part"].nbytes < KNOWN_BYTES:
+            self.known = added
+        return added.take(pa.array(at))
+
+    def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, pa.StringArray, pa.ListArray]:
         """For every text: token counts of both kinds and groups as one row of
         numbers, the groups as text, and the links."""
         cut = split_parts(texts)
         coded = cut.flatten().dictionary_encode()
-        parts = coded.dictionary.to_pylist()
-        new = [part for part in parts if part not in self.known]
-        added = {}
-        for start in range(0, len(new), BLOCK_PARTS):
-            some = new[start : start + BLOCK_PARTS]
-            added.update(zip(some, self.align(some)))
-        aligned = [added[part] if part in added else self.known[part] for part in parts]
-        if len(self.known) < KNOWN_WORDS // 2 and self.known_bytes < KNOWN_BYTES:
-            self.known |= added
-            self.known_bytes += sum(map(len, new))
-        places = coded.indices.to_numpy()
-        ends = cut.offsets.to_numpy() - cut.offsets[0].as_py()
-        counts = np.array([part[:3] for part in aligned], np.int64).reshape(-1, 3)
-        failed = np.diff(np.append(0, np.cumsum(counts[places, 0] < 0))[ends]) > 0
-        totals = np.diff(np.vstack([np.zeros((1, 3), np.int64), np.cumsum(counts[places], axis=0)])[ends], axis=0)
+        aligned = self.look_up(coded.dictionary).combine_chunks()
+        places, sizes = coded.indices.to_numpy(), np.diff(cut.offsets.to_numpy())
+        counts = np.column_stack([aligned[name].to_numpy() for name in ("n_a", "n_b", "n_groups")])[places]
+        ends = np.append(0, np.cumsum(sizes))
+        failed = np.diff(np.append(0, np.cumsum(counts[:, 0] < 0))[ends]) > 0
         kept = ~failed & (pc.binary_length(texts).to_numpy() > 0)
-        groups, links = [part[3] for part in aligned], [part[4] for part in aligned]
-        of_text = [places[a:b].tolist() if keep else [] for a, b, keep in zip(ends[:-1].tolist(), ends[1:].tolist(), kept.tolist())]
-        return totals * kept[:, None], [";".join([groups[i] for i in held]) for held in of_text], [b"".join([links[i] for i in held]) for held in of_text]
+        totals = np.diff(np.vstack([np.zeros((1, 3), np.int64), np.cumsum(counts, axis=0)])[ends], axis=0) * kept[:, None]
+        held = aligned.select(["groups", "links"]).take(pa.array(places[np.repeat(kept, sizes)])).combine_chunks()
+        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes * kept)).astype(np.int32), held["groups"].combine_chunks())
+        links = pa.ListArray.from_arrays(np.append(0, np.cumsum(totals[:, 2])).astype(np.int32), held["links"].combine_chunks().flatten())
+        return totals, pc.ascii_rtrim(pc.binary_join(lists, ""), ";"), links
 
 
 def split_parts(texts: pa.StringArray) -> pa.ListArray:
@@ -160,11 +184,8 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str, id_col: st
         aligner = once_per_worker(f"links of {byte_file} and {piece_file}", lambda: Aligner(byte_file, piece_file))
         for batch in slices(batches, most=SLICE_BYTES):
             totals, groups, links = aligner(batch.column(1))
-            sizes = np.array([len(held) // 8 for held in links], np.int64)
-            flat = pa.array(np.frombuffer(b"".join(links), np.int64))
-            columns = [pa.array(column) for column in (*np.ascontiguousarray(totals.T), sizes)]
-            columns += [pa.array(groups, pa.string()), pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), flat)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+            columns = [pa.array(column) for column in (*np.ascontiguousarray(totals.T), totals[:, 2].copy())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, groups, links], names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 
     picked = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     return picked.mapInArrow(align, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>").withColumnRenamed("id", id_col)
@@ -175,38 +196,19 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     Tokens that end together are suffixes of one another, so the vocabularies
     bound the number of pairs, whatever the size of the corpus."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links, counts = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], names=["link", "count"])
-
-    return aligned.select("links").mapInArrow(count, "link long, count long").groupBy("link").agg(F.sum("count").alias("count"))
+    return aligned.select(F.explode("links").alias("link")).groupBy("link").count()
 
 
-def score_links(aligned: DataFrame, pieces: int, id_col: str = "doc_id") -> DataFrame:
+def score_links(aligned: DataFrame, pieces: int, row: str = "doc_id") -> DataFrame:
     """Add to every aligned document n_best, its links whose pair is the
     commonest of the second id in the corpus (ties included), and count_sum, the
-    sum of its links' counts.  ``pieces`` is the size of the second vocabulary."""
-    counts = link_counts(aligned).toArrow()
-    order = np.argsort(counts["link"].to_numpy())
-    links, times = counts["link"].to_numpy()[order], counts["count"].to_numpy()[order]
-    highest = np.zeros(pieces, np.int64)
-    np.maximum.at(highest, links % pieces, times)
-    sent = aligned.sparkSession.sparkContext.broadcast((links, times, times == highest[links % pieces]))
-    kept = [name for name in aligned.columns if name != "links"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, times, best = sent.value
-        for batch in batches:
-            held = batch.column(batch.num_columns - 1)
-            at = np.searchsorted(links, held.flatten().to_numpy())
-            ends = held.offsets.to_numpy() - held.offsets[0].as_py()
-            sums = [np.diff(np.append(0, np.cumsum(values[at], dtype=np.int64))[ends]) for values in (best, times)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, sums)], names=[*kept, "n_best", "count_sum"])
-
-    schema = ", ".join(f"`{name}` {aligned.schema[name].dataType.simpleString()}" for name in kept)
-    return aligned.select(*kept, "links").mapInArrow(score, f"{schema}, n_best long, count_sum long")
+    sum of its links' counts.  ``pieces`` is the size of the second vocabulary,
+    and ``row`` names a column without repeated values."""
+    same_piece = Window.partitionBy(F.col("link") % pieces)
+    counts = link_counts(aligned).withColumn("best", (F.col("count") == F.max("count").over(same_piece)).cast("long"))
+    links = aligned.select(row, F.explode("links").alias("link")).join(F.broadcast(counts), "link")
+    sums = links.groupBy(row).agg(F.sum("best").alias("n_best"), F.sum("count").alias("count_sum"))
+    return aligned.drop("links").join(sums, row, "left").fillna(0, ["n_best", "count_sum"])
 
 
 def document_token_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +218,6 @@ def document_token_links(spark: SparkSession, data_dir: str) -> DataFrame:
     byte_file, piece_file = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     aligned = align_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), byte_file, piece_file)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    aligned = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links"), "token-links")
-    scored = score_links(aligned, SentencePieceProcessor(model_file=piece_file).get_piece_size())
+    aligned = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links", F.monotonically_increasing_id().alias("row")), "token-links")
+    scored = score_links(aligned, SentencePieceProcessor(model_file=piece_file).get_piece_size(), "row")
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

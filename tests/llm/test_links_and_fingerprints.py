@@ -1,10 +1,12 @@
 """Token alignment and fingerprints against plain versions; all content is made up."""
 
 import os
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,16 @@ def test_terms_outside_the_band_do_not_count(spark):
     assert len({marks[i] for i in range(0, 100, 10)}) == 1 and len({marks[i] for i in range(100) if i % 10}) == 90
     none = spark.createDataFrame([], "doc_id long, text string")
     assert none.select(fingerprints.fingerprint(F.col("text"), fingerprints.lexicon(none))).isEmpty()
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_aligning_many_distinct_words_takes_little_memory():
+    aligner = token_links.Aligner(BYTE_FILE, PIECE_FILE)
+    words = pa.array([" ".join(f"w{i * 7919:x}" for i in range(start, start + 1000)) for start in range(0, 100_000, 1000)])
+    tracemalloc.start()
+    try:
+        aligner(words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 * words.nbytes
