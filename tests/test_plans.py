@@ -89,3 +89,8 @@ def test_command_line_lists_every_job():
 def test_business_jobs_read_no_landing_columns(spark, sf0001, name):
     scans = [line for line in _full_plan(spark, getattr(jobs, name)(spark, sf0001)).splitlines() if "invoice_lines.parquet" in line]
     assert scans and not any("source_file" in line[line.index("ReadSchema"):] for line in scans)
+
+
+def test_no_task_holds_all_subtotals_of_the_cube(spark, sf0001):
+    text = plan_text(jobs.sales_cube(spark, sf0001))
+    assert "HashAggregate" in text and "Expand" not in text
