@@ -1,8 +1,8 @@
 """The stored clean sales table: one row per sale, whatever arrives how often.
 
 The table is partitioned by sales month.  Merging new arrivals writes the
-months that they change to a new folder and then publishes a new version, a
-small file that names the folder of every month.  Readers see the version
+sales that are new to a folder of their own and then publishes a new version, a
+small file that names the folders of every month.  Readers see the version
 before or the one after, never a mixture, and a merge that is stopped or
 repeated changes nothing that was not changed already.  Folders of earlier
 versions stay until someone removes them.
@@ -13,23 +13,31 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salescope.functions.cleaning import BUSINESS_COLUMNS, nan_to_null
-from salescope.operators.cleaning import LANDING_COLUMNS, LANDING_ORDER
+from salescope.functions.cleaning import BUSINESS_COLUMNS, MEASURE_COLUMNS, nan_to_null
+from salescope.operators.cleaning import LANDING_COLUMNS, LANDING_ORDER, same_sale, unknown_sales
 from salescope.sources.storage import publish, published, read_published
 from salescope.sources.tables import INVOICE_LINES_SCHEMA
 
 CLEAN_COLUMNS = (*LANDING_COLUMNS, *BUSINESS_COLUMNS)
 STORED_SCHEMA = StructType([INVOICE_LINES_SCHEMA[name] for name in CLEAN_COLUMNS])
+TASK_ROWS = 500_000
+"""Rows of a month, about, that are grouped and written together."""
+MOST_FOLDERS = 20
+"""Folders of a month; with more, its next new sales bring them together."""
 
 
-def _latest(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
-    """Number of the current version, 0 if there is none, and each month's folder."""
+def _latest(spark: SparkSession, path: str) -> tuple[int, dict[str, list[str]]]:
+    """Number of the current version, 0 if there is none, and each month's folders."""
     names = published(spark, f"{path}/versions")
-    return (int(names[-1]), json.loads(read_published(spark, f"{path}/versions/{names[-1]}"))) if names else (0, {})
+    if not names:
+        return 0, {}
+    folders = json.loads(read_published(spark, f"{path}/versions/{names[-1]}"))
+    # Versions of older tables name a single folder for each month.
+    return int(names[-1]), {part: [found] if isinstance(found, str) else found for part, found in folders.items()}
 
 
 def version(spark: SparkSession, path: str) -> int:
@@ -37,8 +45,9 @@ def version(spark: SparkSession, path: str) -> int:
     return _latest(spark, path)[0]
 
 
-def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return spark.read.schema(STORED_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], STORED_SCHEMA)
+def _read(spark: SparkSession, folders: list[list[str]]) -> DataFrame:
+    paths = [folder for month in folders for folder in month]
+    return spark.read.schema(STORED_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STORED_SCHEMA)
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -46,30 +55,62 @@ def read_sales(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, list(_latest(spark, path)[1].values()))
 
 
+def _month() -> Column:
+    return F.coalesce(F.col("ym").cast("string"), F.lit("none"))
+
+
+def _first_arrivals(lines: DataFrame, month_rows: int) -> DataFrame:
+    """The earliest arrival of every sale, with its month as ``part``.
+
+    Lines are dealt to tasks by month, those of a large month to several, so
+    that one shuffle and one sort serve both the grouping and the writing by
+    month."""
+    share = F.pmod(F.xxhash64("customer_id", "brand", "segment"), F.lit(1 + month_rows // TASK_ROWS))
+    first = F.min(F.struct(*LANDING_ORDER, *[F.col(c).alias(f"_{c}") for c in MEASURE_COLUMNS])).alias("first")
+    dealt = lines.withColumns({"part": _month(), "share": share}).repartition("part", "share")
+    return dealt.groupBy("part", "share", *BUSINESS_COLUMNS).agg(first).select(
+        "part",
+        *[F.col(f"first.{c}").alias(c) for c in LANDING_COLUMNS],
+        *[F.col(f"first._{c}").alias(c) if c in MEASURE_COLUMNS else F.col(c) for c in BUSINESS_COLUMNS],
+    )
+
+
 def merge_sales(arrivals: DataFrame, path: str) -> int:
     """Merge arriving sales lines into the table and return its version.
 
     Rows equal in all business columns (nulls equal, NaN read as null) are one
-    sale, which keeps the landing identity of its earliest arrival.  Only months
-    in which a sale is new or has an earlier arrival are replaced; if there are
-    none, the version stays.  If another job changes the table meanwhile, a
+    sale, which keeps the landing identity of its earliest arrival.  New sales
+    are added to their months.  Stored ones are compared by a hash first, and only
+    those that may have arrived again are looked at whole; a month is written
+    again only if one of its sales has an earlier arrival now.  If nothing is new
+    or earlier, the version stays.  If another job changes the table meanwhile, a
     ``FileExistsError`` is raised and the merge can be repeated."""
     spark = arrivals.sparkSession
     number, folders = _latest(spark, path)
-    month = F.coalesce(F.col("ym").cast("string"), F.lit("none")).alias("part")
-    touched = [row["part"] for row in arrivals.select(month).distinct().collect()]
-    stored = _read(spark, [folders[part] for part in touched if part in folders])
-    lines = stored.withColumn("arrived", F.lit(False)).unionByName(nan_to_null(arrivals.select(*CLEAN_COLUMNS)).withColumn("arrived", F.lit(True)))
-    first = F.min(F.struct(*LANDING_ORDER, "arrived", *[F.col(c).alias(f"_{c}") for c in BUSINESS_COLUMNS])).alias("first")
-    merged = lines.groupBy(*BUSINESS_COLUMNS).agg(first).select(
-        *[F.col(f"first.{c}").alias(c) for c in LANDING_COLUMNS], *[F.col(f"first._{c}").alias(c) for c in BUSINESS_COLUMNS], F.col("first.arrived").alias("arrived")
-    )
+    lines = nan_to_null(arrivals.select(*CLEAN_COLUMNS))
+    rows = {r["part"]: r["count"] for r in lines.groupBy(_month().alias("part")).count().collect()}
     folder = f"{path}/data/{uuid.uuid4().hex}"
-    # Rebalanced, so that a month becomes few files and a large one is not one task's.
-    merged.withColumn("part", month).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-    written = spark.read.schema("arrived boolean, part string").parquet(folder)
-    changed = [row["part"] for row in written.where("arrived").select("part").distinct().collect()]
-    if not changed:
+    new, replaced = lines, set()
+    if known := [folders[part] for part in rows if part in folders]:
+        # Adding 0.0 makes -0.0 and 0.0, which are equal, hash alike.
+        mark = F.xxhash64(*[F.col(c) + F.lit(0.0) if c in MEASURE_COLUMNS else F.col(c) for c in BUSINESS_COLUMNS]).alias("mark")
+        stored, lines = (table.select("*", mark) for table in (_read(spark, known), lines))
+        # Written, so that Spark knows how few they are before it joins them.
+        lines.select("mark").join(stored.select("mark"), "mark", "left_semi").distinct().write.parquet(f"{folder}/again")
+        again = spark.read.schema("mark long").parquet(f"{folder}/again")
+        repeated, held = (table.join(again, "mark", "left_semi").select(*CLEAN_COLUMNS) for table in (lines, stored))
+        new = lines.join(again, "mark", "left_anti").select(*CLEAN_COLUMNS).unionByName(unknown_sales(repeated, held))
+        earlier = F.struct(*[F.col(f"_s.{c}") for c in LANDING_ORDER]) < F.struct(*[F.col(f"_k.{c}") for c in LANDING_ORDER])
+        pairs = repeated.alias("_s").join(held.alias("_k"), same_sale()).where(earlier)
+        replaced = {r["part"] for r in pairs.select(F.coalesce(F.col("_k.ym").cast("string"), F.lit("none")).alias("part")).distinct().collect()}
+    added = {r["part"] for r in new.select(_month().alias("part")).distinct().collect()}
+    if not added | replaced:
         return number
-    publish(spark, f"{path}/versions/{number + 1:012d}", json.dumps(folders | {part: f"{folder}/part={part}" for part in changed}))
+    replaced |= {part for part in added if len(folders.get(part, [])) >= MOST_FOLDERS}
+    if replaced:
+        whole = _read(spark, [folders[part] for part in replaced]).unionByName(lines.select(*CLEAN_COLUMNS).where(_month().isin(*replaced)))
+        new = new.where(~_month().isin(*replaced)).unionByName(whole)
+    _first_arrivals(new, max(rows.values())).write.partitionBy("part").parquet(f"{folder}/sales")
+    now = {part: [*([] if part in replaced else folders.get(part, [])), f"{folder}/sales/part={part}"] for part in added | replaced}
+    publish(spark, f"{path}/versions/{number + 1:012d}", json.dumps(folders | now))
     return number + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -31,6 +32,33 @@ def test_merge_keeps_one_row_per_sale(spark, tmp_path):
     assert {part for part in after if after[part] != before.get(part)} == {"203001"}
 
 
+def test_new_sales_leave_stored_ones_where_they_are(spark, tmp_path):
+    path, schema = str(tmp_path / "sales"), tables.INVOICE_LINES_SCHEMA
+    day = lambda n: dt.datetime(2024, 2, n, tzinfo=dt.timezone.utc)
+    sale = lambda line, loaded, volume, ym=202401: (line, "a.xlsx", line, day(loaded), None, ym, "Alta Pils", None, volume, 2.0, float("nan"))
+    merge = lambda *rows: sales_table.merge_sales(spark.createDataFrame(rows, schema), path)
+    folders = lambda: sales_table._latest(spark, path)[1]
+    stored = lambda: sorted((r["line_id"], r["ym"], r["volume"]) for r in sales_table.read_sales(spark, path).collect())
+    assert merge(sale(1, 2, 0.0), sale(2, 2, 5.0), sale(3, 2, 5.0, 202402)) == 1
+    first = folders()
+    # One sale comes again, later and with another zero; one is new.
+    assert merge(sale(4, 3, -0.0), sale(5, 3, 7.0)) == 2
+    assert folders()["202401"][:-1] == first["202401"] and folders()["202402"] == first["202402"]
+    assert stored() == [(1, 202401, 0.0), (2, 202401, 5.0), (3, 202402, 5.0), (5, 202401, 7.0)]
+    # An earlier arrival takes the place of the stored one.
+    assert merge(sale(6, 1, 5.0), sale(5, 3, 7.0)) == 3
+    assert stored() == [(1, 202401, 0.0), (3, 202402, 5.0), (5, 202401, 7.0), (6, 202401, 5.0)]
+
+
+def test_many_small_merges_are_brought_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales_table, "MOST_FOLDERS", 2)
+    path, lines = str(tmp_path / "sales"), golden.invoice_lines(spark).limit(1)
+    for n in range(3):
+        sales_table.merge_sales(lines.withColumns({"ym": F.lit(202401), "volume": F.lit(float(n))}), path)
+    assert len(sales_table._latest(spark, path)[1]["202401"]) == 1
+    assert sales_table.read_sales(spark, path).count() == 3
+
+
 def test_two_jobs_cannot_publish_the_same_version(spark, tmp_path):
     storage.publish(spark, f"{tmp_path}/versions/1", "first")
     with pytest.raises(FileExistsError):
