@@ -81,7 +81,7 @@ def test_verified_workbooks_are_loaded_once(spark, data_root, folder):
     table = storage.work_path(spark, "verified", storage.stable_key(data_dir), "clean_sales")
     version, stored = sales_table.version(spark, table), sales_table.read_sales(spark, table).count()
     lines = cleaning.distinct_lines(tables.invoice_lines(spark, data_dir)).count()
-    assert stored == lines + first.count() and not first.isEmpty()
+    assert version == 1 and stored == lines + first.count() and not first.isEmpty()
     assert as_set(jobs.load_verified_workbooks(spark, data_dir)) == as_set(first)
     assert (sales_table.version(spark, table), sales_table.read_sales(spark, table).count()) == (version, stored)
     statuses = {r["path"]: r["status"] for r in jobs.audit_landed_files(spark, data_dir).collect()}
